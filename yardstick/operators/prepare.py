@@ -162,14 +162,14 @@ def scale_override_list(scale_overrides: DataFrame) -> DataFrame:
     return require_unique(listed, ["indicator_id"], "scale override")
 
 
-def latest_attributes(obs: DataFrame, columns: Sequence[str], cfg: ScoringConfig = DEFAULT) -> DataFrame:
-    """Per indicator, ``columns`` taken from its as-of row, else its latest row.
+def latest_attributes(obs: DataFrame, columns: Sequence[str], prefer=None) -> DataFrame:
+    """Per indicator, ``columns`` taken from its row dated ``prefer`` if it has
+    one, else from its latest row.
 
-    ``max_by`` over the date keeps the aggregate per indicator; the as-of row
-    is preferred by ranking it above every other date.
+    ``max_by`` keeps this one aggregate per indicator; the preferred row is
+    ranked above every other date.
     """
-    rank = F.when(F.col("value_date") == F.lit(cfg.as_of), F.lit("9999-12-31").cast("date")).otherwise(
-        F.col("value_date")
-    )
+    d = F.col("value_date")
+    rank = d if prefer is None else F.when(d == F.lit(prefer), F.lit("9999-12-31").cast("date")).otherwise(d)
     picked = F.max_by(F.struct(*columns), rank)
     return obs.groupBy("indicator_id").agg(picked.alias("_latest")).select("indicator_id", "_latest.*")

@@ -88,3 +88,105 @@ def agency_goal_critical(spark: SparkSession, data_dir: str) -> DataFrame:
         "goal_total",
         "success_rate",
     )
+
+
+def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The October 2022 reports that can be scored: a value, a desired direction
+    and a service."""
+    from yardstick.operators.prepare import current_snapshot as snapshot
+
+    obs = inputs.observations(spark, data_dir)
+    return snapshot(obs).select(
+        "indicator_id", "reporting_agency", "service", "direction", "critical", "measurement_type", "value_ytd", "target"
+    )
+
+
+def current_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every in-scope October 2022 value projected to a full year with its learned share."""
+    obs = inputs.observations(spark, data_dir)
+    snap = outcomes.project_snapshot(obs, scales(spark, data_dir, obs))
+    return snap.select("indicator_id", "value_ytd", "scale", "projected")
+
+
+def goal_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope projection judged against its target in the desired direction."""
+    from yardstick.config import DID_NOT_MEET, MET_GOAL
+    from yardstick.functions.columns import direction_verdict
+
+    obs = inputs.observations(spark, data_dir)
+    snap = outcomes.project_snapshot(obs, scales(spark, data_dir, obs))
+    verdict = direction_verdict("direction", "projected", "target", MET_GOAL, DID_NOT_MEET)
+    return snap.select("indicator_id", "direction", "projected", "target", verdict.alias("verdict"))
+
+
+def year_end_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each indicator's June (closed-year) total for every fiscal year before the current one."""
+    obs = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS)
+    return outcomes.year_end_totals(obs)
+
+
+def baseline_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and fiscal year, the mean closed-year total of the previous
+    one, three and five years.
+
+    Each closed-year total is sent to the five following years it is a
+    baseline of (a fixed fan-out of five), then averaged per (id, year); no
+    window over an unbounded history is needed.
+    """
+    obs = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS)
+    totals = outcomes.year_end_totals(obs).filter(F.col("total").isNotNull())
+    first, last = DEFAULT.current_year - 5, DEFAULT.current_year
+    fanned = totals.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(5)))).withColumn(
+        "target_year", F.col("fiscal_year") + F.col("lag")
+    )
+    fanned = fanned.filter(F.col("target_year").between(first, last))
+    lag, t = F.col("lag"), F.col("total")
+    return fanned.groupBy("indicator_id", F.col("target_year").alias("fiscal_year")).agg(
+        F.max(F.when(lag == 1, t)).alias("prior_1y"),
+        F.avg(F.when(lag <= 3, t)).alias("avg_3y"),
+        F.avg(t).alias("avg_5y"),
+        F.count(t).alias("n_5y"),
+    )
+
+
+def fiscal_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per in-scope indicator: closed-year totals and the projected current year."""
+    obs = inputs.observations(spark, data_dir)
+    years = DEFAULT.history_years(6)
+    judged = outcomes.indicator_verdicts(obs, scales(spark, data_dir, obs), DEFAULT, years)
+    return judged.select(
+        "indicator_id",
+        "direction",
+        "critical",
+        *[f"fy_{y}" for y in years],
+        F.col("projected").alias(f"fy_{DEFAULT.current_year}"),
+    )
+
+
+def full_year_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the closed FY2022 from its June totals, without projection, against
+    target and one- and five-year history."""
+    cfg = DEFAULT.closed_year(2022)
+    obs = inputs.observations(spark, data_dir, cfg=cfg)
+    judged = outcomes.indicator_verdicts(obs, None, cfg)
+    mapped = outcomes.attach_units(judged, inputs.crosswalk(spark, data_dir, cfg))
+    return mapped.select(
+        "indicator_id", "agency_code", "unit_code", "critical", "projected", "avg_5y", "goal_verdict", "trend_1y", "trend_5y"
+    )
+
+
+def indicator_unit_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current indicator mapped to its budget units through its agency and service."""
+    from yardstick.operators.prepare import current_snapshot as snapshot
+
+    obs = inputs.observations(spark, data_dir)
+    mapped = outcomes.attach_units(snapshot(obs).select("indicator_id", "reporting_agency", "service"), inputs.crosswalk(spark, data_dir))
+    return mapped.select("indicator_id", "agency_code", "unit_code", "unit_name")
+
+
+def trend_verdict_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal verdicts cross-tabulated against the three trend verdicts, by critical flag."""
+    keys = ["critical", "goal_verdict", "trend_1y", "trend_3y", "trend_5y"]
+    return scored_indicators(spark, data_dir).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("indicator_id").alias("indicators")
+    )
