@@ -12,24 +12,25 @@ import pkgutil
 import pytest
 
 import yardstick.plans
+import yardstick.streaming
 from tests.helpers import assert_same_rows, duckdb_result
 from yardstick.plans import sql as reference
 
-CONFLICTING_OVERRIDES = """
-SELECT count(*) FROM (
-    SELECT indicator_id FROM scale_overrides GROUP BY 1 HAVING count(DISTINCT scale) > 1
-    UNION ALL
-    SELECT indicator_id FROM flag_overrides GROUP BY 1 HAVING count(DISTINCT additive) > 1
-)
-"""
+CONFLICTING_SCALES = "SELECT count(*) FROM (SELECT indicator_id FROM scale_overrides GROUP BY 1 HAVING count(DISTINCT scale) > 1)"
+CONFLICTING_FLAGS = "SELECT count(*) FROM (SELECT indicator_id FROM flag_overrides GROUP BY 1 HAVING count(DISTINCT additive) > 1)"
+
+
+def _count(sql: str, data_dir: str) -> int:
+    return int(duckdb_result(sql, data_dir).iloc[0, 0])
 
 
 def job(name: str):
-    for mod in pkgutil.iter_modules(yardstick.plans.__path__):
-        module = importlib.import_module(f"yardstick.plans.{mod.name}")
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
+    for package in (yardstick.plans, yardstick.streaming):
+        for mod in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{mod.name}")
+            fn = getattr(module, name, None)
+            if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
+                return fn
     raise LookupError(name)
 
 
@@ -38,8 +39,10 @@ def job(name: str):
 def test_job_matches_reference_sql(spark, data_root, name, sample):
     data_dir = f"{data_root}/{sample}"
     sql = reference.reference_sql(name)
-    reads_overrides = "scales AS" in sql or "flags AS" in sql
-    if reads_overrides and int(duckdb_result(CONFLICTING_OVERRIDES, data_dir).iloc[0, 0]) > 0:
+    # Jobs that use the listed values (not only the listed ids) must refuse conflicting lists.
+    uses_scales = "listed_scales AS" in sql and _count(CONFLICTING_SCALES, data_dir) > 0
+    uses_flags = "flags AS" in sql and _count(CONFLICTING_FLAGS, data_dir) > 0
+    if uses_scales or uses_flags:
         with pytest.raises(Exception, match="conflicting"):
             job(name)(spark, data_dir).collect()
         return

@@ -26,12 +26,13 @@ from yardstick.functions.columns import rate
 
 @dataclass(frozen=True)
 class ShapeRules:
-    """Thresholds of the saw-tooth test."""
+    """Thresholds of the saw-tooth test; shares are whole percentages so the
+    test is exact integer arithmetic."""
 
     min_within_steps: int = 4
-    within_not_falling_share: float = 0.9
+    within_not_falling_pct: int = 90
     min_cross_steps: int = 2
-    cross_falling_share: float = 0.8
+    cross_falling_pct: int = 80
 
 
 SHAPE_RULES = ShapeRules()
@@ -67,9 +68,9 @@ def detect_cumulative(obs: DataFrame, rules: ShapeRules = SHAPE_RULES) -> DataFr
     c = F.col
     saw = (
         (c("within_steps") >= rules.min_within_steps)
-        & (c("within_not_falling") >= F.lit(rules.within_not_falling_share) * c("within_steps"))
+        & (c("within_not_falling") * 100 >= c("within_steps") * rules.within_not_falling_pct)
         & (c("cross_steps") >= rules.min_cross_steps)
-        & (c("cross_falling") >= F.lit(rules.cross_falling_share) * c("cross_steps"))
+        & (c("cross_falling") * 100 >= c("cross_steps") * rules.cross_falling_pct)
     )
     return series_steps(obs).withColumn("saw_tooth", saw)
 

@@ -12,6 +12,7 @@ from yardstick.operators.prepare import flag_override_list, scale_override_list
 from yardstick.plans import inputs
 from yardstick.plans.storage import job_dir
 from yardstick.sources.sinks import write_table
+from yardstick.sources.tables import read_table
 
 
 def _verdicts(obs: DataFrame, flags, scales, cfg: ScoringConfig = DEFAULT) -> DataFrame:
@@ -67,6 +68,11 @@ def approx_projection_ratio_quantiles(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def _listed_ids(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Ids named in an override list; only membership matters here."""
+    return read_table(spark, data_dir, name).select("indicator_id").distinct()
+
+
 def _naive_proposals(spark: SparkSession, data_dir: str, obs: DataFrame, flags, scales) -> DataFrame:
     naive = _verdicts(obs, None, None)
     outliers = audit.projection_outliers(naive)
@@ -81,13 +87,14 @@ def propose_overrides(spark: SparkSession, data_dir: str, out_dir: str | None =
     existing lists (``flag_overrides``, ``scale_overrides``, ``proposals``).
     """
     obs = inputs.observations(spark, data_dir)
-    flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
-    proposals = _naive_proposals(spark, data_dir, obs, flags, scales)
+    proposals = _naive_proposals(
+        spark, data_dir, obs, _listed_ids(spark, data_dir, "flag_overrides"), _listed_ids(spark, data_dir, "scale_overrides")
+    )
     if out_dir is None:
         return proposals
     write_table(proposals, f"{out_dir}/proposals")
-    write_table(flags, f"{out_dir}/flag_overrides")
-    write_table(scales, f"{out_dir}/scale_overrides")
+    write_table(read_table(spark, data_dir, "flag_overrides"), f"{out_dir}/flag_overrides")
+    write_table(read_table(spark, data_dir, "scale_overrides"), f"{out_dir}/scale_overrides")
     return spark.read.parquet(f"{out_dir}/proposals")
 
 
@@ -97,7 +104,7 @@ def audit_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None =
     The proposals and the rescored indicator table are written under the job
     folder; the result is read back from it.
     """
-    out = job_dir(spark, "audit_and_rescore", out_dir)
+    out = job_dir(spark, "audit_and_rescore", data_dir, out_dir)
     obs = inputs.observations(spark, data_dir)
     flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
     proposals = _naive_proposals(spark, data_dir, obs, flags, scales)
@@ -128,7 +135,7 @@ def audit_to_fixpoint(spark: SparkSession, data_dir: str, out_dir: str | None =
     written to the job folder, which cuts the lineage and lets a restarted
     run see the rounds already done.
     """
-    out = job_dir(spark, "audit_to_fixpoint", out_dir)
+    out = job_dir(spark, "audit_to_fixpoint", data_dir, out_dir)
     obs = inputs.observations(spark, data_dir)
     shapes = audit.detect_cumulative(obs)
     annual = audit.detect_annual_only(obs)

@@ -68,7 +68,7 @@ def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     The raw table is read with its declared schema.  Two different rows for one
     indicator and date fail the job.  Returns the typed table read back.
     """
-    out = job_dir(spark, "ingest_observations", out_dir)
+    out = job_dir(spark, "ingest_observations", data_dir, out_dir)
     valid, quarantined = typed_observations(read_table(spark, data_dir, "observations"))
     write_table(valid, f"{out}/observations", partition_by=["fiscal_year"])
     write_table(quarantined, f"{out}/quarantine")
@@ -121,7 +121,7 @@ def merge_observation_exports(spark: SparkSession, data_dir: str, out_dir: str |
     Because the merge is idempotent, rerunning after a stop, or merging the
     same export twice, gives the same table.
     """
-    out = job_dir(spark, "merge_observation_exports", out_dir)
+    out = job_dir(spark, "merge_observation_exports", data_dir, out_dir)
     export = export_rows(read_table(spark, data_dir, "observations"))
     kept = _latest_version(spark, out)
     base = spark.read.parquet(kept) if kept else spark.createDataFrame([], export.schema)

@@ -68,7 +68,7 @@ def dedupe_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     The deduplicated table is written partitioned by fiscal_year under the job
     folder, and the summary reads it back.
     """
-    out = job_dir(spark, "dedupe_observations", out_dir)
+    out = job_dir(spark, "dedupe_observations", data_dir, out_dir)
     raw = read_table(spark, data_dir, "observations")
     write_table(raw.distinct(), f"{out}/observations", partition_by=["fiscal_year"])
     kept = spark.read.parquet(f"{out}/observations")

@@ -1,4 +1,4 @@
--- with: _observations, _scales, _scored, _counts
+-- with: _observations, _candidates, _scales, _scored, _counts
 c AS (
     SELECT agency_code,
            CAST(count(*) FILTER (WHERE goal_verdict = 'Met_Goal') AS BIGINT) AS goal_met,

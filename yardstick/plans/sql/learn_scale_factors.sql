@@ -1,2 +1,2 @@
--- with: _observations, _scales
+-- with: _observations, _candidates, _scales
 SELECT indicator_id, scale, source FROM scales

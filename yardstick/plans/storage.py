@@ -8,6 +8,8 @@ picks a machine-local folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -21,9 +23,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Output folder of ``job``: ``out_dir`` if given, else one under the shared folder."""
-    return (out_dir or f"{shared_dir(spark)}/yardstick/{job}").rstrip("/")
+def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
+    """Output folder of ``job`` run on the tables in ``source``.
+
+    ``out_dir`` if given, else a folder under the shared folder named for the
+    job and a digest of the source path, so that a rerun on the same inputs
+    finds its earlier progress and runs on other inputs never share state.
+    """
+    if out_dir:
+        return out_dir.rstrip("/")
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/yardstick/{job}/{digest}"
 
 
 def version_path(parent: str, prefix: str, number: int) -> str:

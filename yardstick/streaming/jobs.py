@@ -85,7 +85,7 @@ def stream_dedupe_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "observations*.parquet"
 ) -> DataFrame:
     """Read the export as a stream and append each distinct row once to a typed table."""
-    out = job_dir(spark, "stream_dedupe_observations", out_dir)
+    out = job_dir(spark, "stream_dedupe_observations", data_dir, out_dir)
     stream = dedupe_stream(observation_stream(spark, data_dir, file_glob))
     _run(stream.writeStream.format("parquet").option("path", f"{out}/observations").outputMode("append"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/observations").select(*TYPED_KEEP)
@@ -114,7 +114,7 @@ def stream_reporting_coverage(
 ) -> DataFrame:
     """Per calendar month, indicators and indicator dates with a value, kept up to
     date as export rows stream in."""
-    out = job_dir(spark, "stream_reporting_coverage", out_dir)
+    out = job_dir(spark, "stream_reporting_coverage", data_dir, out_dir)
     per_id = coverage_stream(observation_stream(spark, data_dir, file_glob))
     writer = per_id.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{out}/results", finish_coverage))
     _run(writer, f"{out}/checkpoint")
@@ -143,7 +143,7 @@ def stream_late_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "observations*.parquet"
 ) -> DataFrame:
     """Per agency, rows entered more than 90 days after their month, flagged as rows stream in."""
-    out = job_dir(spark, "stream_late_rows", out_dir)
+    out = job_dir(spark, "stream_late_rows", data_dir, out_dir)
     agg = late_rows_stream(observation_stream(spark, data_dir, file_glob))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{out}/results", finish_late_rows))
     _run(writer, f"{out}/checkpoint")
@@ -171,7 +171,7 @@ def stream_agency_scorecard(
     held fixed.  Repeats and arrival order do not matter, because scoring
     deduplicates the kept rows.
     """
-    out = job_dir(spark, "stream_agency_scorecard", out_dir)
+    out = job_dir(spark, "stream_agency_scorecard", data_dir, out_dir)
     lookups = lookup_dir or data_dir
     flags, scales = inputs.flag_overrides(spark, lookups), inputs.scale_overrides(spark, lookups)
     xwalk = inputs.crosswalk(spark, lookups)
