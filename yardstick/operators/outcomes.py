@@ -88,15 +88,17 @@ def indicator_verdicts(
     scales: DataFrame | None,
     cfg: ScoringConfig = DEFAULT,
     years: Sequence[int] | None = None,
+    history_obs: DataFrame | None = None,
 ) -> DataFrame:
     """One judged row per in-scope indicator, before unit mapping.
 
-    Attributes come from the as-of row alone, whatever older rows say.  The
-    history join is on indicator_id between two inputs already partitioned by
-    it, so it needs no exchange.
+    ``obs`` supplies the as-of rows and ``history_obs`` (default ``obs``) the
+    closed-year totals.  Attributes come from the as-of row alone, whatever
+    older rows say.  Both inputs are partitioned by indicator_id, so the
+    history join needs no further exchange.
     """
     snap = project_snapshot(obs, scales, cfg)
-    hist = history(obs, cfg, years)
+    hist = history(history_obs if history_obs is not None else obs, cfg, years)
     return judge(snap.join(hist, "indicator_id", "left"))
 
 
@@ -134,6 +136,7 @@ def indicator_outcomes(
     scales: DataFrame | None,
     crosswalk: DataFrame,
     cfg: ScoringConfig = DEFAULT,
+    history_obs: DataFrame | None = None,
 ) -> DataFrame:
     """The indicator outcome table: one row per in-scope indicator and unit.
 
@@ -143,7 +146,7 @@ def indicator_outcomes(
     value_ytd, scale, prior_1y, n_5y) follow.
     """
     years = cfg.history_years(5)
-    scored = attach_units(indicator_verdicts(obs, scales, cfg, years), crosswalk)
+    scored = attach_units(indicator_verdicts(obs, scales, cfg, years, history_obs), crosswalk)
     fy_cols = [f"fy_{y}" for y in years]
     extra = ["measurement_type", "value_ytd", "scale", "prior_1y", "n_5y"]
     return scored.select(*OUTCOME_COLUMNS, *fy_cols, *VERDICT_COLUMNS, *extra)

@@ -15,8 +15,9 @@ from yardstick.sources.sinks import write_table
 from yardstick.sources.tables import read_table
 
 
-def _verdicts(obs: DataFrame, flags, scales, cfg: ScoringConfig = DEFAULT) -> DataFrame:
-    return outcomes.indicator_verdicts(obs, seasonality.scale_factors(obs, flags, scales, cfg), cfg)
+def _verdicts(si: inputs.ScoringInputs, flags, scales, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    learned = seasonality.scale_factors(si.learning, flags, scales, cfg)
+    return outcomes.indicator_verdicts(si.snapshot, learned, cfg, history_obs=si.history)
 
 
 def detect_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +34,18 @@ def detect_annual_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projection_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored indicators whose projection is far from their five-year average."""
-    obs = inputs.observations(spark, data_dir)
+    si = inputs.scoring_inputs(spark, data_dir)
     flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
-    return audit.projection_outliers(_verdicts(obs, flags, scales))
+    return audit.projection_outliers(_verdicts(si, flags, scales))
 
 
 def outlier_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole raw history of every outlying indicator, for review."""
-    obs = inputs.observations(spark, data_dir)
+    si = inputs.scoring_inputs(spark, data_dir)
     flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
-    outliers = audit.projection_outliers(_verdicts(obs, flags, scales))
+    outliers = audit.projection_outliers(_verdicts(si, flags, scales))
+    timeline_columns = inputs.SERIES_COLUMNS + ("measurement_type", "additive")
+    obs = inputs.observations(spark, data_dir, timeline_columns)
     return audit.outlier_timelines(obs, outliers).select(
         "indicator_id", "value_date", "fiscal_year", "value_ytd", "measurement_type", "additive"
     )
@@ -51,9 +54,9 @@ def outlier_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_projection_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distribution of projected / five-year-average ratios per
     measurement type, with the exact count outside the outlier band."""
-    obs = inputs.observations(spark, data_dir)
+    si = inputs.scoring_inputs(spark, data_dir)
     flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
-    ratios = audit.projection_ratios(_verdicts(obs, flags, scales)).filter(F.col("ratio").isNotNull())
+    ratios = audit.projection_ratios(_verdicts(si, flags, scales)).filter(F.col("ratio").isNotNull())
     r = F.col("ratio")
     q = F.percentile_approx("ratio", [0.05, 0.25, 0.5, 0.75, 0.95], 10000)
     return ratios.groupBy("measurement_type").agg(
@@ -73,10 +76,14 @@ def _listed_ids(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select("indicator_id").distinct()
 
 
-def _naive_proposals(spark: SparkSession, data_dir: str, obs: DataFrame, flags, scales) -> DataFrame:
-    naive = _verdicts(obs, None, None)
-    outliers = audit.projection_outliers(naive)
-    return audit.propose_overrides(outliers, audit.detect_cumulative(obs), audit.detect_annual_only(obs), flags, scales)
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS)
+
+
+def _naive_proposals(spark: SparkSession, data_dir: str, si: inputs.ScoringInputs, flags, scales) -> DataFrame:
+    outliers = audit.projection_outliers(_verdicts(si, None, None))
+    series = _series(spark, data_dir)
+    return audit.propose_overrides(outliers, audit.detect_cumulative(series), audit.detect_annual_only(series), flags, scales)
 
 
 def propose_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,9 +93,9 @@ def propose_overrides(spark: SparkSession, data_dir: str, out_dir: str | None =
     With ``out_dir`` the proposals are also written there beside copies of the
     existing lists (``flag_overrides``, ``scale_overrides``, ``proposals``).
     """
-    obs = inputs.observations(spark, data_dir)
+    si = inputs.scoring_inputs(spark, data_dir)
     proposals = _naive_proposals(
-        spark, data_dir, obs, _listed_ids(spark, data_dir, "flag_overrides"), _listed_ids(spark, data_dir, "scale_overrides")
+        spark, data_dir, si, _listed_ids(spark, data_dir, "flag_overrides"), _listed_ids(spark, data_dir, "scale_overrides")
     )
     if out_dir is None:
         return proposals
@@ -105,16 +112,17 @@ def audit_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder; the result is read back from it.
     """
     out = job_dir(spark, "audit_and_rescore", data_dir, out_dir)
-    obs = inputs.observations(spark, data_dir)
+    si = inputs.scoring_inputs(spark, data_dir)
     flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
-    proposals = _naive_proposals(spark, data_dir, obs, flags, scales)
+    proposals = _naive_proposals(spark, data_dir, si, flags, scales)
     write_table(proposals, f"{out}/proposals")
     proposals = spark.read.parquet(f"{out}/proposals")
     new_flags, new_scales = audit.add_proposals(flags, scales, proposals)
     rescored = outcomes.indicator_outcomes(
-        obs,
-        seasonality.scale_factors(obs, flag_override_list(new_flags), scale_override_list(new_scales)),
+        si.snapshot,
+        seasonality.scale_factors(si.learning, flag_override_list(new_flags), scale_override_list(new_scales)),
         inputs.crosswalk(spark, data_dir),
+        history_obs=si.history,
     )
     label = proposals.groupBy("indicator_id").agg(
         F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("proposal")
@@ -136,9 +144,10 @@ def audit_to_fixpoint(spark: SparkSession, data_dir: str, out_dir: str | None =
     run see the rounds already done.
     """
     out = job_dir(spark, "audit_to_fixpoint", data_dir, out_dir)
-    obs = inputs.observations(spark, data_dir)
-    shapes = audit.detect_cumulative(obs)
-    annual = audit.detect_annual_only(obs)
+    si = inputs.scoring_inputs(spark, data_dir)
+    series = _series(spark, data_dir)
+    shapes = audit.detect_cumulative(series)
+    annual = audit.detect_annual_only(series)
     flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
     state = audit.override_rows(flags, scales).withColumn("round", F.lit(0))
     write_table(state, f"{out}/round_0")
@@ -148,7 +157,7 @@ def audit_to_fixpoint(spark: SparkSession, data_dir: str, out_dir: str | None =
         round_no += 1
         cur_flags = state.filter(F.col("kind") == "flag").select("indicator_id", "additive")
         cur_scales = state.filter(F.col("kind") == "scale").select("indicator_id", "scale")
-        outliers = audit.projection_outliers(_verdicts(obs, cur_flags, cur_scales))
+        outliers = audit.projection_outliers(_verdicts(si, cur_flags, cur_scales))
         new = audit.propose_overrides(outliers, shapes, annual, cur_flags, cur_scales)
         nxt = state.unionByName(new.withColumn("round", F.lit(round_no)))
         write_table(nxt, f"{out}/round_{round_no}")

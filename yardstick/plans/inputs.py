@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
 from yardstick.operators.prepare import (
     clean_observations,
+    month_is,
     flag_override_list,
     scale_override_list,
     usable_crosswalk,
@@ -63,3 +66,28 @@ def crosswalk(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT)
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
+
+
+@dataclass(frozen=True)
+class ScoringInputs:
+    """The three slices of the export that scoring reads.
+
+    Each slice is filtered on the raw date text, which Parquet evaluates in
+    the scan, and keeps only the columns its step uses, so the long text
+    columns are read and shuffled only for the as-of rows.
+    """
+
+    snapshot: DataFrame
+    learning: DataFrame
+    history: DataFrame
+
+
+def scoring_inputs(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> ScoringInputs:
+    raw = read_table(spark, data_dir, "observations")
+    return ScoringInputs(
+        snapshot=clean_observations(raw, SCORING_COLUMNS, cfg, where=F.col("value_date") == F.lit(cfg.as_of_text)),
+        learning=clean_observations(
+            raw, LEARNING_COLUMNS, cfg, where=month_is(cfg.partial_month) | month_is(cfg.close_month)
+        ),
+        history=clean_observations(raw, SERIES_COLUMNS, cfg, where=month_is(cfg.close_month)),
+    )

@@ -19,15 +19,17 @@ def scales(spark: SparkSession, data_dir: str, obs: DataFrame, cfg: ScoringConfi
 
 def scored_indicators(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """The full indicator outcome table with working columns."""
-    obs = inputs.observations(spark, data_dir, cfg=cfg)
-    return outcomes.indicator_outcomes(obs, scales(spark, data_dir, obs, cfg), inputs.crosswalk(spark, data_dir, cfg), cfg)
+    si = inputs.scoring_inputs(spark, data_dir, cfg)
+    return outcomes.indicator_outcomes(
+        si.snapshot, scales(spark, data_dir, si.learning, cfg), inputs.crosswalk(spark, data_dir, cfg), cfg, si.history
+    )
 
 
 def learn_scale_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cumulative indicator, the share of its closed-year total usually
     reached by October, with the analyst's flag and scale corrections."""
-    obs = inputs.observations(spark, data_dir, inputs.LEARNING_COLUMNS)
-    return scales(spark, data_dir, obs).select("indicator_id", "scale", "source")
+    learning = inputs.scoring_inputs(spark, data_dir).learning
+    return scales(spark, data_dir, learning).select("indicator_id", "scale", "source")
 
 
 def score_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     and a service."""
     from yardstick.operators.prepare import current_snapshot as snapshot
 
-    obs = inputs.observations(spark, data_dir)
+    obs = inputs.scoring_inputs(spark, data_dir).snapshot
     return snapshot(obs).select(
         "indicator_id", "reporting_agency", "service", "direction", "critical", "measurement_type", "value_ytd", "target"
     )
@@ -103,8 +105,8 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-scope October 2022 value projected to a full year with its learned share."""
-    obs = inputs.observations(spark, data_dir)
-    snap = outcomes.project_snapshot(obs, scales(spark, data_dir, obs))
+    si = inputs.scoring_inputs(spark, data_dir)
+    snap = outcomes.project_snapshot(si.snapshot, scales(spark, data_dir, si.learning))
     return snap.select("indicator_id", "value_ytd", "scale", "projected")
 
 
@@ -113,16 +115,15 @@ def goal_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from yardstick.config import DID_NOT_MEET, MET_GOAL
     from yardstick.functions.columns import direction_verdict
 
-    obs = inputs.observations(spark, data_dir)
-    snap = outcomes.project_snapshot(obs, scales(spark, data_dir, obs))
+    si = inputs.scoring_inputs(spark, data_dir)
+    snap = outcomes.project_snapshot(si.snapshot, scales(spark, data_dir, si.learning))
     verdict = direction_verdict("direction", "projected", "target", MET_GOAL, DID_NOT_MEET)
     return snap.select("indicator_id", "direction", "projected", "target", verdict.alias("verdict"))
 
 
 def year_end_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's June (closed-year) total for every fiscal year before the current one."""
-    obs = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS)
-    return outcomes.year_end_totals(obs)
+    return outcomes.year_end_totals(inputs.scoring_inputs(spark, data_dir).history)
 
 
 def baseline_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +134,8 @@ def baseline_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline of (a fixed fan-out of five), then averaged per (id, year); no
     window over an unbounded history is needed.
     """
-    obs = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS)
-    totals = outcomes.year_end_totals(obs).filter(F.col("total").isNotNull())
+    history = inputs.scoring_inputs(spark, data_dir).history
+    totals = outcomes.year_end_totals(history).filter(F.col("total").isNotNull())
     first, last = DEFAULT.current_year - 5, DEFAULT.current_year
     fanned = totals.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(5)))).withColumn(
         "target_year", F.col("fiscal_year") + F.col("lag")
@@ -151,9 +152,9 @@ def baseline_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per in-scope indicator: closed-year totals and the projected current year."""
-    obs = inputs.observations(spark, data_dir)
+    si = inputs.scoring_inputs(spark, data_dir)
     years = DEFAULT.history_years(6)
-    judged = outcomes.indicator_verdicts(obs, scales(spark, data_dir, obs), DEFAULT, years)
+    judged = outcomes.indicator_verdicts(si.snapshot, scales(spark, data_dir, si.learning), DEFAULT, years, si.history)
     return judged.select(
         "indicator_id",
         "direction",
@@ -167,8 +168,8 @@ def full_year_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the closed FY2022 from its June totals, without projection, against
     target and one- and five-year history."""
     cfg = DEFAULT.closed_year(2022)
-    obs = inputs.observations(spark, data_dir, cfg=cfg)
-    judged = outcomes.indicator_verdicts(obs, None, cfg)
+    si = inputs.scoring_inputs(spark, data_dir, cfg)
+    judged = outcomes.indicator_verdicts(si.snapshot, None, cfg, history_obs=si.history)
     mapped = outcomes.attach_units(judged, inputs.crosswalk(spark, data_dir, cfg))
     return mapped.select(
         "indicator_id", "agency_code", "unit_code", "critical", "projected", "avg_5y", "goal_verdict", "trend_1y", "trend_5y"
@@ -179,7 +180,7 @@ def indicator_unit_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current indicator mapped to its budget units through its agency and service."""
     from yardstick.operators.prepare import current_snapshot as snapshot
 
-    obs = inputs.observations(spark, data_dir)
+    obs = inputs.scoring_inputs(spark, data_dir).snapshot
     mapped = outcomes.attach_units(snapshot(obs).select("indicator_id", "reporting_agency", "service"), inputs.crosswalk(spark, data_dir))
     return mapped.select("indicator_id", "agency_code", "unit_code", "unit_name")
 
