@@ -35,7 +35,12 @@ EXPORT_COLUMNS = {
 }
 
 
-def _typed(df: DataFrame, schema: T.StructType, text_flags: bool = False) -> DataFrame:
+def _number(c):
+    """Number text, thousands commas allowed, to double; null when not a number."""
+    return F.regexp_replace(F.trim(c), ",", "").try_cast("double")
+
+
+def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast string columns to the declared types, tolerating messy text."""
     exprs = []
     for field in schema.fields:
@@ -45,7 +50,7 @@ def _typed(df: DataFrame, schema: T.StructType, text_flags: bool = False) -> Dat
         elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
             c = headcount(F.trim(c)).cast(field.dataType)
         elif isinstance(field.dataType, T.DoubleType):
-            c = F.trim(c).try_cast("double")
+            c = _number(c)
         elif isinstance(field.dataType, T.TimestampNTZType):
             c = F.coalesce(
                 F.try_to_timestamp(c, F.lit("MM/dd/yyyy hh:mm:ss a")),
@@ -87,10 +92,13 @@ def scan_observations_csv(
                 F.try_to_timestamp(c, F.lit("MM/dd/yyyy")),
                 F.try_to_timestamp(c),
             ).cast(T.TimestampNTZType())
+        elif field.name == "service":
+            # The export writes "no service" as empty text, which CSV reads as null.
+            c = F.coalesce(c, F.lit(""))
         elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
             c = headcount(F.trim(c)).cast(field.dataType)
         elif isinstance(field.dataType, T.DoubleType):
-            c = F.trim(c).try_cast("double")
+            c = _number(c)
         exprs.append(c.cast(field.dataType).alias(field.name))
     return raw.select(exprs)
 
@@ -125,7 +133,7 @@ def scan_observations_json(
         elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
             c = headcount(F.trim(c)).cast(field.dataType)
         elif isinstance(field.dataType, T.DoubleType):
-            c = F.trim(c).try_cast("double")
+            c = _number(c)
         exprs.append(c.cast(field.dataType).alias(field.name))
     return raw.select(exprs)
 
@@ -186,6 +194,6 @@ def scan_lookup_csv(
             elif isinstance(field.dataType, T.IntegerType):
                 exprs.append(headcount(F.trim(c)).cast("int").alias(field.name))
             else:
-                exprs.append(F.trim(c).try_cast(field.dataType).alias(field.name))
+                exprs.append(_number(c).cast(field.dataType).alias(field.name))
         return text.select(exprs)
     return _typed(text, schema)
