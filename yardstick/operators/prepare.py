@@ -83,20 +83,25 @@ def clean_observations(
     cfg: ScoringConfig = DEFAULT,
     where: Column | None = None,
     check: bool = True,
+    by_indicator: bool = True,
 ) -> DataFrame:
     """Typed, deduplicated observations, hash-partitioned by indicator_id.
 
     ``columns`` are the raw columns the job needs (the key is always kept);
     ``where`` is a predicate on the raw columns, applied before typing so that
     Parquet can evaluate it in the scan.  With ``check`` the job fails when an
-    indicator and date hold two different rows among those columns.
+    indicator and date hold two different rows among those columns.  A job
+    that aggregates by something other than the indicator passes
+    ``by_indicator=False`` (and no check) to skip the repartition.
     """
     if where is not None:
         raw = raw.filter(where)
     if columns is not None:
         keep = list(OBSERVATION_KEY) + [c for c in columns if c not in OBSERVATION_KEY]
         raw = raw.select(*keep)
-    typed = type_observations(raw, cfg).distinct().repartition("indicator_id")
+    typed = type_observations(raw, cfg).distinct()
+    if by_indicator or check:
+        typed = typed.repartition("indicator_id")
     if check:
         typed = require_unique(typed, OBSERVATION_KEY, "observation")
     return typed

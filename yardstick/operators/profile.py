@@ -151,7 +151,7 @@ def series_date_matrix(obs: DataFrame, cfg: ScoringConfig = DEFAULT, first_year:
     )
 
 
-def indicators_per_agency(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
+def indicators_per_agency(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct indicators and reporting months per reporting agency.
 
     HyperLogLog sketches are merged map-side, so the hot agency costs no more

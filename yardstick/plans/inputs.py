@@ -46,10 +46,11 @@ def observations(
     cfg: ScoringConfig = DEFAULT,
     where: Column | None = None,
     check: bool = True,
+    by_indicator: bool = True,
 ) -> DataFrame:
     """Clean observations (see ``clean_observations``) read from ``data_dir``."""
     raw = read_table(spark, data_dir, "observations")
-    return clean_observations(raw, columns, cfg, where=where, check=check)
+    return clean_observations(raw, columns, cfg, where=where, check=check, by_indicator=by_indicator)
 
 
 def flag_overrides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def dedupe_observations(spark: SparkSession, data_dir: str, out_dir: str | None
 def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reporting agency, values entered more than 90 days after their month."""
     cols = ["indicator_id", "value_date", "created_on", "reporting_agency"]
-    rows = inputs.observations(spark, data_dir, cols, check=False)
+    rows = inputs.observations(spark, data_dir, cols, check=False, by_indicator=False)
     return profile.late_revisions(rows)
 
 
