@@ -221,3 +221,23 @@ def test_agency_headcount_text_loses_commas(spark):
     (row,) = table.collect()
     assert (row.adopted, row.planned, row.actual, row.mayoral) == (1571, 1966, 1500, True)
     assert math.isclose(row.vacancy_rate, 0.24)
+
+
+def test_single_measure_rollups_match_the_scorecard(spark, data_root):
+    from yardstick.plans.scoring import scored_indicators
+
+    scored = scored_indicators(spark, f"{data_root}/sf0.001")
+    card = {r.agency_code: r for r in rollups.agency_scorecard(scored, frame(spark, "agency_staffing", [])).collect()}
+    for measure, total in (("goal", "goal_total"), ("trend_1y", "total_1y"), ("trend_5y", "total_5y")):
+        for r in rollups.rollup(scored, "agency", measure).collect():
+            assert r.total == getattr(card[r.agency_code], total)
+
+
+def test_year_pivot_keeps_attribute_splits(spark):
+    panel = spark.createDataFrame(
+        [(1, True, 2020, 5.0), (1, False, 2021, 6.0), (2, True, 2021, 7.0)],
+        "indicator_id bigint, critical boolean, fiscal_year int, value double",
+    )
+    wide = outcomes.pivot_by_fiscal_year(panel, ["indicator_id", "critical"], [2020, 2021])
+    assert wide.columns == ["indicator_id", "critical", "fy_2020", "fy_2021"]
+    assert wide.count() == 3

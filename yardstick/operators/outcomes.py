@@ -150,3 +150,17 @@ def indicator_outcomes(
     fy_cols = [f"fy_{y}" for y in years]
     extra = ["measurement_type", "value_ytd", "scale", "prior_1y", "n_5y"]
     return scored.select(*OUTCOME_COLUMNS, *fy_cols, *VERDICT_COLUMNS, *extra)
+
+
+def pivot_by_fiscal_year(
+    panel: DataFrame, keys: Sequence[str], years: Sequence[int], value: str = "value"
+) -> DataFrame:
+    """One ``fy_<year>`` column per year, keyed by ``keys``.
+
+    The years are given explicitly, so Spark plans a single aggregate and the
+    schema does not depend on the data.  Keying by attributes as well as the
+    id keeps an indicator whose attributes changed as several rows; scoring
+    keys by id alone.
+    """
+    wide = panel.groupBy(*keys).pivot("fiscal_year", list(years)).agg(F.max(value))
+    return wide.withColumnsRenamed({str(y): f"fy_{y}" for y in years})

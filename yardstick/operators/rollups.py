@@ -207,3 +207,35 @@ def all_scorecards(
         )
     )
     return units.unionByName(agencies)
+
+
+MEASURES = {
+    "goal": ("goal_verdict", MET_GOAL, DID_NOT_MEET, ("goal_met", "goal_not_met", "goal_unknown")),
+    "trend_1y": ("trend_1y", IMPROVING, NOT_IMPROVING, ("improving_1y", "not_improving_1y", "unknown_1y")),
+    "trend_5y": ("trend_5y", IMPROVING, NOT_IMPROVING, ("improving_5y", "not_improving_5y", "unknown_5y")),
+}
+
+
+def rollup(scored: DataFrame, level: str, measure: str, critical_only: bool = False) -> DataFrame:
+    """Counts of one verdict per unit or agency, with its total and rate.
+
+    ``level`` is ``unit`` or ``agency``; ``measure`` is ``goal``, ``trend_1y`` or
+    ``trend_5y``.  The goal total leaves unknown verdicts out, trend totals
+    count them.  The scorecards compute all three measures in one pass; this
+    is the single-measure form.
+    """
+    column, good, bad, names = MEASURES[measure]
+    rows = scored.filter(F.col("critical")) if critical_only else scored
+    keys = list(UNIT_GRAIN) if level == "unit" else ["agency_code"]
+    if level == "unit":
+        rows = unit_grain(rows)
+    v = F.col(column)
+    counts = rows.groupBy(*keys).agg(
+        F.count_if(v == good).alias(names[0]),
+        F.count_if(v == bad).alias(names[1]),
+        F.count_if(v.isNull()).alias(names[2]),
+    )
+    total = F.col(names[0]) + F.col(names[1])
+    if measure != "goal":
+        total = total + F.col(names[2])
+    return counts.withColumn("total", total).withColumn("rate", rate(names[0], "total"))
