@@ -3,6 +3,7 @@ propose override rows and score again."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,28 +110,32 @@ def audit_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One audit round: naive scores, outliers, proposals, then learn and score again.
 
     The proposals and the rescored indicator table are written under the job
-    folder; the result is read back from it.
+    folder; the result is read back from it.  The cleaned slices of the
+    export are kept for both actions.
     """
     out = job_dir(spark, "audit_and_rescore", data_dir, out_dir)
-    si = inputs.scoring_inputs(spark, data_dir)
-    flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
-    proposals = _naive_proposals(spark, data_dir, si, flags, scales)
-    write_table(proposals, f"{out}/proposals")
-    proposals = spark.read.parquet(f"{out}/proposals")
-    new_flags, new_scales = audit.add_proposals(flags, scales, proposals)
-    rescored = outcomes.indicator_outcomes(
-        si.snapshot,
-        seasonality.scale_factors(si.learning, flag_override_list(new_flags), scale_override_list(new_scales)),
-        inputs.crosswalk(spark, data_dir),
-        history_obs=si.history,
-    )
-    label = proposals.groupBy("indicator_id").agg(
-        F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("proposal")
-    )
-    table = rescored.join(label, "indicator_id", "left").select(
-        "indicator_id", "agency_code", "unit_code", "proposal", "projected", "goal_verdict", "trend_1y", "trend_5y"
-    )
-    write_table(table, f"{out}/indicator_outcomes")
+    si = inputs.scoring_inputs(spark, data_dir).persist()
+    try:
+        flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
+        proposals = _naive_proposals(spark, data_dir, si, flags, scales)
+        write_table(proposals, f"{out}/proposals")
+        proposals = spark.read.parquet(f"{out}/proposals")
+        new_flags, new_scales = audit.add_proposals(flags, scales, proposals)
+        rescored = outcomes.indicator_outcomes(
+            si.snapshot,
+            seasonality.scale_factors(si.learning, flag_override_list(new_flags), scale_override_list(new_scales)),
+            inputs.crosswalk(spark, data_dir),
+            history_obs=si.history,
+        )
+        label = proposals.groupBy("indicator_id").agg(
+            F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("proposal")
+        )
+        table = rescored.join(label, "indicator_id", "left").select(
+            "indicator_id", "agency_code", "unit_code", "proposal", "projected", "goal_verdict", "trend_1y", "trend_5y"
+        )
+        write_table(table, f"{out}/indicator_outcomes")
+    finally:
+        si.unpersist()
     return spark.read.parquet(f"{out}/indicator_outcomes")
 
 
@@ -140,31 +145,36 @@ def audit_to_fixpoint(spark: SparkSession, data_dir: str, out_dir: str | None =
     Every round scores with the overrides in force, finds outliers and
     proposes rows for ids not yet listed.  The lists only grow, so the loop
     ends after at most one round per indicator.  Each round's list is
-    written to the job folder, which cuts the lineage and lets a restarted
-    run see the rounds already done.
+    written to the job folder, which cuts the lineage; the cleaned slices of
+    the export and the shape tests are computed once and kept for all rounds.
     """
     out = job_dir(spark, "audit_to_fixpoint", data_dir, out_dir)
-    si = inputs.scoring_inputs(spark, data_dir)
+    si = inputs.scoring_inputs(spark, data_dir).persist()
     series = _series(spark, data_dir)
-    shapes = audit.detect_cumulative(series)
-    annual = audit.detect_annual_only(series)
-    flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
-    state = audit.override_rows(flags, scales).withColumn("round", F.lit(0))
-    write_table(state, f"{out}/round_0")
-    state = spark.read.parquet(f"{out}/round_0")
-    round_no = 0
-    while True:
-        round_no += 1
-        cur_flags = state.filter(F.col("kind") == "flag").select("indicator_id", "additive")
-        cur_scales = state.filter(F.col("kind") == "scale").select("indicator_id", "scale")
-        outliers = audit.projection_outliers(_verdicts(si, cur_flags, cur_scales))
-        new = audit.propose_overrides(outliers, shapes, annual, cur_flags, cur_scales)
-        nxt = state.unionByName(new.withColumn("round", F.lit(round_no)))
-        write_table(nxt, f"{out}/round_{round_no}")
-        nxt = spark.read.parquet(f"{out}/round_{round_no}")
-        if nxt.filter(F.col("round") == round_no).isEmpty():
-            return nxt
-        state = nxt
+    shapes = audit.detect_cumulative(series).persist(StorageLevel.MEMORY_AND_DISK)
+    annual = audit.detect_annual_only(series).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flags, scales = inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
+        state = audit.override_rows(flags, scales).withColumn("round", F.lit(0))
+        write_table(state, f"{out}/round_0")
+        state = spark.read.parquet(f"{out}/round_0")
+        round_no = 0
+        while True:
+            round_no += 1
+            cur_flags = state.filter(F.col("kind") == "flag").select("indicator_id", "additive")
+            cur_scales = state.filter(F.col("kind") == "scale").select("indicator_id", "scale")
+            outliers = audit.projection_outliers(_verdicts(si, cur_flags, cur_scales))
+            new = audit.propose_overrides(outliers, shapes, annual, cur_flags, cur_scales)
+            nxt = state.unionByName(new.withColumn("round", F.lit(round_no)))
+            write_table(nxt, f"{out}/round_{round_no}")
+            nxt = spark.read.parquet(f"{out}/round_{round_no}")
+            if nxt.filter(F.col("round") == round_no).isEmpty():
+                return nxt
+            state = nxt
+    finally:
+        si.unpersist()
+        shapes.unpersist()
+        annual.unpersist()
 
 
 def mistag_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,19 @@ class ScoringInputs:
     learning: DataFrame
     history: DataFrame
 
+    def persist(self) -> "ScoringInputs":
+        """Keep the slices for a job that runs several actions over them.
+
+        Memory and disk, so nothing is lost to eviction; blocks of a lost
+        executor are rebuilt from the lineage.  Call ``unpersist`` when done.
+        """
+        level = StorageLevel.MEMORY_AND_DISK
+        return ScoringInputs(self.snapshot.persist(level), self.learning.persist(level), self.history.persist(level))
+
+    def unpersist(self) -> None:
+        for df in (self.snapshot, self.learning, self.history):
+            df.unpersist()
+
 
 def scoring_inputs(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> ScoringInputs:
     raw = read_table(spark, data_dir, "observations")
