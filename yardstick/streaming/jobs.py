@@ -164,11 +164,15 @@ def stream_agency_scorecard(
 ) -> DataFrame:
     """Refresh the critical agency scorecard after each batch of export rows.
 
-    Each batch's rows are written to the kept table under their batch number
-    (a replayed batch rewrites the same folder), then the scorecard is
-    computed from the kept table up to that batch with the override,
-    crosswalk and staffing tables of ``lookup_dir`` (default ``data_dir``)
-    held fixed.  Repeats and arrival order do not matter, because scoring
+    Each batch is scored incrementally.  An indicator's share, history and
+    verdicts depend only on its own rows and on the fixed lookups (override
+    lists, crosswalk, staffing of ``lookup_dir``, default ``data_dir``), so a
+    batch rescores just the indicators it touches, from all kept rows of
+    those indicators, and replaces their rows in a kept table of scored rows;
+    the scorecard is then aggregated from that table, which holds one row per
+    indicator and unit.  Batch rows, scored rows and scorecards are written
+    as numbered versions with a commit log, so a replayed batch rewrites the
+    same versions.  Repeats and arrival order do not matter, because scoring
     deduplicates the kept rows.
     """
     out = job_dir(spark, "stream_agency_scorecard", data_dir, out_dir)
@@ -177,23 +181,30 @@ def stream_agency_scorecard(
     xwalk = inputs.crosswalk(spark, lookups)
     staffing = read_table(spark, lookups, "agency_staffing")
 
+    def score(raw: DataFrame) -> DataFrame:
+        obs = clean_observations(raw.select(*inputs.SCORING_COLUMNS), inputs.SCORING_COLUMNS)
+        return outcomes.indicator_outcomes(obs, seasonality.scale_factors(obs, flags, scales), xwalk)
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, f"{out}/kept", "batch", batch_id)
         kept = [p for n, p in completed_folders(spark, f"{out}/kept", "batch") if n <= batch_id]
-        raw = spark.read.schema(OBSERVATIONS).parquet(*kept).select(*inputs.SCORING_COLUMNS)
-        obs = clean_observations(raw, inputs.SCORING_COLUMNS)
-        scored = outcomes.indicator_outcomes(obs, seasonality.scale_factors(obs, flags, scales), xwalk)
-        card = rollups.sort_agency_report(rollups.agency_scorecard(scored, staffing, critical_only=True))
-        write_version(card, f"{out}/results", "batch", batch_id)
+        touched = spark.read.parquet(kept[-1]).select("indicator_id").distinct()
+        raw = spark.read.schema(OBSERVATIONS).parquet(*kept).join(touched, "indicator_id", "left_semi")
+        rescored = score(raw)
+        earlier = [p for n, p in completed_folders(spark, f"{out}/scored", "batch") if n < batch_id]
+        if earlier:
+            kept_scores = spark.read.parquet(earlier[-1]).join(touched, "indicator_id", "left_anti")
+            rescored = kept_scores.unionByName(rescored)
+        scored_path = write_version(rescored, f"{out}/scored", "batch", batch_id)
+        card = rollups.agency_scorecard(spark.read.parquet(scored_path), staffing, critical_only=True)
+        write_version(rollups.sort_agency_report(card), f"{out}/results", "batch", batch_id)
 
     stream = observation_stream(spark, data_dir, file_glob)
     _run(stream.writeStream.foreachBatch(refresh), f"{out}/checkpoint")
     done = completed_folders(spark, f"{out}/results", "batch")
     if not done:
-        raw = spark.createDataFrame([], OBSERVATIONS).select(*inputs.SCORING_COLUMNS)
-        obs = clean_observations(raw, inputs.SCORING_COLUMNS)
-        scored = outcomes.indicator_outcomes(obs, seasonality.scale_factors(obs, flags, scales), xwalk)
-        return rollups.agency_scorecard(scored, staffing, critical_only=True)
+        empty = score(spark.createDataFrame([], OBSERVATIONS))
+        return rollups.agency_scorecard(empty, staffing, critical_only=True)
     return rollups.sort_agency_report(spark.read.parquet(done[-1][1]))
 
 
