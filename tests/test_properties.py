@@ -37,3 +37,18 @@ def test_repeating_and_shuffling_rows_changes_no_verdict(spark, data_root, scrat
         return sorted(tuple(str(v) for v in r) for r in scoring.score_indicators(spark, folder).select(*cols).collect())
 
     assert verdicts(copy) == verdicts(src)
+
+
+def test_history_scorecard_of_last_closed_year_equals_closed_year_scoring(spark, data_root):
+    from yardstick.operators import rollups
+    from yardstick.sources.tables import read_table
+
+    data = f"{data_root}/sf0.01"
+    history = reports.agency_scorecard_history(spark, data).filter("fiscal_year = 2022").drop("fiscal_year")
+    closed = scoring.full_year_outcomes(spark, data)
+    expected = rollups.agency_scorecard(closed, read_table(spark, data, "agency_staffing")).select(*history.columns)
+
+    def rows(df):
+        return sorted((tuple(str(v) for v in r) for r in df.collect()))
+
+    assert rows(history) == rows(expected)

@@ -164,3 +164,33 @@ def pivot_by_fiscal_year(
     """
     wide = panel.groupBy(*keys).pivot("fiscal_year", list(years)).agg(F.max(value))
     return wide.withColumnsRenamed({str(y): f"fy_{y}" for y in years})
+
+
+def closed_year_verdicts(obs: DataFrame, years: Sequence[int], cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Verdicts of every closed fiscal year in ``years``, judged on its own June total.
+
+    For year Y an indicator is in scope when its June row of Y has a value, a
+    desired direction and a service.  The goal verdict compares that total
+    with the row's target; the trend verdicts compare it with the total of
+    Y-1 and with the mean of the totals present in Y-5..Y-1.  Each total is
+    fanned out to the five later years it is a baseline of, so all years are
+    judged in one pass with a fixed fan-out and no per-year loop.
+    """
+    junes = year_end_rows(obs, cfg).filter(F.col("fiscal_year") < cfg.current_year)
+    totals = junes.filter(F.col("value_ytd").isNotNull()).select("indicator_id", "fiscal_year", "value_ytd")
+    fanned = totals.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    baselines = fanned.groupBy("indicator_id", (F.col("fiscal_year") + F.col("lag")).alias("fiscal_year")).agg(
+        F.max(F.when(F.col("lag") == 1, F.col("value_ytd"))).alias("prior_1y"),
+        F.avg("value_ytd").alias("avg_5y"),
+    )
+    scoped = junes.filter(
+        F.col("fiscal_year").isin(*years)
+        & F.col("value_ytd").isNotNull()
+        & (F.col("direction") != F.lit("None"))
+        & (F.col("service") != F.lit(""))
+    ).select("indicator_id", "fiscal_year", "reporting_agency", "service", "direction", "critical", "target",
+             F.col("value_ytd").alias("projected"))
+    judged = scoped.join(baselines, ["indicator_id", "fiscal_year"], "left").withColumn(
+        "avg_3y", F.lit(None).cast("double")
+    )
+    return judge(judged)

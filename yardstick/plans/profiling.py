@@ -112,7 +112,7 @@ def unit_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current (reporting agency, service) pairs that no usable crosswalk row maps."""
-    obs = inputs.observations(spark, data_dir)
+    obs = inputs.scoring_inputs(spark, data_dir).snapshot
     raw_xwalk = read_table(spark, data_dir, "crosswalk")
     return profile.unmapped_services(current_snapshot(obs), raw_xwalk, clean_crosswalk(raw_xwalk))
 
@@ -123,7 +123,8 @@ def scope_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Per indicator, one aggregate records which tests it passes; the five step
     counts are then one more aggregate over those flags.
     """
-    obs = inputs.observations(spark, data_dir)
+    cols = ("indicator_id", "value_date", "value_ytd", "reporting_agency", "service", "direction", "critical")
+    obs = inputs.observations(spark, data_dir, cols)
     critical = latest_attributes(obs, ["critical"], DEFAULT.as_of)
     on_date = obs.filter((F.col("value_date") == F.lit(DEFAULT.as_of)) & F.col("value_ytd").isNotNull())
     scoped = current_snapshot(obs).select("indicator_id", "reporting_agency", "service")
