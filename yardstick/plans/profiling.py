@@ -11,7 +11,6 @@ from yardstick.operators.prepare import (
     ATTRIBUTES,
     current_snapshot,
     latest_attributes,
-    type_observations,
     usable_crosswalk as clean_crosswalk,
 )
 from yardstick.plans import inputs
