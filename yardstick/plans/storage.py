@@ -2,13 +2,14 @@
 
 Written tables live in the shared folder that the cluster names in
 ``spark.checkpoint.dir``, so every executor can read them and a restarted job
-finds them again.  The setting is read from the session; the library never
-picks a machine-local folder of its own.
+finds them again.  The setting is read from the session; only a session with a local master
+that leaves it unset gets a folder of the library's choosing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +18,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     ``spark.checkpoint.dir`` if the cluster sets it, else the folder set with
-    ``SparkContext.setCheckpointDir``.
+    ``SparkContext.setCheckpointDir``.  A session with a local master that
+    sets neither (a laptop or a test run, where every task shares one
+    machine) gets a fresh folder of its own, set once on the context; a
+    cluster session without the setting is refused.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="yardstick-checkpoints-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
