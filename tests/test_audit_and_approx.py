@@ -7,7 +7,9 @@ import duckdb
 from pyspark.sql import functions as F
 
 from tests.builders import write_tables
+from tests.helpers import duckdb_result
 from yardstick.plans import audit, profiling, scoring, seasonality
+from yardstick.plans import sql as reference
 from yardstick.sources.tables import SCHEMAS
 
 
@@ -82,3 +84,32 @@ def test_approximate_quartiles_have_ranks_within_one_percent(spark, data_root):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (mtype, name)
+
+
+def _assert_rank_within_one_percent(values, approx, quantiles, label):
+    values = sorted(values)
+    n = len(values)
+    for q, name in quantiles:
+        v = getattr(approx, name)
+        lo = sum(1 for x in values if x < v)
+        hi = sum(1 for x in values if x <= v)
+        assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (label, name, v)
+
+
+def test_projection_ratio_quantiles_against_exact_ratios(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    # Every scored indicator's projected / five-year-average ratio, by brute force in DuckDB.
+    sql = reference.compose(
+        ["_observations", "_candidates", "_scales", "_scored"],
+        "SELECT measurement_type, projected / nullif(avg_5y, 0) AS ratio FROM judged",
+    )
+    exact = duckdb_result(sql, data).dropna(subset=["ratio"])
+    got = {r.measurement_type: r for r in audit.approx_projection_ratio_quantiles(spark, data).collect()}
+    assert set(got) == set(exact["measurement_type"])
+    quantiles = ((0.05, "q05"), (0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.95, "q95"))
+    for mtype, part in exact.groupby("measurement_type"):
+        ratios = part["ratio"].tolist()
+        row = got[mtype]
+        assert row.ids == len(ratios)
+        assert row.outside_band == sum(1 for x in ratios if x < 0.75 or x > 1.5)
+        _assert_rank_within_one_percent(ratios, row, quantiles, mtype)

@@ -26,13 +26,20 @@ def available() -> list[str]:
     return sorted(names)
 
 
+def compose(fragments: list[str], body: str) -> str:
+    """A query made of the common table expressions of ``fragments`` and ``body``.
+
+    ``body`` either continues the WITH list or is the final SELECT.
+    """
+    ctes = ",\n".join(_read(f).strip() for f in fragments)
+    joiner = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+    return f"WITH {ctes}{joiner}{body}"
+
+
 def reference_sql(name: str) -> str:
     """The complete reference query of job ``name``."""
     text = _read(name)
     first, _, rest = text.partition("\n")
     if first.startswith("-- with:"):
-        fragments = [f.strip() for f in first[len("-- with:") :].split(",") if f.strip()]
-        ctes = ",\n".join(_read(f).strip() for f in fragments)
-        joiner = "\n" if rest.lstrip().upper().startswith("SELECT") else ",\n"
-        return f"WITH {ctes}{joiner}{rest}"
+        return compose([f.strip() for f in first[len("-- with:") :].split(",") if f.strip()], rest)
     return text
