@@ -136,6 +136,25 @@ def test_stream_scorecard_equals_batch_scorecard(spark, data_root, scratch_dir):
     assert _rows(got) == _rows(expected)
 
 
+def test_stream_scorecard_rescores_touched_indicators_across_restarts(spark, data_root, scratch_dir):
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    out = f"{scratch_dir}/card"
+    lookups = f"{data_root}/sf0.001"
+    raw = spark.read.parquet(f"{lookups}/observations.parquet")
+    first, second = raw.randomSplit([0.6, 0.4], seed=11)
+    # The second file repeats some rows of the first, as re-sent exports do.
+    _stream_source(spark, src, first.collect(), "part0")
+    streaming.stream_agency_scorecard(spark, src, out, lookup_dir=lookups, buckets=8)
+    _stream_source(spark, src, second.collect() + first.limit(50).collect(), "part1")
+    got = streaming.stream_agency_scorecard(spark, src, out, lookup_dir=lookups, buckets=8)
+    expected = scoring.agency_scorecard_critical(spark, lookups)
+    assert _rows(got) == _rows(expected)
+    batches = {os.path.basename(p) for p in glob.glob(f"{out}/kept/batch=*")}
+    assert batches == {"batch=0", "batch=1"}
+    assert all(0 <= int(p.rsplit("=", 1)[1]) < 8 for p in glob.glob(f"{out}/kept/batch=*/bucket=*"))
+
+
 def test_scorecard_run_writes_reports_and_reruns_identically(spark, data_root, scratch_dir):
     out = f"{scratch_dir}/run"
     first = _rows(reports.scorecard_run(spark, f"{data_root}/sf0.001", out))

@@ -11,8 +11,9 @@ batch and never emits a row twice.
 * ``stream_reporting_coverage`` and ``stream_late_rows`` deduplicate in state
   and aggregate in the same query; each batch's complete result is written
   to its own numbered folder, so a replayed batch rewrites the same files.
-* ``stream_agency_scorecard`` appends each batch's rows to a kept table and
-  rescores from it, with the lookups held fixed.
+* ``stream_agency_scorecard`` adds each batch's rows to a kept table,
+  partitioned by batch and indicator bucket, and rescores the touched
+  indicators from it, with the lookups held fixed.
 
 The registered jobs drain what is available (``availableNow``) and return the
 final result as a batch DataFrame.
@@ -24,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from yardstick.config import DEFAULT
 from yardstick.functions.columns import null_if_nan, parse_date_text
@@ -161,6 +163,7 @@ def stream_agency_scorecard(
     out_dir: str | None = None,
     file_glob: str = "observations*.parquet",
     lookup_dir: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Refresh the critical agency scorecard after each batch of export rows.
 
@@ -170,30 +173,57 @@ def stream_agency_scorecard(
     batch rescores just the indicators it touches, from all kept rows of
     those indicators, and replaces their rows in a kept table of scored rows;
     the scorecard is then aggregated from that table, which holds one row per
-    indicator and unit.  Batch rows, scored rows and scorecards are written
-    as numbered versions with a commit log, so a replayed batch rewrites the
-    same versions.  Repeats and arrival order do not matter, because scoring
-    deduplicates the kept rows.
+    indicator and unit.
+
+    The kept rows form one table partitioned by batch number and by a hash
+    bucket of ``indicator_id`` (``buckets`` of them).  A batch is written
+    with its exact repeats removed and with dynamic partition overwrite, so a
+    replayed batch replaces only its own partitions; reading the touched
+    indicators' history then lists only their buckets, not every kept file.
+    The bucket numbers a batch touches are at most ``buckets`` small integers.
+    Scored rows and scorecards are written as numbered versions with a commit
+    log, so a replayed batch rewrites the same versions.  Repeats and arrival
+    order do not matter, because scoring deduplicates the kept rows.
     """
     out = job_dir(spark, "stream_agency_scorecard", data_dir, out_dir)
     lookups = lookup_dir or data_dir
     flags, scales = inputs.flag_overrides(spark, lookups), inputs.scale_overrides(spark, lookups)
     xwalk = inputs.crosswalk(spark, lookups)
     staffing = read_table(spark, lookups, "agency_staffing")
+    kept_path = f"{out}/kept"
+    kept_schema = T.StructType(
+        OBSERVATIONS.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+    )
 
     def score(raw: DataFrame) -> DataFrame:
         obs = clean_observations(raw.select(*inputs.SCORING_COLUMNS), inputs.SCORING_COLUMNS)
         return outcomes.indicator_outcomes(obs, seasonality.scale_factors(obs, flags, scales), xwalk)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, f"{out}/kept", "batch", batch_id)
-        kept = [p for n, p in completed_folders(spark, f"{out}/kept", "batch") if n <= batch_id]
-        touched = spark.read.parquet(kept[-1]).select("indicator_id").distinct()
-        raw = spark.read.schema(OBSERVATIONS).parquet(*kept).join(touched, "indicator_id", "left_semi")
+        rows = (
+            batch.distinct()
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+            .withColumn("bucket", indicator_bucket("indicator_id", buckets))
+        )
+        (
+            rows.repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch", "bucket")
+            .parquet(kept_path)
+        )
+        kept = spark.read.schema(kept_schema).parquet(kept_path).filter(F.col("batch") <= batch_id)
+        touched = kept.filter(F.col("batch") == batch_id).select("bucket", "indicator_id").distinct()
+        hit = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        raw = (
+            kept.filter(F.col("bucket").isin(hit))
+            .join(touched.select("indicator_id"), "indicator_id", "left_semi")
+            .select(*OBSERVATIONS.fieldNames())
+        )
         rescored = score(raw)
         earlier = [p for n, p in completed_folders(spark, f"{out}/scored", "batch") if n < batch_id]
         if earlier:
-            kept_scores = spark.read.parquet(earlier[-1]).join(touched, "indicator_id", "left_anti")
+            kept_scores = spark.read.parquet(earlier[-1]).join(touched.select("indicator_id"), "indicator_id", "left_anti")
             rescored = kept_scores.unionByName(rescored)
         scored_path = write_version(rescored, f"{out}/scored", "batch", batch_id)
         card = rollups.agency_scorecard(spark.read.parquet(scored_path), staffing, critical_only=True)
@@ -208,6 +238,11 @@ def stream_agency_scorecard(
     return rollups.sort_agency_report(spark.read.parquet(done[-1][1]))
 
 
+def indicator_bucket(column: str, buckets: int):
+    """Hash bucket of an indicator id, in ``[0, buckets)``."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
 __all__ = [
     "observation_stream",
     "stream_agency_scorecard",
