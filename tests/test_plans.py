@@ -3,8 +3,12 @@ partitioned, filters and projections reaching the scan."""
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 
+from tests.helpers import TABLES
 from yardstick.plans import audit, profiling, reports, scoring, seasonality
 
 JOBS = [
@@ -42,3 +46,29 @@ def test_scoring_scans_are_pruned_and_filtered(spark, data_root):
     assert "StringStartsWith(value_date,06/)" in text
     history_scans = [ln for ln in text.splitlines() if "StringStartsWith(value_date,06/)" in ln and "Or(" not in ln]
     assert history_scans and all("indicator_name" not in ln for ln in history_scans)
+
+
+
+def _copy_tables_with_export_partitioned_by_date(spark, src: str, dest: str) -> None:
+    os.makedirs(dest)
+    for name in TABLES:
+        if name == "observations":
+            spark.read.parquet(f"{src}/{name}.parquet").write.partitionBy("value_date").parquet(f"{dest}/{name}.parquet")
+        else:
+            shutil.copyfile(f"{src}/{name}.parquet", f"{dest}/{name}.parquet")
+
+
+def test_export_partitioned_by_value_date_prunes_scans_and_scores_the_same(spark, data_root, scratch_dir):
+    src = f"{data_root}/sf0.01"
+    copy = f"{scratch_dir}/by_date"
+    _copy_tables_with_export_partitioned_by_date(spark, src, copy)
+    df = scoring.agency_scorecard_critical(spark, copy)
+    scans = [ln for ln in plan_text(df).splitlines() if "observations.parquet" in ln]
+    assert scans
+    for line in scans:
+        assert "value_date" in line.split("PartitionFilters: [", 1)[1].split("]", 1)[0], line
+
+    def rows(frame):
+        return sorted(tuple(str(v) for v in r) for r in frame.collect())
+
+    assert rows(df) == rows(scoring.agency_scorecard_critical(spark, src))
