@@ -58,6 +58,41 @@ def test_forecast_is_never_worse_than_the_share_on_the_held_out_year(spark, scra
     data = write_tables(spark, f"{scratch_dir}/in", observations=rows)
     out = learning.learned_full_year_forecast(spark, data).collect()
     assert len(out) == 30
-    assert all(r.forecast is not None and r.method in ("model", "share") for r in out)
+    assert all(r.forecast is not None and r.method in ("model", "share", "last_year", "avg_3y") for r in out)
     share_rows = [r for r in out if r.method == "share"]
     assert all(r.forecast == r.share_projection for r in share_rows)
+
+
+def _yearly(i: int, octobers: dict, junes: dict):
+    """Made-up series with only the October and June values of each fiscal year."""
+    rows = []
+    for fy, v in octobers.items():
+        rows.append(obs(i, f"10/01/{fy - 1}", v, target=1.0))
+    for fy, v in junes.items():
+        rows.append(obs(i, f"06/01/{fy}", v, target=1.0))
+    return rows
+
+
+def test_forecast_learns_per_indicator_which_input_to_trust(spark, scratch_dir):
+    # Made-up series.  Ids 1-20 close every year at 100 while their October
+    # value jumps around, so last year's total is exact and the share is not.
+    # Ids 21-40 grow at their own rate and reach exactly a third of the year
+    # by October, so the share projection is exact and last year's total is not.
+    rng = random.Random(9)
+    rows, truth = [], {}
+    for i in range(1, 21):
+        rows += _yearly(i, {fy: round(rng.uniform(10, 70), 2) for fy in range(2017, 2024)}, {fy: 100.0 for fy in range(2017, 2023)})
+        truth[i] = ("last_year", 100.0)
+    for i in range(21, 41):
+        growth = 1.1 + 0.02 * (i - 21)
+        totals = {fy: 90.0 * growth ** (fy - 2017) for fy in range(2017, 2024)}
+        rows += _yearly(i, {fy: t / 3 for fy, t in totals.items()}, {fy: t for fy, t in totals.items() if fy < 2023})
+        truth[i] = ("share", totals[2023])
+    data = write_tables(spark, f"{scratch_dir}/in", observations=rows)
+    out = {r.indicator_id: r for r in learning.learned_full_year_forecast(spark, data).collect()}
+    assert set(out) == set(truth)
+    for i, (method, total) in truth.items():
+        assert out[i].method == method, i
+        assert abs(out[i].forecast - total) <= 1e-6 * total, i
+        if method == "share":
+            assert out[i].forecast == out[i].share_projection

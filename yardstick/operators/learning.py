@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
@@ -163,25 +163,86 @@ def apply_forecast(model, rows: DataFrame) -> DataFrame:
     )
 
 
-def median_relative_errors(forecasts: DataFrame) -> tuple[float | None, float | None]:
-    """Median |forecast - June| / |June| of the model and of the share projection."""
-    known = forecasts.filter(F.col("june").isNotNull() & (F.col("june") != 0))
+def relative_error(forecast: Column) -> Column:
+    """|forecast - June| / |June|; null where the June total is unknown or 0."""
+    june = F.col("june")
+    return F.try_divide(F.abs(forecast - june), F.abs(june))
 
-    def err(c: str):
-        return F.abs(F.col(c) - F.col("june")) / F.abs(F.col("june"))
 
-    row = known.agg(
-        F.percentile_approx(err("forecast"), 0.5, 10000).alias("model"),
-        F.percentile_approx(err("share_projection"), 0.5, 10000).alias("share"),
+def held_out_errors(forecasts: DataFrame) -> Row:
+    """Mean and median relative error of the forecast and of the share
+    projection, over rows with a known, non-zero June total."""
+    known = forecasts.filter(F.col("june").isNotNull() & (F.col("june") != 0))
+    model, share = relative_error(F.col("forecast")), relative_error(F.col("share_projection"))
+    return known.agg(
+        F.avg(model).alias("mean"),
+        F.avg(share).alias("share_mean"),
+        F.percentile_approx(model, 0.5, 10000).alias("median"),
+        F.percentile_approx(share, 0.5, 10000).alias("share_median"),
     ).first()
-    return row.model, row.share
 
 
-def model_beats_share(rows: DataFrame, validation_year: int) -> bool:
-    """Fit on years before ``validation_year`` and compare on that year."""
+def model_errors(rows: DataFrame, validation_year: int) -> Row | None:
+    """Fit on years before ``validation_year``; the errors on that year, or
+    None when there is nothing to fit on."""
     train = rows.filter(F.col("fiscal_year") < validation_year)
     if train.filter(F.col("target_ratio").isNotNull()).isEmpty():
-        return False
+        return None
     model = fit_forecast(train)
-    model_err, share_err = median_relative_errors(apply_forecast(model, rows.filter(F.col("fiscal_year") == validation_year)))
-    return model_err is not None and share_err is not None and model_err < share_err
+    return held_out_errors(apply_forecast(model, rows.filter(F.col("fiscal_year") == validation_year)))
+
+
+def simple_forecasts() -> dict[str, Column]:
+    """Simple forecasts an indicator can be matched to: the share projection,
+    last year's total, and the mean of the three totals before."""
+    return {
+        "share": F.col("share_projection"),
+        "last_year": F.col("prior"),
+        "avg_3y": F.col("avg_3y_ratio") * F.col("prior"),
+    }
+
+
+def choose_simple_forecasts(rows: DataFrame, before_year: int) -> DataFrame:
+    """Per indicator, the simple forecast with the smallest median relative
+    error over its closed years before ``before_year``.
+
+    One grouped aggregate per indicator (partial aggregation map-side; an
+    indicator holds one row per year).  Ties and indicators without a usable
+    year keep the share projection.
+    """
+    past = rows.filter((F.col("fiscal_year") < before_year) & F.col("june").isNotNull() & (F.col("june") != 0))
+    errors = past.groupBy("indicator_id").agg(
+        *[F.median(relative_error(c)).alias(name) for name, c in simple_forecasts().items()]
+    )
+    inf = F.lit(float("inf"))
+    share, last, avg3 = (F.coalesce(F.col(n), inf) for n in ("share", "last_year", "avg_3y"))
+    method = (
+        F.when((last < share) & (last <= avg3), F.lit("last_year"))
+        .when(avg3 < share, F.lit("avg_3y"))
+        .otherwise(F.lit("share"))
+    )
+    return errors.select("indicator_id", method.alias("method"))
+
+
+def apply_simple_forecasts(rows: DataFrame, choice: DataFrame) -> DataFrame:
+    """The chosen simple forecast per row; the share projection where the
+    chosen input is missing or the indicator has no choice."""
+    chosen = rows.join(choice, "indicator_id", "left")
+    inputs = simple_forecasts()
+    value = F.when(F.col("method") == "last_year", inputs["last_year"]).when(
+        F.col("method") == "avg_3y", inputs["avg_3y"]
+    )
+    return chosen.select(
+        "indicator_id",
+        "fiscal_year",
+        "share_projection",
+        F.coalesce(value, F.col("share_projection")).alias("forecast"),
+        F.when(value.isNotNull(), F.col("method")).otherwise(F.lit("share")).alias("method"),
+        "june",
+    )
+
+
+def simple_choice_errors(rows: DataFrame, validation_year: int) -> Row:
+    """Held-out errors of per-indicator choices made on the years before."""
+    choice = choose_simple_forecasts(rows, validation_year)
+    return held_out_errors(apply_simple_forecasts(rows.filter(F.col("fiscal_year") == validation_year), choice))

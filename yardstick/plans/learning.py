@@ -41,11 +41,19 @@ def learned_full_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each in-scope indicator's full-year total from its October value,
     its learned share and its recent closed-year totals.
 
-    A linear model on those inputs (all scaled by last year's total) is fitted
-    on the closed years before the last one and checked on the last closed
-    year against the plain share projection.  The model is refitted on every
-    closed year and used only if its median relative error on that held-out
-    year is lower; otherwise the forecast is the share projection.
+    Two learned forecasts compete with the plain share projection on the
+    last closed year, each trained only on the years before it:
+
+    * ``model``: one linear model on those inputs, all scaled by last year's
+      total, fitted by least squares;
+    * a per-indicator choice among the share projection, last year's total
+      and the three-year mean, whichever had the smallest median error over
+      the indicator's past years (method ``last_year``, ``avg_3y`` or
+      ``share``).
+
+    The one with the lowest mean relative error on the held-out year is
+    refitted on every closed year and applied to the current one; if neither
+    beats the share projection, the forecast is the share projection.
 
     Rows: every in-scope indicator, with the share projection, the forecast
     and the method behind it.
@@ -56,11 +64,22 @@ def learned_full_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = learning.forecast_rows(si.learning, si.history, scales)
     current, last_closed = DEFAULT.current_year, DEFAULT.current_year - 1
-    model_wins = learning.model_beats_share(rows, last_closed)
     current_rows = rows.filter(F.col("fiscal_year") == current)
-    if model_wins:
+    candidates = {
+        "model": learning.model_errors(rows, last_closed),
+        "choice": learning.simple_choice_errors(rows, last_closed),
+    }
+    best, best_err = None, None
+    for name, err in candidates.items():
+        if err is None or err.mean is None or err.share_mean is None or err.mean >= err.share_mean:
+            continue
+        if best_err is None or err.mean < best_err:
+            best, best_err = name, err.mean
+    if best == "model":
         model = learning.fit_forecast(rows.filter(F.col("fiscal_year") < current))
         forecast = learning.apply_forecast(model, current_rows)
+    elif best == "choice":
+        forecast = learning.apply_simple_forecasts(current_rows, learning.choose_simple_forecasts(rows, current))
     else:
         forecast = current_rows.select(
             "indicator_id",
