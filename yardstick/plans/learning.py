@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,32 +63,36 @@ def learned_full_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     scales = seasonality.scale_factors(
         si.learning, inputs.flag_overrides(spark, data_dir), inputs.scale_overrides(spark, data_dir)
     )
-    rows = learning.forecast_rows(si.learning, si.history, scales)
-    current, last_closed = DEFAULT.current_year, DEFAULT.current_year - 1
-    current_rows = rows.filter(F.col("fiscal_year") == current)
-    candidates = {
-        "model": learning.model_errors(rows, last_closed),
-        "choice": learning.simple_choice_errors(rows, last_closed),
-    }
-    best, best_err = None, None
-    for name, err in candidates.items():
-        if err is None or err.mean is None or err.share_mean is None or err.mean >= err.share_mean:
-            continue
-        if best_err is None or err.mean < best_err:
-            best, best_err = name, err.mean
-    if best == "model":
-        model = learning.fit_forecast(rows.filter(F.col("fiscal_year") < current))
-        forecast = learning.apply_forecast(model, current_rows)
-    elif best == "choice":
-        forecast = learning.apply_simple_forecasts(current_rows, learning.choose_simple_forecasts(rows, current))
-    else:
-        forecast = current_rows.select(
-            "indicator_id",
-            "fiscal_year",
-            "share_projection",
-            F.col("share_projection").alias("forecast"),
-            F.lit("share").alias("method"),
-        )
+    # One row per indicator and year, read by every fit and check below.
+    rows = learning.forecast_rows(si.learning, si.history, scales).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current, last_closed = DEFAULT.current_year, DEFAULT.current_year - 1
+        current_rows = rows.filter(F.col("fiscal_year") == current)
+        candidates = {
+            "model": learning.model_errors(rows, last_closed),
+            "choice": learning.simple_choice_errors(rows, last_closed),
+        }
+        best, best_err = None, None
+        for name, err in candidates.items():
+            if err is None or err.mean is None or err.share_mean is None or err.mean >= err.share_mean:
+                continue
+            if best_err is None or err.mean < best_err:
+                best, best_err = name, err.mean
+        if best == "model":
+            model = learning.fit_forecast(rows.filter(F.col("fiscal_year") < current))
+            forecast = learning.apply_forecast(model, current_rows)
+        elif best == "choice":
+            forecast = learning.apply_simple_forecasts(current_rows, learning.choose_simple_forecasts(rows, current))
+        else:
+            forecast = current_rows.select(
+                "indicator_id",
+                "fiscal_year",
+                "share_projection",
+                F.col("share_projection").alias("forecast"),
+                F.lit("share").alias("method"),
+            )
+    finally:
+        rows.unpersist()
     scope = current_snapshot(si.snapshot).select("indicator_id")
     return forecast.join(scope, "indicator_id", "left_semi").select(
         "indicator_id", "share_projection", "forecast", "method"
