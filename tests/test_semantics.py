@@ -241,3 +241,15 @@ def test_year_pivot_keeps_attribute_splits(spark):
     wide = outcomes.pivot_by_fiscal_year(panel, ["indicator_id", "critical"], [2020, 2021])
     assert wide.columns == ["indicator_id", "critical", "fy_2020", "fy_2021"]
     assert wide.count() == 3
+
+
+def test_override_list_keeps_repeats_once_and_fails_on_any_second_value(spark):
+    from yardstick.operators.prepare import scale_override_list
+
+    schema = "indicator_id long, scale double"
+    nan = float("nan")
+    ok = scale_override_list(spark.createDataFrame([(1, 0.5), (1, 0.5), (2, nan), (2, nan), (3, 0.25)], schema))
+    assert sorted((r.indicator_id, r.scale) for r in ok.collect()) == [(1, 0.5), (2, None), (3, 0.25)]
+    for rows in ([(1, 0.5), (1, 0.4)], [(1, nan), (1, 0.5)]):
+        with pytest.raises(Exception, match="conflicting scale override rows for key 1"):
+            scale_override_list(spark.createDataFrame(rows, schema)).collect()

@@ -152,19 +152,40 @@ def usable_crosswalk(crosswalk: DataFrame, cfg: ScoringConfig = DEFAULT) -> Data
     )
 
 
+def one_value_per_key(df: DataFrame, key: str, value: str, what: str) -> DataFrame:
+    """One ``(key, value)`` row per key; the job fails if a key holds two
+    different values.
+
+    A single hash aggregate (partial aggregation map-side, one shuffle, no
+    sort): the key is consistent when its least and greatest values agree
+    and its value is either null in every row or in none.  Exact repeats
+    count once.
+    """
+    v = F.col(value)
+    per_key = df.groupBy(key).agg(
+        F.min(v).alias("_lo"),
+        F.max(v).alias("_hi"),
+        F.count(v).alias("_filled"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    conflict = (F.col("_lo") != F.col("_hi")) | ((F.col("_filled") > 0) & (F.col("_filled") < F.col("_rows")))
+    message = F.concat(F.lit(f"conflicting {what} rows for key "), F.col(key).cast("string"))
+    checked = per_key.filter(F.when(conflict, F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.select(key, F.col("_lo").alias(value))
+
+
 def flag_override_list(flag_overrides: DataFrame) -> DataFrame:
     """One corrected additive flag per listed indicator.
 
     Exact repeats count once; two different flags for one id fail the job.
     """
-    listed = flag_overrides.select("indicator_id", "additive").distinct()
-    return require_unique(listed, ["indicator_id"], "flag override")
+    return one_value_per_key(flag_overrides.select("indicator_id", "additive"), "indicator_id", "additive", "flag override")
 
 
 def scale_override_list(scale_overrides: DataFrame) -> DataFrame:
     """One October share per listed indicator; conflicting values fail the job."""
-    listed = scale_overrides.select("indicator_id", null_if_nan("scale").alias("scale")).distinct()
-    return require_unique(listed, ["indicator_id"], "scale override")
+    listed = scale_overrides.select("indicator_id", null_if_nan("scale").alias("scale"))
+    return one_value_per_key(listed, "indicator_id", "scale", "scale override")
 
 
 def latest_attributes(obs: DataFrame, columns: Sequence[str], prefer=None) -> DataFrame:
