@@ -182,3 +182,46 @@ def test_series_come_in_date_order(spark, data_root):
 
     rows = [(r.indicator_id, r.value_date) for r in series_in_order(spark, f"{data_root}/sf0.001").collect()]
     assert rows == sorted(rows)
+
+
+@pytest.mark.parametrize(
+    "publisher, builder, folder",
+    [
+        ("publish_scale_factors", "learn_scale_factors", "scale_factors"),
+        ("publish_indicator_outcomes", "score_indicators", "indicator_outcomes"),
+        ("publish_unit_scorecard_all", "unit_scorecard_all", "unit_scorecard_all"),
+        ("publish_unit_scorecard_critical", "unit_scorecard_critical", "unit_scorecard_critical"),
+        ("publish_agency_scorecard_all", "agency_scorecard_all", "agency_scorecard_all"),
+        ("publish_agency_scorecard_critical", "agency_scorecard_critical", "agency_scorecard_critical"),
+    ],
+)
+def test_published_tables_hold_the_built_rows(spark, data_root, scratch_dir, publisher, builder, folder):
+    from yardstick.plans import publish
+
+    src = f"{data_root}/sf0.001"
+    out = f"{scratch_dir}/pub"
+    got = getattr(publish, publisher)(spark, src, out)
+    expected = getattr(scoring, builder)(spark, src)
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in expected.schema]
+    report = folder.endswith(("_all", "_critical"))
+    if report:
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
+    else:
+        assert _rows(got) == _rows(expected)
+    assert glob.glob(f"{out}/{folder}/part-*")
+    if report:
+        text = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/{folder}/part-*.csv")))
+        nulls = sum(1 for r in expected.collect() for v in r if v is None)
+        assert ("NA" in text) == (nulls > 0)
+        second = getattr(publish, publisher)(spark, src, out)
+        assert [tuple(r) for r in second.collect()] == [tuple(r) for r in got.collect()]
+
+
+def test_published_proposals_sit_beside_the_existing_lists(spark, data_root, scratch_dir):
+    from yardstick.plans import audit, publish
+
+    src = f"{data_root}/sf0.01"
+    out = f"{scratch_dir}/proposals"
+    got = publish.publish_proposals(spark, src, out)
+    assert _rows(got) == _rows(audit.propose_overrides(spark, src))
+    assert all(os.path.isdir(f"{out}/{name}") for name in ("proposals", "flag_overrides", "scale_overrides"))
