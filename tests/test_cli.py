@@ -8,7 +8,13 @@ from yardstick.catalog import jobs
 
 def test_catalog_lists_the_jobs():
     names = jobs()
-    for name in ("score_indicators", "agency_scorecard_critical", "scorecard_run", "stream_late_rows"):
+    for name in (
+        "score_indicators",
+        "agency_scorecard_critical",
+        "publish_agency_scorecard_critical",
+        "scorecard_run",
+        "stream_late_rows",
+    ):
         assert name in names
     assert "scores" not in names
 

@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardstick.plans import audit, ingest, learning, profiling, reports, scoring, seasonality, staffing
+from yardstick.plans import audit, ingest, learning, profiling, publish, reports, scoring, seasonality, staffing
 from yardstick.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (scoring, seasonality, audit, profiling, reports, ingest, staffing, learning, streaming)
+_MODULES = (scoring, seasonality, audit, profiling, reports, publish, ingest, staffing, learning, streaming)
 
 
 def jobs() -> dict[str, Job]:
