@@ -253,3 +253,13 @@ def test_override_list_keeps_repeats_once_and_fails_on_any_second_value(spark):
     for rows in ([(1, 0.5), (1, 0.4)], [(1, nan), (1, 0.5)]):
         with pytest.raises(Exception, match="conflicting scale override rows for key 1"):
             scale_override_list(spark.createDataFrame(rows, schema)).collect()
+
+
+def test_flag_list_keeps_repeats_once_and_fails_on_true_beside_false(spark):
+    from yardstick.operators.prepare import flag_override_list
+
+    schema = "indicator_id long, additive boolean"
+    ok = flag_override_list(spark.createDataFrame([(1, True), (1, True), (2, False)], schema))
+    assert sorted(tuple(r) for r in ok.collect()) == [(1, True), (2, False)]
+    with pytest.raises(Exception, match="conflicting flag override rows for key 3"):
+        flag_override_list(spark.createDataFrame([(3, True), (3, False)], schema)).collect()
