@@ -96,3 +96,42 @@ def test_forecast_learns_per_indicator_which_input_to_trust(spark, scratch_dir):
         assert abs(out[i].forecast - total) <= 1e-6 * total, i
         if method == "share":
             assert out[i].forecast == out[i].share_projection
+
+
+def test_forecast_choice_matches_a_brute_force_choice(spark, data_root):
+    import statistics
+
+    from yardstick.operators import learning as ops
+    from yardstick.operators import seasonality
+    from yardstick.plans import inputs
+
+    data = f"{data_root}/sf0.01"
+    si = inputs.scoring_inputs(spark, data)
+    scales = seasonality.scale_factors(si.learning, inputs.flag_overrides(spark, data), inputs.scale_overrides(spark, data))
+    rows = ops.forecast_rows(si.learning, si.history, scales).collect()
+    errors = {}
+    for r in rows:
+        if r.fiscal_year >= 2022 or r.june is None or r.june == 0:
+            continue
+        inputs_by_method = {
+            "share": r.share_projection,
+            "last_year": r.prior,
+            "avg_3y": None if r.avg_3y_ratio is None or r.prior is None else r.avg_3y_ratio * r.prior,
+        }
+        per_id = errors.setdefault(r.indicator_id, {m: [] for m in inputs_by_method})
+        for m, v in inputs_by_method.items():
+            if v is not None:
+                per_id[m].append(abs(v - r.june) / abs(r.june))
+    inf = float("inf")
+    expected = {}
+    for i, per_id in errors.items():
+        med = {m: statistics.median(v) if v else inf for m, v in per_id.items()}
+        if med["last_year"] < med["share"] and med["last_year"] <= med["avg_3y"]:
+            expected[i] = "last_year"
+        elif med["avg_3y"] < med["share"]:
+            expected[i] = "avg_3y"
+        else:
+            expected[i] = "share"
+    frame = spark.createDataFrame(rows)
+    got = {r.indicator_id: r.method for r in ops.choose_simple_forecasts(frame, 2022).collect()}
+    assert got == expected
