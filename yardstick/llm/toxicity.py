@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from yardstick.llm.shared import labelled_texts
 
 #: Labelled documents of each class that the model is fitted on at most.
-PER_LABEL = 10_000
+PER_LABEL = 5_000
 #: Character n-gram lengths, and the hash buckets they are counted in.
 LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 20
 #: N-grams the model keeps: those whose class shares differ most surely.
-FEATURES = 20_000
+FEATURES = 2_000
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
@@ -68,8 +68,8 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", per_l
     """Fit on at most ``per_label`` texts of each class of ``labels.toxic``.
 
     ``texts`` holds ``key`` and ``text``.  Executors read the texts and count
-    n-grams; the driver gets the class counts of at most ``BUCKETS`` n-grams
-    and, for each text, which of the ``FEATURES`` chosen ones it has.  Without
+    n-grams; the driver gets the ``FEATURES`` n-grams whose class shares differ
+    most surely and, for each text, which of these it has.  Without
     texts of both classes every text scores the share of toxic labels, or 0
     if there are no labels.
     """
@@ -80,18 +80,20 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", per_l
         clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
         if not clean or not toxic:
             return ToxicityModel(np.zeros(BUCKETS, np.float32), 50.0 if toxic else -50.0)
-        counts = (
+        ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+        spread = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+        best = (
             sample.mapInPandas(_count_partition, "bucket long, clean long, toxic long")
             .groupBy("bucket")
             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .select("bucket", ratio.alias("ratio"), F.abs(ratio / spread).alias("sureness"))
+            .orderBy(F.desc("sureness"), "bucket")
+            .limit(FEATURES)
             .toPandas()
         )
-        in_clean, in_toxic = (counts["clean"].to_numpy() + 0.5) / (clean + 1), (counts["toxic"].to_numpy() + 0.5) / (toxic + 1)
-        ratio = np.log(in_toxic / in_clean)
-        spread = np.sqrt(1 / (counts["clean"] + 0.5) + 1 / (counts["toxic"] + 0.5)).to_numpy()
-        best = np.argsort(-np.abs(ratio / spread), kind="stable")[:FEATURES]
+        buckets, ratios = best["bucket"].to_numpy(), best["ratio"].to_numpy()
         slot = np.full(BUCKETS, -1, np.int32)
-        slot[counts["bucket"].to_numpy()[best]] = np.arange(len(best))
+        slot[buckets] = np.arange(len(buckets))
 
         @F.pandas_udf("array<int>")
         def chosen(batch: pd.Series) -> pd.Series:
@@ -101,9 +103,9 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", per_l
         rows = sample.select("toxic", chosen("text").alias("slots")).toPandas()
     finally:
         sample.unpersist()
-    weights, bias = _logistic(rows["slots"].tolist(), rows["toxic"].to_numpy(float), ratio[best])
+    weights, bias = _logistic(rows["slots"].tolist(), rows["toxic"].to_numpy(float), ratios)
     by_bucket = np.zeros(BUCKETS, np.float32)
-    by_bucket[counts["bucket"].to_numpy()[best]] = weights * ratio[best]
+    by_bucket[buckets] = weights * ratios
     return ToxicityModel(by_bucket, bias)
 
 
