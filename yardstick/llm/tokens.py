@@ -9,8 +9,9 @@ pre-tokens are merged.
 
 from __future__ import annotations
 
-from collections import Counter
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 import regex
@@ -22,8 +23,10 @@ from tokenizers import Tokenizer
 #: signs with a space before them, then white space.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct merged pre-tokens whose counts a task remembers at a time.
-REMEMBERED = 200_000
-#: Longer pre-tokens are merged each time, not remembered.
+REMEMBERED = 300_000
+#: Texts whose pre-tokens are merged together.
+TOGETHER = 64
+#: Longer pre-tokens are merged anew for each group of texts.
 REMEMBERED_LENGTH = 64
 
 
@@ -50,24 +53,23 @@ class TokenCounter:
     def merged(self, pieces: list[str]) -> list[int]:
         return [len(code.ids) for code in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def count(self, text: str) -> int:
-        if any(token in text for token in self.special):
-            return self.merged([text])[0]
-        pieces = self.cut(text)
-        rest = [piece for piece in pieces if piece not in self.whole]
-        total = len(pieces) - len(rest)
+    def count(self, texts: list[str]) -> list[int]:
+        """Tokens of each text.  What the texts have left to merge is merged together, each pre-token once."""
+        special = [i for i, text in enumerate(texts) if any(token in text for token in self.special)]
+        cut = [self.cut(text) for text in texts]
+        rest = [[piece for piece in pieces if piece not in self.whole] for pieces in cut]
         known = self.known
-        unknown = Counter(piece for piece in rest if piece not in known)
-        if unknown:
-            total += sum(known[piece] for piece in rest if piece in known)
-            for piece, n in zip(unknown, self.merged(list(unknown))):
-                total += n * unknown[piece]
-                if len(piece) <= REMEMBERED_LENGTH:
-                    known[piece] = n
-            if len(known) > REMEMBERED:
-                known.clear()
-            return total
-        return total + sum(map(known.__getitem__, rest))
+        fresh = list({piece for pieces in rest for piece in pieces if piece not in known})
+        known.update(zip(fresh, self.merged(fresh)))
+        totals = [len(all_) - len(left) + sum(map(known.__getitem__, left)) for all_, left in zip(cut, rest)]
+        for piece in fresh:
+            if len(piece) > REMEMBERED_LENGTH:
+                del known[piece]
+        if len(known) > REMEMBERED:
+            known.clear()
+        for i, total in zip(special, self.merged([texts[i] for i in special])):
+            totals[i] = total
+        return totals
 
 
 def count_tokens(
@@ -86,8 +88,11 @@ def count_tokens(
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         content, known = whole.value
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         counter = TokenCounter(Tokenizer.from_str(content), known)
-        for texts in batches:
-            yield pd.Series([counter.count(text) if text else 0 for text in texts], dtype="int64")
+        for batch in batches:
+            texts = [text or "" for text in batch]
+            groups = (counter.count(texts[i : i + TOGETHER]) for i in range(0, len(texts), TOGETHER))
+            yield pd.Series(list(chain.from_iterable(groups)), dtype="int64")
 
     return documents.withColumn(output, counted(F.col(text_column)))
