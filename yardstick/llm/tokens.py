@@ -29,6 +29,11 @@ TOGETHER = 64
 #: Longer pre-tokens are merged anew for each group of texts.
 REMEMBERED_LENGTH = 64
 
+#: Byte-level BPE writes each byte as a letter: printable ones as themselves,
+#: the others in order as the letters from code point 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """Vocabulary strings that are one pre-token and that the merges give back as one token."""
@@ -51,7 +56,9 @@ class TokenCounter:
         self.known: dict[str, int] = {}
 
     def merged(self, pieces: list[str]) -> list[int]:
-        return [len(code.ids) for code in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        """Tokens of each pre-token, by the model's merges alone."""
+        merge = self.tokenizer.model.tokenize
+        return [len(merge(piece.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS))) for piece in pieces]
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text.  What the texts have left to merge is merged together, each pre-token once."""
@@ -67,8 +74,8 @@ class TokenCounter:
                 del known[piece]
         if len(known) > REMEMBERED:
             known.clear()
-        for i, total in zip(special, self.merged([texts[i] for i in special])):
-            totals[i] = total
+        for i in special:
+            totals[i] = len(self.tokenizer.encode(texts[i], add_special_tokens=False).ids)
         return totals
 
 
