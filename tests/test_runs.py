@@ -9,10 +9,11 @@ import shutil
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import obs, write_tables
-from yardstick.plans import ingest, reports, scoring
+from yardstick.plans import ingest, publish, reports, scoring
 from yardstick.sources.tables import SCHEMAS
 from yardstick.streaming import jobs as streaming
 
@@ -93,11 +94,11 @@ def test_stream_dedupe_survives_restart_without_repeats(spark, scratch_dir):
     out = f"{scratch_dir}/out"
     a = [obs(1, "10/01/2022", 5.0), obs(2, "10/01/2022", 6.0)]
     _stream_source(spark, src, a + a, "a")
-    first = streaming.stream_dedupe_observations(spark, src, out)
+    first = streaming.stream_dedupe_observations(spark, src, out, file_glob="observations_*.parquet")
     assert first.count() == 2
     # A later file repeats one row and adds one; the restarted job emits only the new row.
     _stream_source(spark, src, [a[0], obs(3, "10/01/2022", 7.0)], "b")
-    second = streaming.stream_dedupe_observations(spark, src, out)
+    second = streaming.stream_dedupe_observations(spark, src, out, file_glob="observations_*.parquet")
     assert sorted(r.indicator_id for r in second.collect()) == [1, 2, 3]
 
 
@@ -118,12 +119,57 @@ def test_stream_coverage_and_late_rows_equal_batch_results(spark, scratch_dir):
     raw = spark.createDataFrame(rows, SCHEMAS["observations"])
     clean = clean_observations(raw, ["indicator_id", "value_date", "value_ytd"], check=False)
     expected = _rows(profile.reporting_coverage(clean))
-    got = streaming.stream_reporting_coverage(spark, src, f"{scratch_dir}/cov")
+    got = streaming.stream_reporting_coverage(spark, src, f"{scratch_dir}/cov", file_glob="observations_*.parquet")
     assert _rows(got) == expected
-    late = {r.reporting_agency: r for r in streaming.stream_late_rows(spark, src, f"{scratch_dir}/late").collect()}
+    late = {r.reporting_agency: r for r in streaming.stream_late_rows(spark, src, f"{scratch_dir}/late", file_glob="observations_*.parquet").collect()}
     assert late["Agency A"].rows == 3 and late["Agency A"].late_rows == 1
 
 
+@pytest.mark.parametrize("layout", ["file", "folder", "partitioned"])
+def test_streams_read_the_whole_table_in_every_layout(spark, data_root, scratch_dir, layout):
+    from yardstick.plans import profiling
+
+    lookups = f"{data_root}/sf0.001"
+    raw = spark.read.parquet(f"{lookups}/observations.parquet")
+    table = f"{scratch_dir}/in/observations.parquet"
+    if layout == "file":
+        os.makedirs(f"{scratch_dir}/in")
+        raw.coalesce(1).write.parquet(f"{scratch_dir}/one")
+        (part,) = glob.glob(f"{scratch_dir}/one/part-*.parquet")
+        shutil.copyfile(part, table)
+    elif layout == "folder":
+        raw.repartition(5).write.parquet(table)
+    else:
+        raw.filter(F.col("fiscal_year") >= 2021).repartition("value_date").write.partitionBy("value_date").parquet(table)
+    src = f"{scratch_dir}/in"
+    coverage = streaming.stream_reporting_coverage(spark, src, f"{scratch_dir}/cov", max_files=2)
+    assert _rows(coverage) == _rows(profiling.reporting_coverage(spark, src))
+    batches = len(glob.glob(f"{scratch_dir}/cov/results/batch*"))
+    assert batches == 1 if layout == "file" else batches > 2
+    late = streaming.stream_late_rows(spark, src, f"{scratch_dir}/late")
+    assert _rows(late.select("reporting_agency", "rows")) == _rows(
+        spark.read.parquet(table)
+        .select("reporting_agency", "indicator_id", "value_date", "created_on")
+        .distinct()
+        .groupBy("reporting_agency")
+        .count()
+    )
+    kept = streaming.stream_dedupe_observations(spark, src, f"{scratch_dir}/dedupe")
+    assert kept.count() == spark.read.parquet(table).select("indicator_id", "value_date").distinct().count()
+    card = streaming.stream_agency_scorecard(spark, src, f"{scratch_dir}/card", lookup_dir=lookups)
+    if layout != "partitioned":
+        assert _rows(card) == _rows(scoring.agency_scorecard_critical(spark, lookups))
+    assert card.count() > 0
+
+
+def test_streams_fail_without_files(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/none")
+    with pytest.raises(Exception, match="(?i)path does not exist|no files|PATH_NOT_FOUND"):
+        streaming.stream_late_rows(spark, f"{scratch_dir}/none", f"{scratch_dir}/out")
+    with pytest.raises(FileNotFoundError):
+        streaming.stream_late_rows(spark, f"{scratch_dir}/none", f"{scratch_dir}/out", file_glob="observations_*.parquet")
+
+
 def test_stream_scorecard_equals_batch_scorecard(spark, data_root, scratch_dir):
     src = f"{scratch_dir}/src"
     os.makedirs(src)
@@ -131,7 +177,7 @@ def test_stream_scorecard_equals_batch_scorecard(spark, data_root, scratch_dir):
     halves = raw.randomSplit([0.5, 0.5], seed=7)
     for i, half in enumerate(halves):
         _stream_source(spark, src, half.collect(), f"part{i}")
-    got = streaming.stream_agency_scorecard(spark, src, f"{scratch_dir}/card", lookup_dir=f"{data_root}/sf0.001")
+    got = streaming.stream_agency_scorecard(spark, src, f"{scratch_dir}/card", file_glob="observations_*.parquet", lookup_dir=f"{data_root}/sf0.001")
     expected = scoring.agency_scorecard_critical(spark, f"{data_root}/sf0.001")
     assert _rows(got) == _rows(expected)
 
@@ -145,9 +191,9 @@ def test_stream_scorecard_rescores_touched_indicators_across_restarts(spark, dat
     first, second = raw.randomSplit([0.6, 0.4], seed=11)
     # The second file repeats some rows of the first, as re-sent exports do.
     _stream_source(spark, src, first.collect(), "part0")
-    streaming.stream_agency_scorecard(spark, src, out, lookup_dir=lookups, buckets=8)
+    streaming.stream_agency_scorecard(spark, src, out, file_glob="observations_*.parquet", lookup_dir=lookups, buckets=8)
     _stream_source(spark, src, second.collect() + first.limit(50).collect(), "part1")
-    got = streaming.stream_agency_scorecard(spark, src, out, lookup_dir=lookups, buckets=8)
+    got = streaming.stream_agency_scorecard(spark, src, out, file_glob="observations_*.parquet", lookup_dir=lookups, buckets=8)
     expected = scoring.agency_scorecard_critical(spark, lookups)
     assert _rows(got) == _rows(expected)
     batches = {os.path.basename(p) for p in glob.glob(f"{out}/kept/batch=*")}
@@ -155,6 +201,22 @@ def test_stream_scorecard_rescores_touched_indicators_across_restarts(spark, dat
     assert all(0 <= int(p.rsplit("=", 1)[1]) < 8 for p in glob.glob(f"{out}/kept/batch=*/bucket=*"))
 
 
+def test_published_scorecards_keep_names_exactly(spark, data_root, scratch_dir):
+    """Made-up agency names: one with spaces around it, one empty, one that reads like a missing value."""
+    for table in ("observations", "flag_overrides", "scale_overrides", "crosswalk", "unit_staffing", "unit_members", "agency_staffing"):
+        rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+        if table == "agency_staffing":
+            place = F.row_number().over(Window.orderBy("agency_code"))
+            name = F.element_at(F.array(F.lit("  PARKS "), F.lit(""), F.lit("NA")), (place % 3 + 1).cast("int"))
+            rows = rows.withColumn("agency_name", name)
+        rows.write.parquet(f"{scratch_dir}/in/{table}.parquet")
+    for publish_report in (publish.publish_agency_scorecard_all, publish.publish_agency_scorecard_critical):
+        card = publish_report(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+        assert {"  PARKS ", "", "NA"} <= {r.agency_name for r in card.collect()}
+    text = "".join(open(p).read() for p in glob.glob(f"{scratch_dir}/out/agency_scorecard_all/part-*.csv"))
+    assert ",  PARKS ," in text
+
+
 def test_scorecard_run_writes_reports_and_reruns_identically(spark, data_root, scratch_dir):
     out = f"{scratch_dir}/run"
     first = _rows(reports.scorecard_run(spark, f"{data_root}/sf0.001", out))

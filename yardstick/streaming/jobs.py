@@ -1,7 +1,7 @@
 """Structured Streaming versions of the export jobs.
 
-The export folder is read as a file stream: every new Parquet file is a new
-micro-batch.  Each job keeps its progress and its state in a checkpoint under
+The export is read as a file stream: new Parquet files arrive in micro-batches
+of a bounded number of files.  Each job keeps its progress and its state in a checkpoint under
 the shared folder, so a restarted job continues from the last committed
 batch and never emits a row twice.
 
@@ -33,20 +33,35 @@ from yardstick.operators import outcomes, rollups, seasonality
 from yardstick.operators.prepare import clean_observations
 from yardstick.plans import inputs
 from yardstick.plans.storage import completed_folders, job_dir, write_version
-from yardstick.sources.tables import OBSERVATIONS, read_table
+from yardstick.sources.tables import OBSERVATIONS, read_table, table_path
 
+#: Files of a micro-batch at most.
+FILES_PER_BATCH = 1000
 TYPED_KEEP = ("indicator_id", "value_date", "fiscal_year", "value_ytd", "target", "created_on")
 
 
 def observation_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "observations*.parquet", max_files: int | None = None
+    spark: SparkSession, data_dir: str, file_glob: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The export as a stream of raw rows: Parquet files in ``source_dir``
-    matching ``file_glob``, read with the declared schema."""
-    reader = spark.readStream.schema(OBSERVATIONS).option("pathGlobFilter", file_glob)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    """The export as a stream of raw rows, read with the declared schema.
+
+    By default the table ``observations.parquet`` in ``data_dir``, whether it
+    is one file, a folder of files or a folder partitioned by ``value_date``;
+    files added to the folder later arrive as new batches.  ``file_glob``
+    names files that lie in ``data_dir`` itself instead.  A batch takes at
+    most ``max_files`` files, which bounds what deduplication holds per task.
+    Fails if the table does not exist.
+    """
+    reader = spark.readStream.schema(OBSERVATIONS).option("maxFilesPerTrigger", max_files)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(data_dir)
+    path = table_path(data_dir, "observations")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").first()
+    if listed is None:
+        raise FileNotFoundError(f"no files in {path}")
+    if listed.path.endswith("/observations.parquet"):  # one file: a stream reads the folder it lies in
+        return reader.option("pathGlobFilter", "observations.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -65,9 +80,11 @@ def _versioned_writer(out: str, finish: Callable[[DataFrame], DataFrame]):
     return write
 
 
-def _latest_result(spark: SparkSession, out: str, empty: DataFrame) -> DataFrame:
+def _latest_result(spark: SparkSession, out: str) -> DataFrame:
     done = completed_folders(spark, out, "batch")
-    return spark.read.parquet(done[-1][1]) if done else empty
+    if not done:
+        raise FileNotFoundError("the stream found no files to read")
+    return spark.read.parquet(done[-1][1])
 
 
 def dedupe_stream(raw: DataFrame) -> DataFrame:
@@ -84,11 +101,11 @@ def dedupe_stream(raw: DataFrame) -> DataFrame:
 
 
 def stream_dedupe_observations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "observations*.parquet"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the export as a stream and append each distinct row once to a typed table."""
     out = job_dir(spark, "stream_dedupe_observations", data_dir, out_dir)
-    stream = dedupe_stream(observation_stream(spark, data_dir, file_glob))
+    stream = dedupe_stream(observation_stream(spark, data_dir, file_glob, max_files))
     _run(stream.writeStream.format("parquet").option("path", f"{out}/observations").outputMode("append"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/observations").select(*TYPED_KEEP)
 
@@ -112,16 +129,15 @@ def finish_coverage(per_id: DataFrame) -> DataFrame:
 
 
 def stream_reporting_coverage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "observations*.parquet"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per calendar month, indicators and indicator dates with a value, kept up to
     date as export rows stream in."""
     out = job_dir(spark, "stream_reporting_coverage", data_dir, out_dir)
-    per_id = coverage_stream(observation_stream(spark, data_dir, file_glob))
+    per_id = coverage_stream(observation_stream(spark, data_dir, file_glob, max_files))
     writer = per_id.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{out}/results", finish_coverage))
     _run(writer, f"{out}/checkpoint")
-    empty = spark.createDataFrame([], "month int, indicators bigint, rows bigint")
-    return _latest_result(spark, f"{out}/results", empty).select("month", "indicators", "rows")
+    return _latest_result(spark, f"{out}/results").select("month", "indicators", "rows")
 
 
 def late_rows_stream(raw: DataFrame, threshold_days: int = 90) -> DataFrame:
@@ -142,17 +158,14 @@ def finish_late_rows(per_agency: DataFrame) -> DataFrame:
 
 
 def stream_late_rows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "observations*.parquet"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per agency, rows entered more than 90 days after their month, flagged as rows stream in."""
     out = job_dir(spark, "stream_late_rows", data_dir, out_dir)
-    agg = late_rows_stream(observation_stream(spark, data_dir, file_glob))
+    agg = late_rows_stream(observation_stream(spark, data_dir, file_glob, max_files))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{out}/results", finish_late_rows))
     _run(writer, f"{out}/checkpoint")
-    empty = spark.createDataFrame(
-        [], "reporting_agency string, rows bigint, late_rows bigint, max_lag_days int, late_share double"
-    )
-    return _latest_result(spark, f"{out}/results", empty).select(
+    return _latest_result(spark, f"{out}/results").select(
         "reporting_agency", "rows", "late_rows", "max_lag_days", "late_share"
     )
 
@@ -161,7 +174,8 @@ def stream_agency_scorecard(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    file_glob: str = "observations*.parquet",
+    file_glob: str | None = None,
+    max_files: int = FILES_PER_BATCH,
     lookup_dir: str | None = None,
     buckets: int = 64,
 ) -> DataFrame:
@@ -206,7 +220,7 @@ def stream_agency_scorecard(
             .withColumn("bucket", indicator_bucket("indicator_id", buckets))
         )
         (
-            rows.repartition("bucket")
+            rows.hint("rebalance", "bucket")  # few files per bucket, and large buckets split among tasks
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch", "bucket")
@@ -229,13 +243,9 @@ def stream_agency_scorecard(
         card = rollups.agency_scorecard(spark.read.parquet(scored_path), staffing, critical_only=True)
         write_version(rollups.sort_agency_report(card), f"{out}/results", "batch", batch_id)
 
-    stream = observation_stream(spark, data_dir, file_glob)
+    stream = observation_stream(spark, data_dir, file_glob, max_files)
     _run(stream.writeStream.foreachBatch(refresh), f"{out}/checkpoint")
-    done = completed_folders(spark, f"{out}/results", "batch")
-    if not done:
-        empty = score(spark.createDataFrame([], OBSERVATIONS))
-        return rollups.agency_scorecard(empty, staffing, critical_only=True)
-    return rollups.sort_agency_report(spark.read.parquet(done[-1][1]))
+    return rollups.sort_agency_report(_latest_result(spark, f"{out}/results"))
 
 
 def indicator_bucket(column: str, buckets: int):
