@@ -29,11 +29,13 @@ def _published_table(spark: SparkSession, df: DataFrame, path: str, order: list[
 def _published_report(
     spark: SparkSession, report: DataFrame, path: str, sort: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Write ``report`` as CSV (missing values as ``NA``) and read it back with
-    its own schema, in report order."""
-    write_report(report, path)
-    back = spark.read.schema(report.schema).option("header", True).option("nullValue", "NA").csv(path)
-    return sort(back)
+    """Write ``report`` as a table and, from that, as CSV (missing values as
+    ``NA``); return the table's rows in report order, since CSV cannot tell a
+    missing value from a name spelled like one."""
+    write_table(report, f"{path}_table")
+    written = sort(spark.read.parquet(f"{path}_table"))
+    write_report(written, path)
+    return written
 
 
 def publish_scale_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Readers and writers: Parquet tables, CSV and JSON exports, report sinks."""
 
 from yardstick.sources.files import scan_lookup_csv, scan_observations_csv, scan_observations_json
-from yardstick.sources.sinks import write_reports, write_scale_factors, write_table
+from yardstick.sources.sinks import write_report, write_scale_factors, write_table
 from yardstick.sources.tables import SCHEMAS, read_table
 
 __all__ = [
@@ -10,7 +10,7 @@ __all__ = [
     "scan_lookup_csv",
     "scan_observations_csv",
     "scan_observations_json",
-    "write_reports",
+    "write_report",
     "write_scale_factors",
     "write_table",
 ]

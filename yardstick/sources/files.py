@@ -124,6 +124,9 @@ def scan_observations_json(
             c = F.coalesce(F.try_to_timestamp(c), F.try_to_timestamp(c, F.lit("MM/dd/yyyy"))).cast(
                 T.TimestampNTZType()
             )
+        elif field.name == "service":
+            # The feed leaves "no service" out.
+            c = F.coalesce(c, F.lit(""))
         elif field.name == "value_date":
             # The feed writes ISO timestamps; the jobs expect MM/dd/yyyy text.
             c = F.coalesce(
@@ -164,7 +167,9 @@ LOOKUP_COLUMNS = {
     "Vacancies": "vacancies",
     "Vacancie": "vacancies",
     "Mayoral": "mayoral",
+    "Mayoral Agency": "mayoral",
     "Large": "large",
+    "Large Agency": "large",
 }
 
 
@@ -184,6 +189,9 @@ def scan_lookup_csv(
     if not text.columns:
         return spark.createDataFrame([], schema)
     text = _strip_header(text, mapping)
+    missing = [name for name in schema.fieldNames() if name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}; its columns are {', '.join(text.columns)}")
     if table == "agency_staffing":
         # Agency headcounts stay text here, exactly as the Parquet table holds them.
         exprs = []

@@ -7,7 +7,7 @@ stopped and run again leaves the same content behind.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -33,18 +33,11 @@ def write_report(df: DataFrame, path: str) -> None:
     """Write one report as CSV with a header and missing values as ``NA``.
 
     The frame's own row order is kept: a sorted frame is written as ordered
-    part files.
+    part files.  Text is written exactly, white space around it included.
     """
-    df.write.mode("overwrite").option("header", True).option("nullValue", "NA").option(
-        "emptyValue", ""
-    ).csv(path)
-
-
-def write_reports(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write several reports under ``out_dir``, one folder each; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_report(df, path)
-        paths[name] = path
-    return paths
+    (
+        df.write.mode("overwrite")
+        .options(header=True, nullValue="NA", emptyValue="", escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
