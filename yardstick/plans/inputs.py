@@ -54,6 +54,12 @@ def observations(
     return clean_observations(raw, columns, cfg, where=where, check=check, by_indicator=by_indicator)
 
 
+def learning_rows(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """The clean rows that shares are learned from: those of the partial and the closing month."""
+    months = month_is(cfg.partial_month) | month_is(cfg.close_month)
+    return observations(spark, data_dir, LEARNING_COLUMNS, cfg, where=months)
+
+
 def flag_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_override_list(read_table(spark, data_dir, "flag_overrides"))
 

@@ -13,7 +13,7 @@ from yardstick.plans.scoring import scales as corrected_scales
 
 def naive_scale_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-pass October shares that trust the source's tags and types."""
-    obs = inputs.observations(spark, data_dir, inputs.LEARNING_COLUMNS)
+    obs = inputs.learning_rows(spark, data_dir)
     return seasonality.scale_factors(obs, None, None).select("indicator_id", "scale", "years")
 
 
@@ -35,21 +35,21 @@ def effective_additive_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The October and June rows from which shares are learned, after flag corrections."""
-    obs = inputs.observations(spark, data_dir, inputs.LEARNING_COLUMNS)
+    obs = inputs.learning_rows(spark, data_dir)
     cands = seasonality.cumulative_candidates(obs, inputs.flag_overrides(spark, data_dir))
     return cands.select("indicator_id", "value_date", "fiscal_year", "measurement_type", "value_ytd", "listed")
 
 
 def period_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate indicator and fiscal year, the October value as a share of June."""
-    obs = inputs.observations(spark, data_dir, inputs.LEARNING_COLUMNS)
+    obs = inputs.learning_rows(spark, data_dir)
     cands = seasonality.cumulative_candidates(obs, inputs.flag_overrides(spark, data_dir))
     return seasonality.period_ratios(cands).select("indicator_id", "fiscal_year", "october", "june", "ratio")
 
 
 def scale_override_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which learned shares the analyst's scale list replaced and which ids it added."""
-    obs = inputs.observations(spark, data_dir, inputs.LEARNING_COLUMNS)
+    obs = inputs.learning_rows(spark, data_dir)
     table = corrected_scales(spark, data_dir, obs)
     listed = inputs.scale_overrides(spark, data_dir).select("indicator_id", F.col("scale").alias("listed_scale"))
     effects = listed.join(table, "indicator_id", "left")
@@ -64,7 +64,7 @@ def scale_override_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final shares that cannot project sensibly: null, zero, negative or above one."""
-    obs = inputs.observations(spark, data_dir, inputs.LEARNING_COLUMNS)
+    obs = inputs.learning_rows(spark, data_dir)
     s = F.col("scale")
     kind = (
         F.when(s.isNull(), F.lit("null"))
