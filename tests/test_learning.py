@@ -31,24 +31,46 @@ def _level(i: int, rng, tag: str):
 
 def test_tagger_recognises_held_out_series(spark, scratch_dir):
     # Made-up series: ids 1-40 are cumulative, 41-80 are levels; the source tags
-    # are wrong for a quarter of each, and the audited list covers only odd ids.
+    # are wrong for a quarter of each, and even ids are held out.
     rng = random.Random(3)
-    rows, flags = [], []
+    rows, audit = [], []
     for i in range(1, 81):
         cumulative = i <= 40
         wrong = i % 4 == 0
         tag = "Yes" if cumulative != wrong else "No"
         rows += (_cumulative if cumulative else _level)(i, rng, tag)
-        if i % 2 == 1:
-            flags.append((i, cumulative))
-    data = write_tables(spark, f"{scratch_dir}/in", observations=rows, flag_overrides=flags)
+        audit.append((i, cumulative, i % 2 == 0))
+    data = write_tables(spark, f"{scratch_dir}/in", observations=rows, series_audit=audit)
     got = {r.indicator_id: r.predicted_cumulative for r in learning.learned_cumulative_tagger(spark, data).collect()}
     held_out = [i for i in range(1, 81) if i % 2 == 0]
     correct = sum(got[i] == (i <= 40) for i in held_out)
     assert correct / len(held_out) >= 0.95
 
 
-def test_forecast_is_never_worse_than_the_share_on_the_held_out_year(spark, scratch_dir):
+def test_tagger_agrees_with_held_out_judgements_on_the_sample(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    audit = spark.read.parquet(f"{data}/series_audit.parquet").where("held_out")
+    judged = learning.learned_cumulative_tagger(spark, data).join(audit, "indicator_id").collect()
+    right = sum(r.predicted_cumulative == r.cumulative for r in judged)
+    assert len(judged) > 20 and right / len(judged) >= 0.95
+    assert not any(r.audited for r in judged)
+
+
+def test_a_closed_year_is_projected_with_the_share_of_the_other_years(spark, scratch_dir):
+    from yardstick.operators import learning as ops
+    from yardstick.operators import seasonality
+    from yardstick.plans import inputs
+
+    # Made-up series with October shares 0.2, 0.4 and 0.3 of a June total of 100.
+    octobers = {2020: 20.0, 2021: 40.0, 2022: 30.0, 2023: 30.0}
+    rows = _yearly(1, octobers, {2020: 100.0, 2021: 100.0, 2022: 100.0})
+    si = inputs.scoring_inputs(spark, write_tables(spark, f"{scratch_dir}/in", observations=rows))
+    scales = seasonality.scale_factors(si.learning, None, None)
+    got = {r.fiscal_year: round(r.share_projection, 6) for r in ops.forecast_rows(si.learning, si.history, scales).collect()}
+    assert got == {2020: round(20 / 0.35, 6), 2021: round(40 / 0.25, 6), 2022: 100.0, 2023: 100.0}
+
+
+def test_forecast_gives_every_scored_indicator_a_forecast_and_its_method(spark, scratch_dir):
     rng = random.Random(5)
     rows = []
     for i in range(1, 31):

@@ -287,3 +287,10 @@ def test_published_proposals_sit_beside_the_existing_lists(spark, data_root, scr
     got = publish.publish_proposals(spark, src, out)
     assert _rows(got) == _rows(audit.propose_overrides(spark, src))
     assert all(os.path.isdir(f"{out}/{name}") for name in ("proposals", "flag_overrides", "scale_overrides"))
+
+
+def test_scoring_fails_on_a_conflict_in_any_month(spark, scratch_dir):
+    rows = [obs(1, "10/01/2022", 5.0), obs(1, "03/01/2021", 5.0), obs(1, "03/01/2021", 6.0)]
+    data = write_tables(spark, f"{scratch_dir}/in", observations=rows)
+    with pytest.raises(ValueError, match="conflicting observation rows for key 1/03/01/2021"):
+        publish.publish_indicator_outcomes(spark, data, f"{scratch_dir}/out")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tests.builders import frame, obs
 from yardstick.sources import scan_lookup_csv, scan_observations_csv, scan_observations_json, write_scale_factors
 
@@ -71,7 +73,7 @@ def test_export_csv_reads_into_the_raw_schema(spark, scratch_dir):
     path = _write(f"{scratch_dir}/export.csv", header + "\n" + line + "\n")
     (row,) = scan_observations_csv(spark, path).collect()
     assert row.indicator_id == 7 and row.indicator_name == "Share of repairs, on time"
-    assert row.service is None or row.service == ""
+    assert row.service == "" and row.target is None
     assert row.value_ytd == 1250.0 and row.value_date == "10/01/2022" and row.critical == "Yes"
     assert row.created_on.year == 2022
 
@@ -106,3 +108,18 @@ def test_scale_table_round_trip(spark, scratch_dir):
 
 def test_raw_builder_matches_declared_schema(spark):
     assert frame(spark, "observations", [obs(1, "10/01/2022", 1.0)]).count() == 1
+
+
+def test_published_staffing_flags_and_missing_columns(spark, scratch_dir):
+    header = "Agency,Agency Name,Adopted,November Plan,October Actuals,Vacancy Rate,Mayoral Agency,Large Agency"
+    path = _write(f"{scratch_dir}/agencies.csv", header + "\n12, PARKS ,1,1,1,0,1,0\n")
+    (row,) = scan_lookup_csv(spark, path, "agency_staffing").collect()
+    assert (row.agency_name, row.mayoral, row.large) == (" PARKS ", 1, 0)
+    short = _write(f"{scratch_dir}/short.csv", "Agency,Agency Name\n12,PARKS\n")
+    with pytest.raises(ValueError, match="adopted"):
+        scan_lookup_csv(spark, short, "agency_staffing")
+
+
+def test_service_left_out_of_json_is_empty(spark, scratch_dir):
+    path = _write(f"{scratch_dir}/page.json", json.dumps([{"id": "7", "value_date": "10/01/2022"}]))
+    assert scan_observations_json(spark, path).first().service == ""

@@ -63,25 +63,20 @@ def shape_features(obs: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     )
 
 
-def tagger_training_set(features: DataFrame, tags: DataFrame, flags: DataFrame, audited_weight: float = 5.0) -> DataFrame:
-    """Labelled rows: the audited flag where an id is listed, else the source tag.
+def tagger_rows(features: DataFrame, audit: DataFrame) -> DataFrame:
+    """Every series with its audited label, null where it wasn't audited or is held out.
 
-    The source tag is often wrong, so those rows weigh less than audited ones.
+    ``audit`` lists series judged by eye: ``indicator_id``, ``cumulative``, ``held_out``.
     """
-    listed = flags.select("indicator_id", F.col("additive").alias("_audited"))
-    df = features.join(tags.select("indicator_id", "tagged"), "indicator_id", "left").join(listed, "indicator_id", "left")
-    label = F.coalesce(F.col("_audited"), F.col("tagged"), F.lit(False)).cast("double")
-    weight = F.when(F.col("_audited").isNotNull(), F.lit(audited_weight)).otherwise(F.lit(1.0))
-    return df.withColumn("label", label).withColumn("weight", weight).withColumn(
-        "audited", F.col("_audited").isNotNull()
-    ).drop("_audited")
+    judged = audit.select("indicator_id", F.when(~F.col("held_out"), F.col("cumulative").cast("double")).alias("label"))
+    return features.join(judged, "indicator_id", "left")
 
 
-def fit_tagger(training: DataFrame):
-    """A logistic regression on the shape features."""
+def fit_tagger(rows: DataFrame):
+    """A logistic regression on the shape features of the labelled rows."""
     assembler = VectorAssembler(inputCols=list(SHAPE_FEATURES), outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=100)
-    return Pipeline(stages=[assembler, model]).fit(training)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
+    return Pipeline(stages=[assembler, model]).fit(rows.filter(F.col("label").isNotNull()))
 
 
 def apply_tagger(model, rows: DataFrame) -> DataFrame:
@@ -99,8 +94,9 @@ def forecast_rows(
 ) -> DataFrame:
     """Per indicator and fiscal year: the inputs of a full-year forecast.
 
-    For year Y: the October value projected with the learned share, last
-    year's total and the mean of the three totals before, each divided by
+    For year Y: the October value projected with the learned share (for a
+    closed year, the share learned from the other years, so that no year is
+    judged by itself), last year's total and the mean of the three totals before, each divided by
     last year's total so that indicators of any size share one model; and,
     for closed years, the June total (the target), on the same scale.
     """
@@ -115,14 +111,17 @@ def forecast_rows(
     base = fanned.groupBy("indicator_id", (F.col("fiscal_year") + F.col("lag")).alias("fiscal_year")).agg(
         F.avg("june").alias("avg_3y")
     )
-    share = scales.select("indicator_id", "scale")
+    share = scales.select("indicator_id", "scale", "source", "years")
     rows = (
         octobers.join(junes, ["indicator_id", "fiscal_year"], "left")
         .join(prior, ["indicator_id", "fiscal_year"], "left")
         .join(base, ["indicator_id", "fiscal_year"], "left")
         .join(share, "indicator_id", "left")
     )
-    projected = F.when(F.col("scale").isNull(), F.col("october")).otherwise(F.try_divide("october", "scale"))
+    own = F.when(F.col("source") == "learned", rate("october", "june"))
+    others = F.try_divide(F.col("scale") * F.col("years") - own, F.col("years") - 1)
+    without_year = F.when(own.isNull(), F.col("scale")).otherwise(others)
+    projected = F.when(F.col("scale").isNull(), F.col("october")).otherwise(F.try_divide("october", without_year))
     return rows.select(
         "indicator_id",
         "fiscal_year",

@@ -3,6 +3,7 @@ upsert of successive exports into a kept table."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from yardstick.operators.prepare import (
     type_observations,
 )
 from yardstick.plans.storage import completed_folders, job_dir, write_version
+from yardstick.sources.files import scan_lookup_csv, scan_observations_csv, scan_observations_json
 from yardstick.sources.sinks import write_table
-from yardstick.sources.tables import read_table
+from yardstick.sources.tables import LOOKUPS, read_table, table_path
 
 TYPED_COLUMNS = (
     "indicator_id",
@@ -138,3 +140,28 @@ def _latest_version(spark: SparkSession, out: str) -> str | None:
 def _next_version(spark: SparkSession, out: str) -> int:
     versions = completed_folders(spark, out, "v")
     return versions[-1][0] + 1 if versions else 1
+
+
+def import_text_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Turn text files into the table folder that every other job reads.
+
+    ``data_dir`` holds the indicator export as ``observations.csv`` or, without
+    that, as saved pages in ``observations.json`` (one page per line), and the
+    lookups as ``<table>.csv``; each can be a file or a folder of files.  The
+    tables are written to ``out_dir`` as ``<table>.parquet``.  ``multi_line``
+    allows line breaks within the cells of the export.  Returns the imported
+    export, exact repeats kept.
+    """
+    out = job_dir(spark, "import_text_exports", data_dir, out_dir)
+    source = f"{data_dir.rstrip('/')}/observations"
+    try:
+        spark.read.text(f"{source}.csv")
+        export = scan_observations_csv(spark, f"{source}.csv", multi_line=multi_line)
+    except AnalysisException:
+        export = scan_observations_json(spark, f"{source}.json", multi_line=False)
+    write_table(export, table_path(out, "observations"))
+    for name in LOOKUPS:
+        write_table(scan_lookup_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", name), table_path(out, name))
+    return read_table(spark, out, "observations")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
+from yardstick.functions.columns import null_if_nan
 from yardstick.operators.prepare import (
     clean_observations,
     month_is,
@@ -60,6 +61,20 @@ def learning_rows(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAU
     return observations(spark, data_dir, LEARNING_COLUMNS, cfg, where=months)
 
 
+def require_consistent_export(spark: SparkSession, data_dir: str) -> None:
+    """Fail if any indicator and date, of whatever month, has different values or targets.
+
+    Reads four narrow columns; copies and conflicts meet as one checksum range
+    per indicator and date, before anything is shuffled.
+    """
+    checksum = F.xxhash64(null_if_nan("value_ytd"), null_if_nan("target"))
+    rows = read_table(spark, data_dir, "observations").select("indicator_id", "value_date", checksum.alias("sum"))
+    ranges = rows.groupBy("indicator_id", "value_date").agg(F.min("sum").alias("low"), F.max("sum").alias("high"))
+    conflict = ranges.filter(F.col("low") != F.col("high")).first()
+    if conflict:
+        raise ValueError(f"conflicting observation rows for key {conflict.indicator_id}/{conflict.value_date}")
+
+
 def flag_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_override_list(read_table(spark, data_dir, "flag_overrides"))
 

@@ -10,40 +10,39 @@ from yardstick.config import DEFAULT
 from yardstick.operators import learning, seasonality
 from yardstick.operators.prepare import current_snapshot
 from yardstick.plans import inputs
+from yardstick.plans.storage import job_dir
+from yardstick.sources.sinks import write_table
 
 
 def learned_cumulative_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a classifier on series shape, with the audited flag list as labels,
+    """Train a classifier on the shapes of series judged by eye (``series_audit``),
     and score every indicator's chance of being cumulative.
 
-    Rows: every indicator, with the tag in force, whether it was audited, the
-    probability and the call at 0.5.  Untagged series with a positive call are
-    the candidates for the flag list.
+    Rows: every indicator, with the tag in force, whether the model learned
+    from it, the probability and the call at 0.5.  Series whose tag disagrees
+    with the call are the candidates for the flag list.
     """
     series = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS + ("additive",))
     tags = series.groupBy("indicator_id").agg(F.bool_or(F.coalesce("additive", F.lit(False))).alias("tagged"))
-    flags = inputs.flag_overrides(spark, data_dir)
-    features = learning.shape_features(series.drop("additive"))
-    training = learning.tagger_training_set(features, tags, flags)
-    model = learning.fit_tagger(training)
-    scored = learning.apply_tagger(model, training)
-    listed = flags.select("indicator_id", F.col("additive").alias("_override"))
-    out = scored.join(listed, "indicator_id", "left")
-    return out.select(
+    listed = inputs.flag_overrides(spark, data_dir).select("indicator_id", F.col("additive").alias("override"))
+    rows = learning.tagger_rows(learning.shape_features(series.drop("additive")), inputs.table(spark, data_dir, "series_audit"))
+    scored = learning.apply_tagger(learning.fit_tagger(rows), rows)
+    return scored.join(tags, "indicator_id", "left").join(listed, "indicator_id", "left").select(
         "indicator_id",
-        F.coalesce("_override", "tagged").alias("effective"),
-        "audited",
+        F.coalesce("override", "tagged").alias("effective"),
+        F.col("label").isNotNull().alias("audited"),
         "probability",
         "predicted_cumulative",
     )
 
 
-def learned_full_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_full_year_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast each in-scope indicator's full-year total from its October value,
     its learned share and its recent closed-year totals.
 
     Two learned forecasts compete with the plain share projection on the
-    last closed year, each trained only on the years before it:
+    last closed year, each trained only on the years before it, and the share
+    learned without the year it is judged on:
 
     * ``model``: one linear model on those inputs, all scaled by last year's
       total, fitted by least squares;
@@ -91,9 +90,10 @@ def learned_full_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.col("share_projection").alias("forecast"),
                 F.lit("share").alias("method"),
             )
+        scope = current_snapshot(si.snapshot).select("indicator_id")
+        in_scope = forecast.join(scope, "indicator_id", "left_semi")
+        path = f"{job_dir(spark, 'learned_full_year_forecast', data_dir, out_dir)}/forecast"
+        write_table(in_scope.select("indicator_id", "share_projection", "forecast", "method"), path)
     finally:
         rows.unpersist()
-    scope = current_snapshot(si.snapshot).select("indicator_id")
-    return forecast.join(scope, "indicator_id", "left_semi").select(
-        "indicator_id", "share_projection", "forecast", "method"
-    )
+    return spark.read.parquet(path)

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from yardstick.operators import rollups
-from yardstick.plans import audit, scoring
+from yardstick.plans import audit, inputs, scoring
 from yardstick.plans.storage import job_dir
 from yardstick.sources.sinks import write_report, write_table
 
@@ -45,7 +45,10 @@ def publish_scale_factors(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def publish_indicator_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every in-scope indicator and write the indicator outcome table."""
+    """Score every in-scope indicator and write the indicator outcome table.
+
+    Fails if any indicator and date of the export has conflicting rows."""
+    inputs.require_consistent_export(spark, data_dir)
     out = job_dir(spark, "score_indicators", data_dir, out_dir)
     scored = scoring.score_indicators(spark, data_dir)
     write_table(scored, f"{out}/indicator_outcomes")

@@ -7,13 +7,13 @@ silently turns ``Yes``/``No`` and similar spellings into null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardstick.functions.columns import FALSE_SPELLINGS, TRUE_SPELLINGS, headcount, parse_flag
+from yardstick.functions.columns import FALSE_SPELLINGS, TRUE_SPELLINGS, headcount, null_if_nan, parse_flag
 from yardstick.sources.tables import SCHEMAS
 
 # Column names of the public indicator export, mapped to ours.
@@ -35,6 +35,11 @@ EXPORT_COLUMNS = {
 }
 
 
+#: Text is taken exactly: only an unquoted empty cell is missing, not a quoted
+#: empty one, and no word such as NA or null is.
+CSV_TEXT = {"header": True, "escape": '"', "nullValue": "\x00", "encoding": "UTF-8"}
+
+
 def _number(c):
     """Number text, thousands commas allowed, to double; null when not a number."""
     return F.regexp_replace(F.trim(c), ",", "").try_cast("double")
@@ -70,18 +75,30 @@ def _strip_header(df: DataFrame, mapping: Mapping[str, str] | None) -> DataFrame
     return df.withColumnsRenamed(renames)
 
 
+#: Export columns that some downloads leave out.
+OPTIONAL = ("goal", "created_on", "target")
+
+
+def _require(df: DataFrame, names: Sequence[str], path: str) -> None:
+    missing = [name for name in names if name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}; its columns are {', '.join(df.columns)}")
+
+
 def scan_observations_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read the indicator export CSV into the raw observation schema.
 
     ``columns`` maps the file's header names to ours (default: the public
     export's names).  Flags stay ``Yes``/``No`` text and value_date stays
     ``MM/dd/yyyy`` text, exactly like the Parquet export, so every job reads
-    either source the same way.
+    either source the same way.  ``multi_line`` reads cells that hold line
+    breaks; each file is then read by one task, so it is off unless needed.
     """
-    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    raw = spark.read.options(**CSV_TEXT, multiLine=multi_line).csv(path)
     raw = _strip_header(raw, columns or EXPORT_COLUMNS)
+    _require(raw, [name for name in SCHEMAS["observations"].fieldNames() if name not in OPTIONAL], path)
     schema = SCHEMAS["observations"]
     exprs = []
     for field in schema.fields:
@@ -98,15 +115,16 @@ def scan_observations_csv(
         elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
             c = headcount(F.trim(c)).cast(field.dataType)
         elif isinstance(field.dataType, T.DoubleType):
-            c = _number(c)
+            c = null_if_nan(_number(c))
         exprs.append(c.cast(field.dataType).alias(field.name))
     return raw.select(exprs)
 
 
 def scan_observations_json(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Read saved pages of the open-data JSON feed (one JSON array per file).
+    """Read saved pages of the open-data JSON feed: one JSON array per file, or,
+    without ``multi_line``, one per line, which lets tasks share a file.
 
     Every field is read as text and converted like the CSV export; ``columns``
     maps the feed's field names to ours.
@@ -114,7 +132,7 @@ def scan_observations_json(
     mapping = {k.lower().replace(" ", "_"): v for k, v in (columns or EXPORT_COLUMNS).items()}
     fields = list(mapping)
     text_schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    raw = spark.read.schema(text_schema).option("multiLine", True).json(path)
+    raw = spark.read.schema(text_schema).option("multiLine", multi_line).json(path)
     raw = raw.withColumnsRenamed(mapping)
     schema = SCHEMAS["observations"]
     exprs = []
@@ -136,7 +154,7 @@ def scan_observations_json(
         elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
             c = headcount(F.trim(c)).cast(field.dataType)
         elif isinstance(field.dataType, T.DoubleType):
-            c = _number(c)
+            c = null_if_nan(_number(c))
         exprs.append(c.cast(field.dataType).alias(field.name))
     return raw.select(exprs)
 
@@ -185,13 +203,11 @@ def scan_lookup_csv(
     mapping = dict(LOOKUP_COLUMNS)
     if columns:
         mapping.update(columns)
-    text = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    text = spark.read.options(**CSV_TEXT, multiLine=True).csv(path)  # lookups are small
     if not text.columns:
         return spark.createDataFrame([], schema)
     text = _strip_header(text, mapping)
-    missing = [name for name in schema.fieldNames() if name not in text.columns]
-    if missing:
-        raise ValueError(f"{path} has no column for {', '.join(missing)}; its columns are {', '.join(text.columns)}")
+    _require(text, schema.fieldNames(), path)
     if table == "agency_staffing":
         # Agency headcounts stay text here, exactly as the Parquet table holds them.
         exprs = []

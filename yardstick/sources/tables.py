@@ -84,6 +84,15 @@ AGENCY_STAFFING = T.StructType(
     ]
 )
 
+# Series judged by eye, to train and test the classifier of cumulative series.
+SERIES_AUDIT = T.StructType(
+    [
+        T.StructField("indicator_id", T.LongType()),
+        T.StructField("cumulative", T.BooleanType()),
+        T.StructField("held_out", T.BooleanType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "observations": OBSERVATIONS,
     "flag_overrides": FLAG_OVERRIDES,
@@ -92,8 +101,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "unit_staffing": UNIT_STAFFING,
     "unit_members": UNIT_MEMBERS,
     "agency_staffing": AGENCY_STAFFING,
+    "series_audit": SERIES_AUDIT,
 }
 
+#: The hand-kept tables that scoring reads beside the export.
+LOOKUPS = tuple(name for name in SCHEMAS if name not in ("observations", "series_audit"))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
