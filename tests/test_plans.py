@@ -44,10 +44,33 @@ def test_scoring_scans_are_pruned_and_filtered(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(value_date,10/01/2022)" in text
     assert "StringStartsWith(value_date,06/)" in text
-    history_scans = [ln for ln in text.splitlines() if "StringStartsWith(value_date,06/)" in ln and "Or(" not in ln]
-    assert history_scans and all("indicator_name" not in ln for ln in history_scans)
+    scans = [ln for ln in text.splitlines() if "FileScan parquet" in ln and "StringStartsWith(value_date,06/)" in ln]
+    assert scans and all("indicator_name" not in ln for ln in scans)
 
 
+TWO_MONTHS = [
+    seasonality.naive_scale_factors,
+    seasonality.cumulative_candidates,
+    seasonality.period_ratios,
+    seasonality.scale_override_effects,
+    seasonality.scale_anomalies,
+    profiling.series_date_matrix,
+]
+
+
+@pytest.mark.parametrize("job", TWO_MONTHS, ids=lambda j: j.__name__)
+def test_jobs_on_two_months_read_only_those(spark, data_root, job):
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    scans = [ln for ln in text.splitlines() if "FileScan parquet" in ln and "observations.parquet" in ln]
+    assert scans and all("StringStartsWith(value_date,10/)" in ln for ln in scans)
+
+
+@pytest.mark.parametrize("job", [profiling.indicator_catalog, profiling.scope_funnel], ids=lambda j: j.__name__)
+def test_profiles_read_the_export_once(spark, data_root, job):
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    scans = [ln for ln in text.splitlines() if "FileScan parquet" in ln and "observations.parquet" in ln]
+    assert len(scans) == 1
+
 
 def _copy_tables_with_export_partitioned_by_date(spark, src: str, dest: str) -> None:
     os.makedirs(dest)

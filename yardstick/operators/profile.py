@@ -20,7 +20,7 @@ def indicator_catalog(obs: DataFrame) -> DataFrame:
         first.alias("_first"),
         F.min("value_date").alias("first_date"),
         F.max("value_date").alias("last_date"),
-        F.count_distinct("value_date").alias("reports"),
+        F.size(F.collect_set("value_date")).cast("long").alias("reports"),
     ).select("indicator_id", *[F.col(f"_first.{a}").alias(a) for a in ATTRIBUTES], "first_date", "last_date", "reports")
 
 

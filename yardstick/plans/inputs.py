@@ -93,9 +93,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ScoringInputs:
-    """The three slices of the export that scoring reads.
+    """The slices of the export that scoring reads, in two scans: the history is
+    the part of the learning rows that closes fiscal years.
 
-    Each slice is filtered on the raw date text, which Parquet evaluates in
+    Each scan is filtered on the raw date text, which Parquet evaluates in
     the scan, and keeps only the columns its step uses, so the long text
     columns are read and shuffled only for the as-of rows.
     """
@@ -120,10 +121,9 @@ class ScoringInputs:
 
 def scoring_inputs(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> ScoringInputs:
     raw = read_table(spark, data_dir, "observations")
+    learning = learning_rows(spark, data_dir, cfg)
     return ScoringInputs(
         snapshot=clean_observations(raw, SCORING_COLUMNS, cfg, where=F.col("value_date") == F.lit(cfg.as_of_text)),
-        learning=clean_observations(
-            raw, LEARNING_COLUMNS, cfg, where=month_is(cfg.partial_month) | month_is(cfg.close_month)
-        ),
-        history=clean_observations(raw, SERIES_COLUMNS, cfg, where=month_is(cfg.close_month)),
+        learning=learning,
+        history=learning.filter(F.month("value_date") == cfg.close_month).select(*SERIES_COLUMNS),
     )

@@ -10,7 +10,8 @@ from yardstick.operators import profile
 from yardstick.operators.prepare import (
     ATTRIBUTES,
     current_snapshot,
-    latest_attributes,
+    month_is,
+    type_observations,
     usable_crosswalk as clean_crosswalk,
 )
 from yardstick.plans import inputs
@@ -23,8 +24,8 @@ CATALOG_COLUMNS = ("indicator_id", "value_date", *ATTRIBUTES)
 
 def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One descriptive row per indicator, taken from its earliest report."""
-    obs = inputs.observations(spark, data_dir, CATALOG_COLUMNS, check=False)
-    return profile.indicator_catalog(obs)
+    # Repeats change no minimum, maximum or set, so rows are aggregated as they are read.
+    return profile.indicator_catalog(type_observations(read_table(spark, data_dir, "observations").select(*CATALOG_COLUMNS)))
 
 
 def indicator_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def series_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_date_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's October and June values laid out wide, one column per date."""
-    obs = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS)
-    return profile.series_date_matrix(obs)
+    months = month_is(DEFAULT.partial_month) | month_is(DEFAULT.close_month)
+    return profile.series_date_matrix(inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS, where=months))
 
 
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,33 +120,35 @@ def unmapped_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def scope_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and critical indicators left after each scope test.
 
-    Per indicator, one aggregate records which tests it passes; the five step
-    counts are then one more aggregate over those flags.
+    One aggregate per indicator, over the rows as they are read, records its
+    critical flag and its as-of agency and service; the tests that need the
+    crosswalk are looked up by those two.
     """
     cols = ("indicator_id", "value_date", "value_ytd", "reporting_agency", "service", "direction", "critical")
-    obs = inputs.observations(spark, data_dir, cols)
-    critical = latest_attributes(obs, ["critical"], DEFAULT.as_of)
-    on_date = obs.filter((F.col("value_date") == F.lit(DEFAULT.as_of)) & F.col("value_ytd").isNotNull())
-    scoped = current_snapshot(obs).select("indicator_id", "reporting_agency", "service")
-    xwalk = inputs.crosswalk(spark, data_dir).select("reporting_agency", "service", "agency_code")
-    staffed = read_table(spark, data_dir, "agency_staffing").select("agency_code").distinct()
-    mapped = scoped.join(xwalk, ["reporting_agency", "service"])
-    per_id = (
-        critical.join(on_date.select("indicator_id").distinct().withColumn("s2", F.lit(True)), "indicator_id", "left")
-        .join(scoped.select("indicator_id").distinct().withColumn("s3", F.lit(True)), "indicator_id", "left")
-        .join(mapped.select("indicator_id").distinct().withColumn("s4", F.lit(True)), "indicator_id", "left")
-        .join(
-            mapped.join(staffed, "agency_code", "left_semi").select("indicator_id").distinct().withColumn("s5", F.lit(True)),
-            "indicator_id",
-            "left",
-        )
+    rows = type_observations(read_table(spark, data_dir, "observations").select(*cols))
+    reported = (F.col("value_date") == F.lit(DEFAULT.as_of)) & F.col("value_ytd").isNotNull()
+    scoped = reported & (F.col("direction") != "None") & (F.col("service") != "")
+    d = F.col("value_date")
+    rank = F.when(d == F.lit(DEFAULT.as_of), F.lit("9999-12-31").cast("date")).otherwise(d)
+    per_id = rows.groupBy("indicator_id").agg(
+        F.max_by(F.struct("critical"), rank)["critical"].alias("critical"),
+        F.coalesce(F.bool_or(reported), F.lit(False)).alias("s2"),
+        F.max(F.when(scoped, F.struct("reporting_agency", "service"))).alias("current"),
+    )
+    staffed = read_table(spark, data_dir, "agency_staffing").select("agency_code").distinct().withColumn("staffed", F.lit(True))
+    services = (
+        inputs.crosswalk(spark, data_dir)
+        .join(staffed, "agency_code", "left")
+        .groupBy(F.struct("reporting_agency", "service").alias("current"))
+        .agg(F.max(F.coalesce("staffed", F.lit(False))).alias("s5"))
     )
+    per_id = per_id.join(services, "current", "left")
     passed = {
         1: F.lit(True),
-        2: F.col("s2").isNotNull(),
-        3: F.col("s2").isNotNull() & F.col("s3").isNotNull(),
-        4: F.col("s2").isNotNull() & F.col("s3").isNotNull() & F.col("s4").isNotNull(),
-        5: F.col("s2").isNotNull() & F.col("s3").isNotNull() & F.col("s4").isNotNull() & F.col("s5").isNotNull(),
+        2: F.col("s2"),
+        3: F.col("current").isNotNull(),
+        4: F.col("s5").isNotNull(),
+        5: F.coalesce("s5", F.lit(False)),
     }
     tests = {
         1: "all indicators",
