@@ -18,6 +18,9 @@ from yardstick.llm.shared import kept
 
 #: Documents of a source whose running token sum is taken together.
 BLOCK_ROWS = 10_000
+#: Plans of at most so many sources are sent to every executor, so that the
+#: documents stay where they are; larger ones are joined as Spark sees fit.
+SENT_SOURCES = 100_000
 #: Exponents tried in one pass over the sources, and passes.
 TRIED, PASSES = 17, 6
 
@@ -132,7 +135,8 @@ def mix_sources(
 
     Rows without a source form a source of their own.  Documents without
     tokens cost nothing and take part like others; sources without any tokens
-    appear once.  Copies of a row are laid out together.
+    appear once.  Copies of a row are laid out together.  Columns of
+    ``documents`` named ``epoch`` or ``place`` are replaced.
     """
     text = "text"
     tokens = F.coalesce(tokens, F.lit(0)) if tokens is not None else estimated_tokens(F.col(text))
@@ -142,13 +146,13 @@ def mix_sources(
 
     # The part permutation has the same order for each source, whatever its number of passes.
     part = order(F.lit(-1))
-    plan = mixing_plan(documents, source, tokens, part, max_repeats, entropy, budget).select(
-        F.struct("source", "repeats", "passes", "cut").alias("_plan")
-    )
+    plan = kept(mixing_plan(documents, source, tokens, part, max_repeats, entropy, budget))
+    few = plan.count() <= SENT_SOURCES
+    plan = plan.select(F.struct("source", "repeats", "passes", "cut").alias("_plan"))
     in_part = F.coalesce(part <= F.col("_plan.cut"), F.lit(False))
     copies = F.col("_plan.passes") + F.when(in_part, 1).otherwise(0)
     laid = (
-        documents.join(plan, F.col(source).eqNullSafe(F.col("_plan.source")))
+        documents.join(F.broadcast(plan) if few else plan, F.col(source).eqNullSafe(F.col("_plan.source")))
         .where(copies > 0)
         .withColumn("_epoch", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
     )
