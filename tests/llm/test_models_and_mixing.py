@@ -63,6 +63,11 @@ def test_mixture_keeps_to_the_repeat_limit(sources):
     assert first_half["big"] == pytest.approx(0.5, abs=0.1)
 
 
+def test_whole_repeats_lose_no_document(sources):
+    mixed = mixing.mix_sources(sources.where("source in ('big', 'small')"), max_repeats=2.0)
+    assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"big": 600, "small": 80}
+
+
 @pytest.mark.parametrize("block_rows", [mixing.BLOCK_ROWS, 16])
 def test_mixture_meets_entropy_and_budget(sources, monkeypatch, block_rows):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", block_rows)

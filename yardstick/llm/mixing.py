@@ -82,10 +82,12 @@ def mixing_plan(
     raised = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / F.lit(float(found.tokens)), F.lit(exponent))).otherwise(0.0)
     norm = sizes.agg(F.sum(raised)).first()[0]
     repeats = F.when(F.col("tokens") > 0, F.round(raised / norm * total / F.col("tokens"), 9)).otherwise(1.0)
-    plan = sizes.select("source", "tokens", (raised / norm).alias("weight"), repeats.alias("repeats")).withColumn(
-        "passes", F.floor("repeats")
+    plan = (
+        sizes.select("source", "tokens", (raised / norm).alias("weight"), repeats.alias("repeats"))
+        .withColumn("due", F.round(F.col("repeats") * F.col("tokens")).cast("long"))
+        .withColumn("passes", F.when(F.col("tokens") > 0, F.expr("due div greatest(tokens, 1)")).otherwise(1))
+        .withColumn("rest", F.col("due") - F.col("passes") * F.col("tokens"))
     )
-    plan = plan.withColumn("rest", F.floor((F.col("repeats") - F.col("passes")) * F.col("tokens")))
     bits = min(40, max(0, math.ceil(math.log2(found.rows / BLOCK_ROWS))))
     block = F.shiftright("order", 63 - bits)
     so_far = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
