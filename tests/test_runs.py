@@ -3,7 +3,9 @@ report files and ordering."""
 
 from __future__ import annotations
 
+import csv
 import glob
+import io
 import os
 import shutil
 from datetime import datetime
@@ -294,3 +296,23 @@ def test_scoring_fails_on_a_conflict_in_any_month(spark, scratch_dir):
     data = write_tables(spark, f"{scratch_dir}/in", observations=rows)
     with pytest.raises(ValueError, match="conflicting observation rows for key 1/03/01/2021"):
         publish.publish_indicator_outcomes(spark, data, f"{scratch_dir}/out")
+
+
+def test_indicator_report_keeps_text_apart_from_missing_values(spark, data_root, scratch_dir):
+    # Made-up goals that CSV readers tend to change.
+    goals = F.array(F.lit("NA"), F.lit(""), F.lit(' a "b",\n c '))
+    for table in ("observations", "flag_overrides", "scale_overrides", "crosswalk"):
+        rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+        if table == "observations":
+            rows = rows.withColumn("goal", F.element_at(goals, (F.col("indicator_id") % 3 + 1).cast("int")))
+        rows.write.parquet(f"{scratch_dir}/in/{table}.parquet")
+    report = publish.publish_indicator_report(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").toPandas()
+    scored = scoring.score_indicators(spark, f"{scratch_dir}/in").toPandas()
+    keys = ["indicator_id", "agency_code", "unit_code"]
+    shared = list(scored.columns)
+    assert report.sort_values(keys)[shared].reset_index(drop=True).equals(scored.sort_values(keys).reset_index(drop=True))
+    assert report["fy_2023"].equals(report["projected"]) and report["fy_2017"].notna().any()
+    text = "".join(open(p, newline="").read() for p in sorted(glob.glob(f"{scratch_dir}/out/indicator_report/part-*.txt")))
+    back = [r for r in csv.reader(io.StringIO(text)) if r[0] != "indicator_id"]
+    assert len(back) == len(report) and sorted({r[4] for r in back}) == sorted({"NA", "", ' a "b",\n c '})
+    assert ',"NA",' in text and ",NA," in text

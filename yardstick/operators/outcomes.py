@@ -137,15 +137,16 @@ def indicator_outcomes(
     crosswalk: DataFrame,
     cfg: ScoringConfig = DEFAULT,
     history_obs: DataFrame | None = None,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
     """The indicator outcome table: one row per in-scope indicator and unit.
 
     Columns: attributes and unit codes, target, projection, the closed-year
-    totals ``fy_<year>`` of the last five years, the three- and five-year
+    totals ``fy_<year>`` of ``years`` (default: the last five), the three- and five-year
     means and the four verdicts.  Extra working columns (measurement_type,
     value_ytd, scale, prior_1y, n_5y) follow.
     """
-    years = cfg.history_years(5)
+    years = years or cfg.history_years(5)
     scored = attach_units(indicator_verdicts(obs, scales, cfg, years, history_obs), crosswalk)
     fy_cols = [f"fy_{y}" for y in years]
     extra = ["measurement_type", "value_ytd", "scale", "prior_1y", "n_5y"]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardstick.operators import rollups
 from yardstick.plans import audit, inputs, scoring
 from yardstick.plans.storage import job_dir
-from yardstick.sources.sinks import write_report, write_table
+from yardstick.sources.sinks import write_quoted_report, write_report, write_table
 
 
 def _published_table(spark: SparkSession, df: DataFrame, path: str, order: list[str]) -> DataFrame:
@@ -55,6 +55,19 @@ def publish_indicator_outcomes(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(f"{out}/indicator_outcomes")
 
 
+def publish_indicator_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the indicator-level results as a CSV report: missing values as bare
+    ``NA``, every text in double quotes.
+
+    Fails if any indicator and date of the export has conflicting rows."""
+    inputs.require_consistent_export(spark, data_dir)
+    out = job_dir(spark, "indicator_report", data_dir, out_dir)
+    write_table(scoring.indicator_report(spark, data_dir), f"{out}/indicator_report_table")
+    report = spark.read.parquet(f"{out}/indicator_report_table")
+    write_quoted_report(report, f"{out}/indicator_report")
+    return report
+
+
 def publish_unit_scorecard_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unit scorecard of all indicators as a CSV report."""
     out = job_dir(spark, "unit_scorecard_all", data_dir, out_dir)

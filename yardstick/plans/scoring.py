@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ def scales(spark: SparkSession, data_dir: str, obs: DataFrame, cfg: ScoringConfi
     )
 
 
-def scored_indicators(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+def scored_indicators(
+    spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT, years: Sequence[int] | None = None
+) -> DataFrame:
     """The full indicator outcome table with working columns."""
     si = inputs.scoring_inputs(spark, data_dir, cfg)
     return outcomes.indicator_outcomes(
-        si.snapshot, scales(spark, data_dir, si.learning, cfg), inputs.crosswalk(spark, data_dir, cfg), cfg, si.history
+        si.snapshot, scales(spark, data_dir, si.learning, cfg), inputs.crosswalk(spark, data_dir, cfg), cfg, si.history, years
     )
 
 
@@ -41,6 +45,17 @@ def score_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``score_indicators``, with six closed years and the projection as the
+    current one, in the column order of the published report."""
+    closed = sorted(DEFAULT.history_years(6))
+    before, after = outcomes.OUTCOME_COLUMNS[:-2], outcomes.OUTCOME_COLUMNS[-2:]
+    current = F.col("projected").alias(f"fy_{DEFAULT.current_year}")
+    return scored_indicators(spark, data_dir, years=closed).select(
+        *before, *[f"fy_{year}" for year in closed], current, *after, *outcomes.VERDICT_COLUMNS
+    )
+
+
 def _scorecard_inputs(spark: SparkSession, data_dir: str):
     return scored_indicators(spark, data_dir), inputs.crosswalk(spark, data_dir)
 

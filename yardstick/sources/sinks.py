@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -41,3 +42,22 @@ def write_report(df: DataFrame, path: str) -> None:
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
+
+
+def write_quoted_report(df: DataFrame, path: str) -> None:
+    """Write one report as CSV, every text in double quotes and missing values as
+    bare ``NA``, so that the two can't be confused.  Each file starts with the header."""
+    text = {name for name, kind in df.dtypes if kind == "string"}
+    quoted = [
+        F.coalesce(
+            F.concat(F.lit('"'), F.replace(F.col(name), F.lit('"'), F.lit('""')), F.lit('"'))
+            if name in text
+            else F.col(name).cast("string"),
+            F.lit("NA"),
+        )
+        for name in df.columns
+    ]
+    line = F.concat_ws(",", *quoted)
+    starts_file = F.monotonically_increasing_id() % (1 << 33) == 0  # the ids of each task count up from a multiple
+    headed = F.when(starts_file, F.concat(F.lit(",".join(df.columns) + "\n"), line)).otherwise(line)
+    df.select(headed.alias("value")).write.mode("overwrite").text(path)
