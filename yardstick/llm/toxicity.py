@@ -1,9 +1,10 @@
-"""Toxicity classifier: a linear model over character n-grams whose presence
-is scaled by naive Bayes log-count ratios."""
+"""Toxicity classifier: a linear model over character n-grams, whose presence
+and recurrence are scaled by naive Bayes log-count ratios."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from yardstick.llm.shared import labelled_texts
 #: Labelled documents of each class that the model is fitted on at most.
 PER_LABEL = 5_000
 #: Character n-gram lengths, and the hash buckets they are counted in.
-LENGTHS = (3, 4, 5)
+LENGTHS = (4, 5, 6)
 BUCKETS = 1 << 20
 #: N-grams the model keeps: those whose class shares differ most surely.
 FEATURES = 2_000
@@ -40,17 +41,37 @@ def ngram_buckets(text: str | None) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, np.int32)
 
 
+#: A frequent n-gram is a feature of its own from so many repeats on: its
+#: bucket is changed by the bits given here.
+REPEATS = ((2, 0x55555), (4, 0xAAAAA))
+
+
+def features(buckets: np.ndarray) -> np.ndarray:
+    """Distinct features of a text's n-grams: each n-gram that occurs, and those that recur."""
+    found, times = np.unique(buckets, return_counts=True)
+    return np.unique(np.concatenate([found, *(found[times >= least] ^ bits for least, bits in REPEATS)]))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` by hash bucket, 0 for n-grams that the model leaves out."""
+    """``weights`` by hash bucket, 0 for features that the model leaves out."""
 
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def used(self) -> np.ndarray:
+        """Buckets of n-grams that some feature with a weight depends on."""
+        at = np.flatnonzero(self.weights)
+        used = self.weights != 0
+        for _, bits in REPEATS:
+            used[at ^ bits] = True
+        return used
+
     def score(self, text: str | None) -> float:
         """Probability of label 1 for the whole text."""
         buckets = ngram_buckets(text)
-        present = np.unique(buckets[self.weights[buckets] != 0])
+        present = features(buckets[self.used[buckets]])
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[present].sum(dtype=np.float64), -50, 50))))
 
 
@@ -59,7 +80,7 @@ def _count_partition(frames):
     counts = np.zeros((2, BUCKETS), np.int32)
     for frame in frames:
         for text, toxic in zip(frame["text"], frame["toxic"]):
-            counts[int(toxic), np.unique(ngram_buckets(text))] += 1
+            counts[int(toxic), features(ngram_buckets(text))] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -97,8 +118,8 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", per_l
 
         @F.pandas_udf("array<int>")
         def chosen(batch: pd.Series) -> pd.Series:
-            slots = (slot[ngram_buckets(text)] for text in batch)
-            return pd.Series([np.unique(s[s >= 0]) for s in slots])
+            slots = (slot[features(ngram_buckets(text))] for text in batch)
+            return pd.Series([s[s >= 0] for s in slots])
 
         rows = sample.select("toxic", chosen("text").alias("slots")).toPandas()
     finally:
