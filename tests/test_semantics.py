@@ -263,3 +263,21 @@ def test_flag_list_keeps_repeats_once_and_fails_on_true_beside_false(spark):
     assert sorted(tuple(r) for r in ok.collect()) == [(1, True), (2, False)]
     with pytest.raises(Exception, match="conflicting flag override rows for key 3"):
         flag_override_list(spark.createDataFrame([(3, True), (3, False)], schema)).collect()
+
+
+def test_correction_impact_equals_two_separate_runs(spark, data_root, scratch_dir):
+    from yardstick.plans import reports, scoring
+
+    for table in ("observations", "flag_overrides", "scale_overrides", "crosswalk"):
+        rows = spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet")
+        (rows.limit(0) if table.endswith("overrides") else rows).write.parquet(f"{scratch_dir}/naive/{table}.parquet")
+    keys = ["indicator_id", "agency_code", "unit_code"]
+    corrected = scoring.score_indicators(spark, f"{data_root}/sf0.01").toPandas().set_index(keys).sort_index()
+    naive = scoring.score_indicators(spark, f"{scratch_dir}/naive").toPandas().set_index(keys).sort_index()
+    impact = {r.agency_code: r for r in reports.correction_impact(spark, f"{data_root}/sf0.01").collect()}
+    verdict_changed = naive["goal_verdict"].fillna("-").to_numpy() != corrected["goal_verdict"].fillna("-").to_numpy()
+    by_agency = corrected.assign(changed=verdict_changed).groupby(level="agency_code", dropna=False)["changed"].agg(["size", "sum"])
+    assert sum(r.rows for r in impact.values()) == len(corrected) and sum(r.goal_changed for r in impact.values()) == verdict_changed.sum() > 0
+    for agency, row in by_agency.iterrows():
+        got = impact[agency if isinstance(agency, str) else None]
+        assert (got.rows, got.goal_changed) == (row["size"], row["sum"])
