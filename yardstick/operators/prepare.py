@@ -112,18 +112,15 @@ def month_is(month: int) -> Column:
     return F.col("value_date").startswith(f"{month:02d}/")
 
 
-def current_snapshot(obs: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
-    """Rows on the as-of date that can be scored.
+def can_be_scored() -> Column:
+    """A row can be scored when it has a value, a desired direction other than
+    ``None`` and a non-empty service."""
+    return F.col("value_ytd").isNotNull() & (F.col("direction") != F.lit("None")) & (F.col("service") != F.lit(""))
 
-    A row qualifies when it has a value, a desired direction other than
-    ``None`` and a non-empty service; a null direction or service drops it.
-    """
-    return obs.filter(
-        (F.col("value_date") == F.lit(cfg.as_of))
-        & F.col("value_ytd").isNotNull()
-        & (F.col("direction") != F.lit("None"))
-        & (F.col("service") != F.lit(""))
-    )
+
+def current_snapshot(obs: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Rows on the as-of date that can be scored; a null direction or service drops a row."""
+    return obs.filter((F.col("value_date") == F.lit(cfg.as_of)) & can_be_scored())
 
 
 def year_end_rows(obs: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:

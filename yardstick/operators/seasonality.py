@@ -17,7 +17,7 @@ chain runs without another shuffle of the observations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
@@ -39,23 +39,47 @@ def effective_flags(obs: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def can_be_learned(cfg: ScoringConfig = DEFAULT) -> Column:
+    """Whether a row of ``effective_flags`` may teach a share: it is effectively
+    additive, and its measurement type is scalable or its id is in the flag list."""
+    return F.col("effective_additive") & (F.col("measurement_type").isin(*cfg.scalable_types) | F.col("listed"))
+
+
 def cumulative_candidates(obs: DataFrame, flags: DataFrame | None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Rows from which shares are learned.
 
-    Effectively additive rows in the partial or closing month whose
-    measurement type is scalable, or whose id is in the flag list.  Null
-    values are kept: an id whose candidate values are all null is still
-    learned, with a null share.  ``flags=None`` trusts the source's tags.
+    Those of ``can_be_learned`` in the partial or closing month.  Null values
+    are kept: an id whose candidate values are all null is still learned, with
+    a null share.  ``flags=None`` trusts the source's tags.
     """
     if flags is None:
         df = obs.withColumn("listed", F.lit(False)).withColumn("effective_additive", F.col("additive"))
     else:
         df = effective_flags(obs, flags)
+    return df.filter(can_be_learned(cfg) & F.month("value_date").isin(cfg.partial_month, cfg.close_month))
+
+
+def shares_known_then(obs: DataFrame, flags: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Each row of ``obs`` with the share that could be learned by its date.
+
+    ``share`` is the unweighted mean, over the fiscal years before the row's
+    own, of the same calendar month's value as a part of that year's closing
+    value; years without such a ratio are skipped.  ``learned`` tells whether
+    the indicator had any row to learn from by then.  All windows are within an
+    indicator, by which clean observations are already partitioned.
+    """
+    rows = effective_flags(obs, flags).withColumn("_teaches", F.coalesce(can_be_learned(cfg), F.lit(False)))
     month = F.month("value_date")
-    return df.filter(
-        F.col("effective_additive")
-        & month.isin(cfg.partial_month, cfg.close_month)
-        & (F.col("measurement_type").isin(*cfg.scalable_types) | F.col("listed"))
+    known = F.when(F.col("_teaches"), F.col("value_ytd"))
+    closing = F.max(F.when(month == cfg.close_month, known)).over(Window.partitionBy("indicator_id", "fiscal_year"))
+    earlier = (
+        Window.partitionBy("indicator_id", "_month").orderBy("fiscal_year").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    so_far = Window.partitionBy("indicator_id").orderBy("value_date")
+    return (
+        rows.withColumns({"_month": month, "_ratio": rate(known, closing)})
+        .withColumns({"share": F.avg("_ratio").over(earlier), "learned": F.max("_teaches").over(so_far)})
+        .drop("_teaches", "_month", "_ratio", "listed", "effective_additive")
     )
 
 
@@ -84,6 +108,13 @@ def mean_period_ratio(ratios: DataFrame) -> DataFrame:
     )
 
 
+def corrected_share(learned: Column, share: Column, listed: Column, listed_share: Column, cfg: ScoringConfig) -> Column:
+    """The share in force: a learned one is replaced if its id is ``listed``, and
+    an id that was not learned takes the listed share."""
+    replacement = F.lit(cfg.replacement_scale).cast("double") if cfg.replacement_scale is not None else listed_share
+    return F.when(learned & listed, replacement).when(learned, share).otherwise(listed_share)
+
+
 def apply_scale_overrides(learned: DataFrame, scales: DataFrame | None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Replace listed learned shares and append listed ids that were not learned.
 
@@ -103,15 +134,9 @@ def apply_scale_overrides(learned: DataFrame, scales: DataFrame | None, cfg: Sco
     both = learned.join(listed, "indicator_id", "full")
     is_learned = F.coalesce(F.col("_learned"), F.lit(False))
     is_listed = F.coalesce(F.col("_listed"), F.lit(False))
-    replacement = (
-        F.lit(cfg.replacement_scale).cast("double") if cfg.replacement_scale is not None else F.col("listed_scale")
-    )
     return both.select(
         "indicator_id",
-        F.when(is_learned & is_listed, replacement)
-        .when(is_learned, F.col("scale"))
-        .otherwise(F.col("listed_scale"))
-        .alias("scale"),
+        corrected_share(is_learned, F.col("scale"), is_listed, F.col("listed_scale"), cfg).alias("scale"),
         F.when(is_learned & is_listed, F.lit("replaced"))
         .when(is_learned, F.lit("learned"))
         .otherwise(F.lit("appended"))

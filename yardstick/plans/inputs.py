@@ -55,10 +55,13 @@ def observations(
     return clean_observations(raw, columns, cfg, where=where, check=check, by_indicator=by_indicator)
 
 
-def learning_rows(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
-    """The clean rows that shares are learned from: those of the partial and the closing month."""
+def learning_rows(
+    spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT, also: Sequence[str] = ()
+) -> DataFrame:
+    """The clean rows that shares are learned from, those of the partial and the
+    closing month, with the columns named in ``also``."""
     months = month_is(cfg.partial_month) | month_is(cfg.close_month)
-    return observations(spark, data_dir, LEARNING_COLUMNS, cfg, where=months)
+    return observations(spark, data_dir, [*LEARNING_COLUMNS, *also], cfg, where=months)
 
 
 def require_consistent_export(spark: SparkSession, data_dir: str) -> None:
