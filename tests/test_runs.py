@@ -43,6 +43,19 @@ def test_merge_keeps_latest_entry_and_is_idempotent(spark, scratch_dir):
     assert [(r[0], r[3]) for r in first] == [(1, 7.0), (2, 3.0)]
 
 
+def test_merge_writes_only_changed_years(spark, scratch_dir):
+    """The second export adds to FY2023 and repeats or precedes what is kept of the other years."""
+    early, late = datetime(2022, 8, 1), datetime(2022, 12, 1)
+    first = [obs(1, "10/01/2020", 5.0, created_on=late), obs(1, "10/01/2021", 6.0, created_on=late), obs(1, "07/01/2022", 7.0, created_on=early)]
+    second = [first[0], obs(1, "10/01/2021", 9.0, created_on=early), obs(1, "07/01/2022", 8.0, created_on=late), obs(2, "10/01/2022", 1.0)]
+    out = f"{scratch_dir}/kept"
+    for number, rows in enumerate((first, second, second)):
+        merged = ingest.merge_observation_exports(spark, write_tables(spark, f"{scratch_dir}/{number}", observations=rows), out)
+    assert sorted(r.value_ytd for r in merged.collect()) == [1.0, 5.0, 6.0, 8.0]
+    written = sorted(os.path.relpath(p, out).split(os.sep) for p in glob.glob(f"{out}/v*/year=*"))
+    assert [(int(version[1:]), year) for version, year in written] == [(1, "year=2021"), (1, "year=2022"), (1, "year=2023"), (2, "year=2023")]
+
+
 def test_merge_split_into_exports_equals_one_merge(spark, scratch_dir):
     rows = [obs(i % 5, f"{m:02d}/01/2022", float(i), created_on=datetime(2022, m, 20)) for i, m in enumerate(range(1, 10))]
     raw = spark.createDataFrame(rows, SCHEMAS["observations"])

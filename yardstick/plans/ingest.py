@@ -16,7 +16,7 @@ from yardstick.operators.prepare import (
     scale_override_list,
     type_observations,
 )
-from yardstick.plans.storage import completed_folders, job_dir, write_version
+from yardstick.plans.storage import commit_versions, job_dir, newest_versions, version_path
 from yardstick.sources.files import scan_lookup_csv, scan_observations_csv, scan_observations_json
 from yardstick.sources.sinks import write_table
 from yardstick.sources.tables import LOOKUPS, read_table, table_path
@@ -115,31 +115,46 @@ def merge_export(kept: DataFrame, export: DataFrame) -> DataFrame:
     return require_unique(winners, OBSERVATION_KEY, "latest export")
 
 
-def merge_observation_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _changed_years(kept: DataFrame, export: DataFrame) -> list[int]:
+    """Fiscal years in which ``export`` has a row that ``kept`` lacks and that isn't older than the kept one."""
+    pairs = export.alias("new").join(
+        kept.select(*MERGE_COLUMNS).alias("old"), [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in OBSERVATION_KEY], "left"
+    )
+    same, outdated = F.lit(True), F.coalesce(F.col("new.created_on") < F.col("old.created_on"), F.lit(False))
+    for column in MERGE_COLUMNS:
+        same = same & F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}"))
+    return sorted(row[0] for row in pairs.where(~same & ~outdated).select("new.year").distinct().collect())
+
+
+def merge_observation_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT
+) -> DataFrame:
     """Merge the indicator export into the kept observation table by key.
 
-    The kept table lives under the job folder as numbered versions; the job
-    merges the export into the newest complete version and writes the next.
-    Because the merge is idempotent, rerunning after a stop, or merging the
-    same export twice, gives the same table.
+    The kept table is divided by fiscal year.  Only the years that the export
+    changes are merged and written, as a new version of each; the others stay
+    as they are.  A version counts once all its years are written, and the
+    merge is idempotent, so rerunning after a stop, or merging the same
+    export twice, gives the same table.
     """
     out = job_dir(spark, "merge_observation_exports", data_dir, out_dir)
-    export = export_rows(read_table(spark, data_dir, "observations"))
-    kept = _latest_version(spark, out)
-    base = spark.read.parquet(kept) if kept else spark.createDataFrame([], export.schema)
-    merged = merge_export(base, export)
-    version = write_version(merged, out, "v", _next_version(spark, out))
-    return spark.read.parquet(version).select(*MERGE_COLUMNS)
-
-
-def _latest_version(spark: SparkSession, out: str) -> str | None:
-    versions = completed_folders(spark, out, "v")
-    return versions[-1][1] if versions else None
-
-
-def _next_version(spark: SparkSession, out: str) -> int:
-    versions = completed_folders(spark, out, "v")
-    return versions[-1][0] + 1 if versions else 1
+    date = F.col("value_date")
+    year = F.coalesce(F.year(date) + F.when(F.month(date) > cfg.close_month, 1).otherwise(0), F.lit(0))
+    export = export_rows(read_table(spark, data_dir, "observations"), cfg).withColumn("year", year)
+
+    def kept_years(versions: dict[str, int]) -> DataFrame:
+        paths = [f"{version_path(out, 'v', number)}/year={name}" for name, number in sorted(versions.items())]
+        return spark.read.parquet(*paths) if paths else spark.createDataFrame([], export.drop("year").schema)
+
+    versions = newest_versions(spark, out)
+    changed = _changed_years(kept_years(versions), export)
+    if changed:
+        base = kept_years({name: number for name, number in versions.items() if int(name) in changed})
+        merged = merge_export(base, export.where(F.col("year").isin(changed)))
+        number = max(versions.values(), default=0) + 1
+        write_table(merged.withColumn("year", year), version_path(out, "v", number), ["year"])
+        commit_versions(spark, out, [(str(name), number) for name in changed])
+    return kept_years(newest_versions(spark, out)).select(*MERGE_COLUMNS)
 
 
 def import_text_exports(

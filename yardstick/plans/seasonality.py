@@ -82,9 +82,10 @@ def approx_scale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``percentile_approx`` keeps a mergeable sketch per group, so no group is
     ever sorted whole; its default accuracy bounds the rank error to 0.01%.
     """
-    obs = inputs.observations(spark, data_dir, inputs.LEARNING_COLUMNS)
-    table = corrected_scales(spark, data_dir, obs).filter(F.col("scale").isNotNull())
-    types = prepare.latest_attributes(obs, ["measurement_type"], DEFAULT.as_of)
+    table = corrected_scales(spark, data_dir, inputs.learning_rows(spark, data_dir)).filter(F.col("scale").isNotNull())
+    # Repeats can't change which row is the latest, so the types need no cleaning first.
+    rows = inputs.table(spark, data_dir, "observations").select("indicator_id", "value_date", "measurement_type")
+    types = prepare.latest_attributes(prepare.type_observations(rows), ["measurement_type"], DEFAULT.as_of)
     typed = table.join(types, "indicator_id", "left")
     q = F.percentile_approx("scale", [0.25, 0.5, 0.75], 10000)
     return typed.groupBy("measurement_type").agg(F.count(F.lit(1)).alias("ids"), q.alias("_q")).select(

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,18 +62,27 @@ def write_version(df, parent: str, prefix: str, number: int) -> str:
     """
     path = version_path(parent, prefix, number)
     df.write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(prefix, number)], "prefix string, version long").write.mode("append").parquet(
-        f"{parent.rstrip('/')}/committed"
-    )
+    commit_versions(df.sparkSession, parent, [(prefix, number)])
     return path
 
 
+def commit_versions(spark: SparkSession, parent: str, versions: list[tuple[str, int]]) -> None:
+    """Log written versions ``(prefix, number)``, all of them or none."""
+    log = spark.createDataFrame(versions, "prefix string, version long").coalesce(1)
+    log.write.mode("append").parquet(f"{parent.rstrip('/')}/committed")
+
+
+def newest_versions(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The newest committed version number of each prefix under ``parent``."""
+    try:
+        log = spark.read.parquet(f"{parent.rstrip('/')}/committed")
+    except AnalysisException:
+        return {}
+    return {row.prefix: row.version for row in log.groupBy("prefix").agg(F.max("version").alias("version")).collect()}
+
+
 def completed_folders(spark: SparkSession, parent: str, prefix: str) -> list[tuple[int, str]]:
     """Committed versions ``(number, path)`` under ``parent``, oldest first."""
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
-
     try:
         log = spark.read.parquet(f"{parent.rstrip('/')}/committed")
         rows = log.filter(F.col("prefix") == prefix).select("version").distinct().collect()
