@@ -50,7 +50,8 @@ def shape_features(obs: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
         F.avg("values").alias("values_per_year"),
     )
     c = F.col
-    share = F.least(F.greatest(c("_october_share"), F.lit(-1.0)), F.lit(2.0))
+    # Near zero the share itself; extreme shares stay apart without outweighing every other feature.
+    share = c("_october_share") / (1 + F.abs("_october_share"))
     return steps.join(per_id, "indicator_id", "left").select(
         "indicator_id",
         F.coalesce(rate("within_not_falling", "within_steps"), F.lit(0.0)).alias("within_share"),
