@@ -32,6 +32,7 @@ PERSONAL = [
     "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; 4111-1111-1111-1111 7 and 12 4111111111111111",
     "Call +1 (555) 010-9999 or +44 20 7946 0958) now; +1 23",
     "é😀 +15550109999 😀 4111111111111111",
+    "Mail 10.0.0.1@host.example or 4111111111111111@host.example",
     "a" * 50_000 + " " + "1" * 20_000 + " " + "+" * 5_000 + "b@c" + ".d" * 5_000,
 ]
 SLOW = {

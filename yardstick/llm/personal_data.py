@@ -84,7 +84,7 @@ CHECKS = {
 
 
 def _spans(text: Column, kind: str) -> Column:
-    """Checked spans of one kind: an array of ``start``, ``end``, ``kind``, ``rank``, ``score``."""
+    """Checked spans of one kind: an array of ``start``, ``rank``, ``end``, ``kind``, ``score``."""
     stepping = F.lit(rf"(?s)\G(.*?)({PATTERNS[kind]})")
     pairs = F.arrays_zip(
         F.regexp_extract_all(text, stepping, F.lit(1)).alias("gap"),
@@ -113,8 +113,8 @@ def _spans(text: Column, kind: str) -> Column:
         )
         return F.struct(
             span["start"].alias("start"),
-            span["end"].alias("end"),
             F.lit(list(PATTERNS).index(kind)).alias("rank"),
+            span["end"].alias("end"),
             F.lit(kind).alias("kind"),
             F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 2).alias("score"),
         )
@@ -125,7 +125,8 @@ def _spans(text: Column, kind: str) -> Column:
     return reported
 
 
-_SPANS = "array<struct<start: int, end: int, rank: int, kind: string, score: double>>"
+#: Sorted by its fields in turn, so the order of kinds comes before the end.
+_SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double>>"
 
 
 def find_personal_data(documents: DataFrame, text_column: str = "text", output: str = "personal_data") -> DataFrame:
