@@ -107,6 +107,54 @@ def test_licences_from_sentence_sequences(spark):
     assert found[5].unmatched == ["reserved"]
 
 
+APACHE_HEADER = """Copyright 2020 Someone
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GNU_HEADER = """This {} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {} General Public
+License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version."""
+NOTICES = {
+    **{"\n".join(f"{mark} {line}".rstrip() for line in APACHE_HEADER.split("\n")): ["Apache-2.0"] for mark in ("#", " *", "//", "@rem")},
+    "The ASF licenses this file to You under the Apache License, Version 2.0": ["Apache-2.0"],
+    "This project is licensed under the MIT License - see the LICENSE file.": ["MIT"],
+    "This project is not licensed under the MIT License.": [],
+    "Licensed under either of Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)"
+    " or MIT license (LICENSE-MIT) at your option.": ["Apache-2.0", "MIT"],
+    GNU_HEADER.format("library", "Lesser", "2.1"): ["LGPL-2.1-or-later"],
+    GNU_HEADER.format("program", "Affero", "3"): ["AGPL-3.0-or-later"],
+    "Licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"],
+    "Released under GPLv2+": ["GPL-2.0-or-later"],
+    "Distributed under the GNU GPL v3.": ["GPL-3.0-only"],
+    "These materials are made available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+    licenses.SENTENCES["isc-grant"] + ".": ["ISC"],
+    licenses.SENTENCES["unlicense"] + ".": ["Unlicense"],
+    "Shared under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+    "name: tool\nlicense: MIT\n": ["MIT"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR mit) */\nint x;": ["GPL-2.0-or-later", "MIT"],
+    "# SPDX-License-Identifier: Artistic-2.0": ["Artistic-2.0"],
+    "are met:\n1. ".join([licenses.SENTENCES["bsd-redistribute"].removesuffix("are met"), licenses.SENTENCES["bsd-source"]])
+    + f".\n2. {licenses.SENTENCES['bsd-binary']}.\n3. Neither the name of Some Company nor the names of its contributors may be used"
+    " to endorse or promote products derived from this software without specific prior written permission.": ["BSD-3-Clause"],
+    "=" * 50_000 + "." * 50_000 + " license " + "or " * 20_000: [],
+}
+
+
+def test_licences_from_common_notices(spark):
+    found = licenses.scan_licenses(documents(spark, *NOTICES)).orderBy("doc_id").select("licenses.names").collect()
+    assert {text[:80]: row.names for text, row in zip(NOTICES, found)} == {text[:80]: names for text, names in NOTICES.items()}
+
+
 # Benchmark passages
 
 

@@ -1,8 +1,10 @@
-"""Licence recognition by sentence rules, with Spark's own functions only.
+"""Licence recognition by known wordings, with Spark's own functions only.
 
-Each sentence of a text is normalised and looked up among the sentences that
-licences and licence notices consist of; the identifiers found, in order, are
-then matched against rules that say which sequences make which licence.
+A text is reduced to its words, so that comment marks, line breaks and
+punctuation don't matter.  The sentences that licences consist of are looked up
+in it, and so are notices that put something under a licence by its name.  The
+identifiers found, in order, are then matched against rules that say which
+sequences make which licence.  SPDX lines name their licences themselves.
 """
 
 from __future__ import annotations
@@ -10,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences by identifier, as licences word them.
+#: Known sentences by identifier, as licences word them.  Of two that start
+#: alike the longer stands first.
 SENTENCES = {
-    "apache-2": "Licensed under the Apache License, Version 2.0",
     "apache-file": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance'
         " with the License"
     ),
+    "apache-2": "Licensed under the Apache License, Version 2.0",
     "apache-copy": "You may obtain a copy of the License at",
     "apache-as-is": (
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed"
@@ -63,6 +66,27 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
         " products derived from this software without specific prior written permission"
     ),
+    "bsd-advertise": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "isc-and-grant": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "0bsd-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    ),
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "boost-grant": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and"
+        " accompanying documentation covered by this license"
+    ),
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely"
+    ),
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
@@ -87,6 +111,7 @@ RULES = (
     ("GPL-3.0-only", ("gpl-3-work",)),
     ("GPL-3.0-only", ("gpl-3",)),
     ("GPL-2.0-only", ("gpl-2",)),
+    ("BSD-4-Clause", ("bsd-redistribute", "bsd-source", "bsd-binary", "bsd-advertise", "bsd-endorse")),
     ("BSD-3-Clause", ("bsd-redistribute", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-redistribute", "bsd-source", "bsd-binary")),
     ("CC-BY-4.0", ("cc-by",)),
@@ -95,15 +120,131 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC0-1.0", ("cc-0",)),
     ("MPL-2.0", ("mpl-2",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-and-grant",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Unlicense", ("unlicense",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Zlib", ("zlib-grant",)),
+)
+
+#: Sentences that name the holder, as patterns over normalised text.
+VARYING = {
+    "bsd-endorse": (
+        r"neither the names? of (?:\S+ ){1,20}?nor the names of (?:\S+ ){1,5}?may be used to endorse or promote products"
+        r" derived from this software(?: without specific prior written permission)?"
+    ),
+}
+_LATER = " (?:or|and) (?:at your option )?(?:any )?(?:later|newer|greater)(?: versions?)?"
+
+
+def _version(number: str) -> str:
+    return rf"(?: version| v)? ?v?{number.removesuffix('.0').replace('.', '[.]')}" + r"(?:\.0)?" * number.endswith(".0")
+
+
+def _gnu(name: str, number: str) -> str:
+    """A GNU licence of one version, named before or after it."""
+    given = rf"(?: as published by the free software foundation)?(?: either)?{_version(number)}(?: of the license)?"
+    return rf"(?:(?:gnu )?{name}{given}|version {number.removesuffix('.0')}(?:[.]0)? of the (?:gnu )?{name})"
+
+
+def _notices() -> dict[str, str]:
+    """Licence names in notices, as patterns over normalised text; names that end like another stand first."""
+    gnu = {
+        "AGPL": ("(?:affero general public license|agpl)(?: agpl)?", ("3.0",)),
+        "LGPL": ("(?:(?:lesser|library) general public license|lgpl)(?: lgpl)?", ("2.0", "2.1", "3.0")),
+        "GPL": ("(?:general public license|gpl)(?: gpl)?", ("1.0", "2.0", "3.0")),
+    }
+    found = {}
+    for short, (name, numbers) in gnu.items():
+        for number in numbers:
+            found[f"{short}-{number}-or-later"] = _gnu(name, number) + _LATER
+            found[f"{short}-{number}-only"] = _gnu(name, number) + "(?: only)?"
+    parts = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s(?: works)?", "sa": "share ?alike"}
+    for kind in ("by-nc-sa", "by-nc-nd", "by-nc", "by-nd", "by-sa", "by"):
+        words = " ".join(parts[part] for part in kind.split("-"))
+        for number in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            found[f"CC-{kind.upper()}-{number}"] = (
+                rf"(?:(?:cc|creative commons) {kind.replace('-', ' ')}|creative commons {words})(?: license)?"
+                rf"(?: cc {kind.replace('-', ' ')})?{_version(number)}(?: international| unported| generic)?"
+            )
+    return found | {
+        "CC0-1.0": r"(?:creative commons )?(?:cc0|cc zero|zero)(?: v?1\.0)?(?: universal)?",
+        "Apache-2.0": rf"(?:apache|asl)(?: software)?(?: license)?{_version('2.0')}",
+        "MIT": "(?:mit|expat)(?: x11)?",
+        "BSD-4-Clause": "(?:(?:4|four) clause bsd|bsd (?:4|four) clause|original bsd)",
+        "BSD-3-Clause": "(?:(?:3|three) clause bsd|bsd (?:3|three) clause|(?:new|modified|revised) bsd)",
+        "BSD-2-Clause": "(?:(?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd)",
+        "0BSD": "(?:0bsd|(?:0|zero) clause bsd|bsd (?:0|zero) clause)",
+        "ISC": "isc",
+        "MPL-1.1": f"(?:mozilla public license|mpl)(?: mpl)?{_version('1.1')}",
+        "MPL-2.0": f"(?:mozilla public license|mpl)(?: mpl)?{_version('2.0')}",
+        "EPL-1.0": f"(?:eclipse public license|epl)(?: epl)?{_version('1.0')}",
+        "EPL-2.0": f"(?:eclipse public license|epl)(?: epl)?{_version('2.0')}",
+        "Unlicense": "unlicense",
+        "BSL-1.0": rf"boost software license(?:{_version('1.0')})?",
+        "Zlib": "zlib",
+    }
+
+
+#: Licences that a notice can name, by SPDX name.
+NOTICES = {name: f"{pattern}(?: licenses?)?" for name, pattern in _notices().items()}
+#: Any of them, as a notice goes on after "under".
+_NAMED = (
+    "(?:the )?(?:terms (?:and conditions )?of )?(?:either |both )?(?:of )?(?:the |an? )?(?:open source |permissive )?"
+    f"(?:{'|'.join(NOTICES.values())})"
+)
+_UNDER = "(?:(?:licensed|released|distributed|available|published|provided|covered|shared|sourced|modify it|to you) under|subject to) "
+#: A further licence after one just found: "or the", with file names and addresses between.
+_FURTHER = r"(?!^)\G(?: (?:licenses?|apache|mit|https?|www|org|opensource|txt|md|file|see|2\.0|or)){0,20}? (?:or|and|and or) "
+#: Texts without any of these state no licence.
+_LIKELY = (
+    r"(?i)licen[sc]|permission|redistribut|copyright|free software|rights reserved|unencumbered|gpl"
+    r"|under\s+(?:the\s+|an?\s+)?(?:cc|creative|mit|expat|isc|[0-9]-clause|bsd|0bsd|apache|mpl|mozilla|epl|eclipse|zlib)\b|\bcc0"
 )
+#: Licence expressions of SPDX lines.
+_TERM = r"\(*+[A-Za-z0-9.+:-]*[A-Za-z0-9+]\)*+"
+_SPDX = rf"(?i)SPDX-License-Identifier:[ \t]*+({_TERM}(?:[ \t]++(?:and|or|with)[ \t]++{_TERM})*+)"
+
+
+def normalised(text: Column) -> Column:
+    """Lower-cased words and numbers, one space apart.
 
-#: A sentence ends after a stop, unless that shortens "version", or at an empty line.
-_SENTENCE_END = r"(?<!\bv)[.!?]+(?=\s|$)|\n\s*\n"
+    Only points within numbers stay.  Worded comment marks go, licence fields
+    such as "License: MIT" read as notices, and "GPLv2+" as "GPLv2 or later".
+    """
+    text = F.lower(text)
+    for pattern, replacement in (
+        (r"(?m)^[ \t]*+@?(?:rem|dnl)(?=\s)", " "),
+        ("licence", "license"),
+        (r"""(?<![\w-])license["']?[ \t]*+[:=]""", " licensed under "),
+        (r"(gpl[ -]?(?:version |v)?[0-9](?:\.[0-9])?)\+", "$1 or later"),
+        (r"\.(?![0-9])|(?<![0-9])\.", " "),
+        (r"[^\p{L}\p{N}.]+", " "),
+    ):
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.trim(text)
+
+
+def _tagged(text: Column) -> Column:
+    """Licences named in SPDX lines, under their present names."""
+    terms = F.flatten(
+        F.transform(
+            F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)),
+            lambda line: F.regexp_extract_all(
+                F.regexp_replace(line, r"(?i)\swith\s+[^\s()]+", ""), F.lit(r"[A-Za-z0-9.+:-]+"), F.lit(0)
+            ),
+        )
+    )
+    known = {name.lower(): name for name in [*NOTICES, *(name for name, _ in RULES)]}
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
 
+    def present(term: Column) -> Column:
+        term = F.regexp_replace(term, r"(?i)^([AL]?GPL-[0-9.]+)\+$", "$1-or-later")
+        term = F.regexp_replace(term, r"(?i)^([AL]?GPL-[0-9.]+)$", "$1-only")
+        return F.coalesce(F.element_at(names, F.lower(term)), term)
 
-def normalised(sentence: Column) -> Column:
-    """Lower-cased words and numbers, one space apart."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.transform(F.filter(terms, lambda t: ~F.lower(t).isin("and", "or", "none", "noassertion")), present)
 
 
 def _listed(names) -> Column:
@@ -117,29 +258,35 @@ def scan_licenses(
     that the whole text states, in rule order and once each, ``sentences``
     (identifiers found, in text order) and ``unmatched`` (those no rule took).
 
-    A known sentence is found in any case and punctuation, and also when it is
-    wrapped over several lines or stands on a line of its own.  Null
-    and empty texts have no sentences.
+    A known sentence or notice is found in any case and punctuation, wrapped
+    over several lines, in comments and within a longer sentence, unless "not"
+    stands before it.  A notice's identifier is the name of its licence.  The
+    licences of SPDX lines follow the others, known or not.  ``sentences`` and
+    ``rules`` replace the tables of these names.  Null and empty texts have no
+    sentences.
     """
-    known, ordered = sentences or SENTENCES, rules or RULES
+    known = sentences or SENTENCES
+    ordered = [*(rules or RULES), *((name, (name,)) for name in NOTICES)]
     spark = documents.sparkSession
     plain = spark.range(1).select(*[normalised(F.lit(text)).alias(name) for name, text in known.items()]).first().asDict()
+    patterns = {name: words.replace(".", "[.]") for name, words in plain.items()}
+    if known is SENTENCES:
+        patterns |= VARYING
     text = F.coalesce(F.col(text_column), F.lit(""))
-    # A sentence may run over several lines, or stand on a line of its own without a stop before it.
-    parts = F.flatten(
-        F.transform(
-            F.split(text, _SENTENCE_END),
-            lambda s: F.when(
-                F.trim(s, F.lit(" \n")).contains("\n"), F.array_insert(F.transform(F.split(s, "\n"), normalised), 1, normalised(s))
-            ).otherwise(F.array(normalised(s))),
-        )
+    # A sentence that goes on with "or later" is left to the notices, which tell such licences apart.
+    wording = (
+        rf"(?:(?<! not)(?<! never)(?<!n t) (?:(?:{'|'.join(patterns.values())})(?!{_LATER})|{_UNDER}{_NAMED})|{_FURTHER}{_NAMED})(?= )"
     )
-    identifiers = F.transform(
-        F.filter(parts, lambda s: s.isin(*plain.values())),
-        lambda s: F.element_at(_listed(plain), F.array_position(_listed(plain.values()), s).cast("int")),
-    )
-    likely = text.rlike("(?i)licen[sc]|permission|redistribut|copyright|free software|rights reserved")
-    found = F.when(likely, identifiers).otherwise(F.array().cast("array<string>"))
+
+    def identified(match: Column) -> Column:
+        whole = [F.when(match.rlike(f"^ (?:{pattern})$"), F.lit(name)) for name, pattern in patterns.items()]
+        return F.coalesce(*whole, *[F.when(match.rlike(f" (?:{pattern})$"), F.lit(name)) for name, pattern in NOTICES.items()])
+
+    matches = F.regexp_extract_all(F.concat(F.lit(" "), normalised(text), F.lit(" ")), F.lit(wording), F.lit(0))
+    none = F.array().cast("array<string>")
+    likely = text.rlike(_LIKELY)
+    found = F.when(likely, F.transform(matches, identified)).otherwise(none)
+    tagged = F.when(text.rlike("(?i)SPDX-License-Identifier"), _tagged(text)).otherwise(none)
     sequences = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f"|{'||'.join(ids)}|").alias("ids")) for name, ids in ordered])
 
     def applied(state: Column, rule: Column) -> Column:
@@ -157,17 +304,20 @@ def scan_licenses(
 
     joined = F.array_join(F.transform(F.col("_found"), lambda s: F.concat(F.lit("|"), s, F.lit("|"))), "")
     start = F.struct(joined.alias("left"), F.array().cast("array<string>").alias("names"))
-    matched = F.aggregate(sequences, start, applied, result)
+    matched = F.when(F.size("_found") > 0, F.aggregate(sequences, start, applied, result)).otherwise(
+        F.struct(none.alias("names"), none.alias("unmatched"))
+    )
     return (
         documents.withColumn("_found", found)
+        .withColumn("_tagged", tagged)
         .withColumn("_matched", matched)
         .withColumn(
             output,
             F.struct(
-                F.col("_matched.names").alias("names"),
-                F.col("_found").alias("sentences"),
+                F.array_distinct(F.concat("_matched.names", "_tagged")).alias("names"),
+                F.concat("_found", "_tagged").alias("sentences"),
                 F.col("_matched.unmatched").alias("unmatched"),
             ),
         )
-        .drop("_found", "_matched")
+        .drop("_found", "_tagged", "_matched")
     )
