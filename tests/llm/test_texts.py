@@ -192,6 +192,8 @@ PAGES = {
     '<body><nav><a href="/">Home</a></nav><div id="content"><h1>T</h1><p>Short.</p><p>Some more words in it.</p>'
     '<div class="comments"><p>I like this a lot!</p></div></div><div class="sidebar"><p>Popular</p></div>': "T\n\nShort.\n\nSome more words in it.",
     "<main><p>Text of the page, a sentence long.</p><script>var t='</p>'</script><form>Subscribe</form></main>": "Text of the page, a sentence long.",
+    "<article><p>Energy is <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding='application/x-tex'>"
+    "{E=m}</annotation></semantics></math> in these units.</p></article>": "Energy is E=m in these units.",
     "": "",
     "<p>": "",
 }

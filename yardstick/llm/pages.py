@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from yardstick.llm.labelled_pages import labelled_pages
 
-#: Elements whose content is never shown as text, or only inside controls.
-HIDDEN = frozenset("script style noscript template title svg iframe object select textarea button canvas audio video math".split())
+#: Elements whose content is never shown as text, or only inside controls; of formulas only the annotations.
+HIDDEN = frozenset(
+    "script style noscript template title svg iframe object select textarea button canvas audio video annotation annotation-xml".split()
+)
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "html head body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer"
