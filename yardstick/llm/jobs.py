@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardstick.llm import contamination, language, licenses, mixing, pages, personal_data, simhash, tokens, toxicity, vectors
+from yardstick.llm import (
+    contamination,
+    infilling,
+    language,
+    licenses,
+    mixing,
+    pages,
+    personal_data,
+    repeats,
+    search,
+    simhash,
+    tokens,
+    toxicity,
+    vectors,
+)
 from yardstick.llm.shared import corpus_table, held_out
 
 #: Tokens beyond which a document does not fit a training sequence.
@@ -133,3 +147,35 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
         "n_tokens",
         (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
     )
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item by its words, best first."""
+    found = search.search(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that also stand earlier: bytes removed, runs, and a digest."""
+    marked = repeats.mark_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    rest = repeats.without_ranges(F.col("text"), F.col("repeats"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    cut = marked.select("doc_id", n_bytes.alias("n_bytes"), F.size("repeats").cast("long").alias("n_spans"), rest.alias("rest"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("rest")).alias("n_removed"), "n_spans", F.sha2("rest", 256).alias("kept_sha256")
+    )
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the training text and of the text restored from it."""
+    made = infilling.rearrange_middles(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = infilling.restore_middles(F.col("infilling.text"), F.col("infilling.form"))
+    return made.select(
+        "doc_id",
+        F.col("infilling.units").alias("n"),
+        "infilling.form",
+        "infilling.prefix_chars",
+        "infilling.middle_chars",
+        F.sha2(F.col("infilling.text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )

@@ -3,6 +3,8 @@ bounded training samples and connected components."""
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder.  Unlike ``kept``, its size is
+    known, so Spark can choose how to join it."""
+    path = f"{shared_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def held_out(key: Column) -> Column:
     """True for the fifth of the keys that models are tested on."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % HOLD_OUT_FOLDS == 0
