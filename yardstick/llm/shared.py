@@ -13,6 +13,8 @@ from yardstick.plans.storage import shared_dir
 
 #: Every fifth document, by checksum of its id, is never learned from.
 HOLD_OUT_FOLDS = 5
+#: Groups in which the rows of a label are ranked, one after the other; each divides the one before.
+RANKED_IN = (4096, 64, 1)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,16 +50,14 @@ def labelled_texts(texts: DataFrame, labels: DataFrame, key: str, label: str, pe
     left out, and so are held-out keys.  The choice follows a hash of the key,
     so it is the same in every run.  The bound makes the chosen keys small
     enough to send to every executor, and the texts stay where they are.
+    A label is ranked in many groups first, so one that most rows share is no
+    heavier for a task than others.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (
-        labels.where(F.col(key).isNotNull() & F.col(label).isNotNull() & ~held_out(F.col(key)))
-        .select(key, label)
-        .distinct()
-        .withColumn("_place", F.row_number().over(order))
-        .where(F.col("_place") <= per_label)
-        .drop("_place")
-    )
+    code = F.xxhash64(key)
+    chosen = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull() & ~held_out(F.col(key))).select(key, label).distinct()
+    for groups in RANKED_IN:
+        order = Window.partitionBy(label, F.pmod(code, F.lit(groups))).orderBy(code, key)
+        chosen = chosen.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")
     return texts.join(F.broadcast(chosen), key)
 
 
