@@ -7,6 +7,8 @@ from matching each span together with the text since the one before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ CONTEXT = {
 }
 AGAINST = r"(?i)\b(?:version|release|isbn|order|invoice|example|sample|part no|serial)\b"
 NEARBY = 60
+#: Spans whose positions are added up together.
+BLOCK = 64
 #: Kinds that are always reported once their own checks pass, whatever the context.
 ALWAYS = ("email", "ip", "card", "phone")
 
@@ -83,13 +87,59 @@ CHECKS = {
 }
 
 
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``value``, which is computed once however often the result uses it."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """A filled array cut into arrays of ``BLOCK`` items, so that a running state never copies more than one of them."""
+    places = F.sequence(F.lit(0), F.size(items) - 1, F.lit(BLOCK))
+    return F.transform(places, lambda at: F.slice(items, at + 1, BLOCK))
+
+
 def _spans(text: Column, kind: str) -> Column:
-    """Checked spans of one kind: an array of ``start``, ``rank``, ``end``, ``kind``, ``score``."""
+    """Checked spans of one kind: an array of ``start``, ``rank``, ``end``, ``kind``, ``score``.
+
+    Where a span starts follows from the lengths before it.  They are added up
+    by blocks of spans first and then within each block, and a block looks for
+    context in its own part of the text, so the work grows with the text.
+    """
     stepping = F.lit(rf"(?s)\G(.*?)({PATTERNS[kind]})")
     pairs = F.arrays_zip(
         F.regexp_extract_all(text, stepping, F.lit(1)).alias("gap"),
         F.regexp_extract_all(text, stepping, F.lit(2)).alias("match"),
     )
+
+    def length(pair: Column) -> Column:
+        return F.length(pair["gap"]) + F.length(pair["match"])
+
+    def next_block(starts: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0), lambda total, pair: total + length(pair))
+        return F.concat(starts, F.array(F.element_at(starts, -1) + size))
+
+    def parts(blocks: Column, starts: Column) -> Column:
+        """The blocks with where they start and their part of the text, ``NEARBY`` characters more on either side."""
+
+        def part(block: Column, at: Column) -> Column:
+            left = F.greatest(starts[at] - NEARBY, F.lit(0))
+            own = text.substr(left + 1, starts[at + 1] - left + NEARBY)
+            return F.struct(block.alias("pairs"), starts[at].alias("start"), left.alias("left"), own.alias("text"))
+
+        return F.transform(blocks, part)
+
+    def located(blocks: Column) -> Column:
+        return _with(F.aggregate(blocks, F.array(F.lit(0)), next_block), lambda starts: parts(blocks, starts))
+
+    def found(pairs: Column) -> Column:
+        spans = F.flatten(F.transform(_with(_blocks(pairs), located), lambda part: _block_spans(part, kind)))
+        return F.when(F.size(pairs) > 0, spans).otherwise(F.array().cast(_SPANS))
+
+    return _with(pairs, found)
+
+
+def _block_spans(part: Column, kind: str) -> Column:
+    """Checked and scored spans of one block: its ``pairs``, where they ``start``, and their ``text`` from ``left`` on."""
     empty = F.array().cast("array<struct<start: int, end: int, match: string>>")
 
     def placed(state: Column, pair: Column) -> Column:
@@ -98,13 +148,17 @@ def _spans(text: Column, kind: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), placed, lambda s: s["spans"])
+    start = F.struct(part["start"].alias("at"), empty.alias("spans"))
+    found = F.aggregate(part["pairs"], start, placed, lambda s: s["spans"])
     checked = F.filter(found, lambda s: CHECKS[kind](s["match"]))
+    text = part["text"]
 
     def scored(span: Column) -> Column:
         left = F.greatest(span["start"] - NEARBY, F.lit(0))
         around = F.concat(
-            text.substr(left + 1, span["start"] - left), F.lit(" "), text.substr(span["end"] + 1, F.lit(NEARBY))
+            text.substr(left - part["left"] + 1, span["start"] - left),
+            F.lit(" "),
+            text.substr(span["end"] - part["left"] + 1, F.lit(NEARBY)),
         )
         score = (
             F.lit(BASE_SCORE[kind])
@@ -122,7 +176,7 @@ def _spans(text: Column, kind: str) -> Column:
     reported = F.transform(checked, scored)
     if kind not in ALWAYS:
         reported = F.filter(reported, lambda s: s["score"] >= ACCEPTED)
-    return reported
+    return reported.cast(_SPANS)
 
 
 #: Sorted by its fields in turn, so the order of kinds comes before the end.
@@ -142,7 +196,7 @@ def find_personal_data(documents: DataFrame, text_column: str = "text", output:
 
     def found(kind: str) -> Column:
         possible = text.contains(NEEDED[kind]) if kind in NEEDED else text.rlike("[0-9]{2}|[0-9][ .-][0-9]")
-        return F.when(possible, _spans(text, kind).cast(_SPANS)).otherwise(none)
+        return F.when(possible, _spans(text, kind)).otherwise(none)
 
     return documents.withColumn(output, F.array_sort(F.concat(*map(found, PATTERNS))))
 
@@ -155,21 +209,32 @@ def mask_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     marked = find_personal_data(documents, text_column, "_spans")
     text = F.col(text_column)
 
-    def replaced(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        between = text.substr(state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["done"], F.array(between, F.concat(F.lit("<"), span["kind"], F.lit(">")))))
-            .otherwise(state["done"])
-            .alias("done"),
-        )
+    def masked(state: Column, block: Column) -> Column:
+        """Add the text up to the end of a block of spans, masked, to ``done``; the text after ``at`` is still to come."""
+        left = state["at"]
+        return _with(text.substr(left + 1, F.greatest(F.array_max(block["end"]) - left, F.lit(0))), lambda part: rest(state, block, part))
+
+    def rest(state: Column, block: Column, part: Column) -> Column:
+        left = state["at"]
+
+        def replaced(own: Column, span: Column) -> Column:
+            between = part.substr(own["at"] - left + 1, span["start"] - own["at"])
+            mask = F.array(between, F.concat(F.lit("<"), span["kind"], F.lit(">")))
+            return F.struct(
+                F.greatest(own["at"], span["end"]).alias("at"),
+                F.when(span["start"] >= own["at"], F.concat(own["done"], mask)).otherwise(own["done"]).alias("done"),
+            )
+
+        def added(own: Column) -> Column:
+            return F.struct(own["at"].alias("at"), F.concat(state["done"], F.array(F.array_join(own["done"], ""))).alias("done"))
+
+        return F.aggregate(block, F.struct(left.alias("at"), nothing.alias("done")), replaced, added)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
-    masked = F.aggregate(
-        F.col("_spans"),
-        start,
-        replaced,
+    nothing = F.array().cast("array<string>")
+    whole = F.aggregate(
+        _blocks(F.col("_spans")),
+        F.struct(F.lit(0).alias("at"), nothing.alias("done")),
+        masked,
         lambda s: F.concat(F.array_join(s["done"], ""), text.substr(s["at"] + 1, F.length(text))),
     )
-    return marked.withColumn(text_column, F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_spans")
+    return marked.withColumn(text_column, F.when(F.size("_spans") > 0, whole).otherwise(text)).drop("_spans")
