@@ -57,9 +57,13 @@ class PageTree(HTMLParser):
         self.texts: dict[int, str] = {}
         self.marks = [False]
         self.open: list[tuple[str, int]] = [("", 0)]
+        #: How many elements of each name are open, so that stray end tags cost no search.
+        self.counts: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = self.in_link = 0
+        #: Open hidden elements of one name, and the elements opened since the first of them.
         self.hidden: list[str] = []
+        self.within: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self.end_block()
@@ -79,10 +83,17 @@ class PageTree(HTMLParser):
             self.texts[at] = text
         self.pieces, self.linked = [], 0
 
+    def end_elements(self, first: int) -> None:
+        """End the open elements from position ``first`` on."""
+        self.counts.subtract(tag for tag, _ in self.open[first:])
+        del self.open[first:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.append(tag)
+            elif tag in BLOCKS and tag not in VOID:
+                self.within[tag] += 1
         elif tag in HIDDEN:
             self.hidden.append(tag)
         elif tag == "br":
@@ -93,19 +104,20 @@ class PageTree(HTMLParser):
             self.end_block()
             self.in_link = 0
             if self.open[-1][0] == "p":
-                self.open.pop()
-            if tag in SIBLINGS:
+                self.end_elements(len(self.open) - 1)
+            if tag in SIBLINGS and any(self.counts[name] for name in SIBLINGS[tag][0]):
                 ended, limits = SIBLINGS[tag]
                 for i in range(len(self.open) - 1, 0, -1):
                     if self.open[i][0] in limits:
                         break
                     if self.open[i][0] in ended:
-                        del self.open[i:]
+                        self.end_elements(i)
             values = dict(attrs)
             names = " ".join(values.get(k) or "" for k in ("class", "id", "role", "itemprop"))
             at = self.add((f"<{tag}>", *_names(names)), values.get("data-main"))
             if tag not in VOID:
                 self.open.append((tag, at))
+                self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HIDDEN:  # <svg/> hides nothing that follows
@@ -115,14 +127,20 @@ class PageTree(HTMLParser):
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.pop()
-        elif tag == "a":
+            elif self.within[tag]:
+                self.within[tag] -= 1
+            elif tag in BLOCKS and self.counts[tag]:  # an element around the hidden one ends, and so does that
+                self.hidden = []
+            if not self.hidden:
+                self.within.clear()
+        if self.hidden or tag in HIDDEN:
+            return
+        if tag == "a":
             self.in_link = 0
         elif tag in BLOCKS:
             self.end_block()
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i][0] == tag:
-                    del self.open[i:]
-                    break
+            if self.counts[tag]:
+                self.end_elements(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
