@@ -23,6 +23,8 @@ BLOCK_ROWS = 10_000
 SENT_SOURCES = 100_000
 #: Exponents tried in one pass over the sources, and passes.
 TRIED, PASSES = 17, 6
+#: Exponents beyond this leave all but the largest sources out.
+HIGHEST = 64
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -33,23 +35,28 @@ def estimated_tokens(text: Column) -> Column:
 def _exponent(sources: DataFrame, total: int, budget: float | None, max_repeats: float, entropy: float | None) -> tuple[float, float]:
     """The least exponent whose mixture keeps to the limits, and its token budget."""
     share = F.log(F.col("tokens") / F.lit(float(total)))
-    low, high = 0.0, 1.0
-    chosen = 1.0, float(budget or total)
-    for _ in range(PASSES):
+    low, high, chosen = 0.0, 1.0, None
+    for _ in range(PASSES + HIGHEST.bit_length()):
         tried = [low + (high - low) * i / (TRIED - 1) for i in range(TRIED)]
         sums = [F.sum(F.exp(share * a)).alias(f"z{i}") for i, a in enumerate(tried)]
         spread = [F.sum(F.exp(share * a) * share).alias(f"e{i}") for i, a in enumerate(tried)]
         found = sources.agg(F.min(share).alias("least"), F.max(share).alias("most"), *sums, *spread).first()
         for i, a in enumerate(tried):
             z = found[f"z{i}"]
-            # A source is repeated budget / total * share ** (a - 1) / z times: the smallest most, the largest least.
-            tokens = budget or total * z * math.exp((1 - a) * found["most"])
-            repeats = tokens / total * math.exp((a - 1) * found["least"]) / z
+            # A source is repeated budget / total * share ** (a - 1) / z times: below exponent 1 the
+            # smallest source most and the largest least, above it the other way round.
+            often = [math.exp((a - 1) * found[end]) for end in ("least", "most")]
+            tokens = budget or total * z / min(often)
+            repeats = tokens / total * max(often) / z
             own_entropy = math.log(z) - a * found[f"e{i}"] / z
-            if (repeats <= max_repeats * (1 + 1e-9) and (entropy is None or own_entropy <= entropy)) or i == TRIED - 1:
+            if (repeats <= max_repeats * (1 + 1e-9) and (entropy is None or own_entropy <= entropy + 1e-9)):
                 chosen = a, tokens
                 low, high = tried[max(0, i - 1)], a
                 break
+        else:
+            if high >= HIGHEST:
+                raise ValueError(f"no mixture of these sources keeps to max_repeats={max_repeats}, entropy={entropy}, budget={budget}")
+            low, high = high, high * 2
     return chosen
 
 
@@ -130,7 +137,8 @@ def mix_sources(
     epoch is a new permutation of its source, and the sources stand in their
     target weights from start to end.  The exponent is the least at which no
     source is repeated more than ``max_repeats`` times and the mixture's
-    entropy (in nats) is at most ``entropy``, if that is given.  ``budget`` is
+    entropy (in nats) is at most ``entropy``, if that is given; targets that no
+    exponent meets are an error.  ``budget`` is
     the mixture's tokens; by default just enough that every source appears
     whole at least once, so no document is lost.  ``tokens`` is each
     document's token count, by default estimated from the length of ``text``.
@@ -144,7 +152,8 @@ def mix_sources(
     tokens = F.coalesce(tokens, F.lit(0)) if tokens is not None else estimated_tokens(F.col(text))
 
     def order(epoch: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.col(key), epoch, F.lit(seed)), 1)
+        unnamed = F.when(F.col(key).isNull(), F.col(text))  # rows without an id are told apart by their text
+        return F.shiftrightunsigned(F.xxhash64(F.col(key), unnamed, epoch, F.lit(seed)), 1)
 
     # The part permutation has the same order for each source, whatever its number of passes.
     part = order(F.lit(-1))

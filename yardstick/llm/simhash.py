@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardstick.llm.shared import Forest, components, kept
+from yardstick.llm.shared import Forest, components, kept, written
 
 BITS = 64
 SEED = 42
@@ -156,6 +156,11 @@ def near_duplicates(
     fingerprint 0 and are grouped like any other.  A null id is never a
     component, except in a group without other ids.
     """
+    return _grouped(documents, id_column, text_column, shingle, max_bits, bucket_rows).select("id", "print", "component")
+
+
+def _grouped(documents: DataFrame, id_column: str, text_column: str, shingle: int, max_bits: int, bucket_rows: int) -> DataFrame:
+    """As ``near_duplicates``, with ``root``, a fingerprint that stands for the group."""
     printed = kept(fingerprints(documents, id_column, text_column, shingle))
     distinct = kept(printed.groupBy("print").agg(F.min("id").alias("least")))
     roots = components(near_links(distinct.select("print"), max_bits, bucket_rows))
@@ -163,21 +168,45 @@ def near_duplicates(
         "print", "least", F.coalesce("root", "print").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("least").alias("component"))
-    return printed.join(rooted.join(named, "root").select("print", "component"), "print").select(
-        "id", "print", "component"
-    )
+    return printed.join(rooted.join(named, "root").select("print", "component", "root"), "print")
 
 
-def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``documents`` with one document of each group: the one with the least id.
+def drop_near_duplicates(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle: int = 3,
+    max_bits: int = 2,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """``documents`` with exactly one row of each group: the one with the least id
+    among those that have an id of their own.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    A group in which every id is missing or shared by several rows keeps one
+    of these rows.
     """
-    groups = near_duplicates(documents, id_column, **options)
-    gone = (
-        groups.groupBy("id")
-        .agg(F.max(F.col("id") == F.col("component")).alias("stays"))
-        .where(~F.col("stays"))
-        .select(F.col("id").alias(id_column))
+    groups = kept(_grouped(documents, id_column, text_column, shingle, max_bits, bucket_rows))
+    unclear = groups.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1)).select(F.col("id").alias("of"))
+    stays = written(
+        groups.join(unclear.withColumn("unclear", F.lit(True)), F.col("id").eqNullSafe(F.col("of")), "left")
+        .groupBy("root")
+        .agg(F.min(F.struct(F.col("unclear").isNotNull().alias("unclear"), "id", "print")).alias("row"))
+        .select("row.*")
+    )
+    found = documents.join(stays.where(~F.col("unclear")), F.col(id_column) == F.col("id"), "left_semi")
+    shared = stays.where("unclear")
+    if shared.isEmpty():
+        return found
+    rows = documents.join(shared, F.col(id_column).eqNullSafe(F.col("id")), "left_semi")
+
+    @F.pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, shingle) for text in texts], dtype="int64")
+
+    same = F.col(id_column).eqNullSafe(F.col("id")) & (F.col("_print") == F.col("print"))
+    one_each = (
+        rows.withColumn("_print", printed(F.col(text_column).cast("binary")))
+        .join(shared, same, "left_semi")
+        .dropDuplicates([id_column, "_print"])
     )
-    return documents.join(gone, id_column, "left_anti")
+    return found.unionByName(one_each.drop("_print"))
