@@ -3,15 +3,21 @@
     python -m yardstick --list
     python -m yardstick agency_scorecard_critical /data/indicators --show 20
     python -m yardstick score_indicators /data/indicators --out /data/out/scores --format csv
+    python -m yardstick agency_scorecard_all /data/indicators --as-of 2021-10-01
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
+from datetime import date
+from inspect import signature
 
 from yardstick.catalog import jobs
+from yardstick.config import DEFAULT
 from yardstick.session import build_session
+from yardstick.sources.sinks import write_report, write_table
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -22,6 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="reporting date to score, e.g. 2021-10-01; default: the latest")
+    parser.add_argument("--scales", help="saved share table to score with instead of learning one")
+    parser.add_argument("--no-projection", action="store_true", help="take the values as they are, as for a closed year")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; default: from spark-submit")
     parser.add_argument("--checkpoint-dir", help="shared folder for written tables and stream state")
     args = parser.parse_args(argv)
@@ -38,13 +47,16 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
 
     spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
-    result = catalog[args.job](spark, args.data_dir)
+    settings = {"as_of": args.as_of, "saved_scales": args.scales, "project": False if args.no_projection else None}
+    settings = {name: value for name, value in settings.items() if value is not None}
+    if settings and "cfg" not in signature(catalog[args.job]).parameters:
+        parser.error(f"{args.job} takes no --as-of, --scales or --no-projection")
+    result = catalog[args.job](spark, args.data_dir, **({"cfg": replace(DEFAULT, **settings)} if settings else {}))
     if args.out:
-        writer = result.write.mode("overwrite")
         if args.format == "csv":
-            writer.option("header", True).option("nullValue", "NA").csv(args.out)
+            write_report(result, args.out)
         else:
-            writer.parquet(args.out)
+            write_table(result, args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -6,12 +6,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardstick.plans import audit, ingest, learning, profiling, publish, reports, scoring, seasonality, staffing, tracking
+from yardstick.plans import (
+    audit,
+    certainty,
+    ingest,
+    learning,
+    profiling,
+    publish,
+    reports,
+    revisits,
+    scoring,
+    seasonality,
+    staffing,
+    tracking,
+)
 from yardstick.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (scoring, seasonality, audit, profiling, reports, tracking, publish, ingest, staffing, learning, streaming)
+_MODULES = (
+    scoring, seasonality, audit, profiling, reports, tracking, revisits, certainty, publish, ingest, staffing, learning, streaming
+)
 
 
 def jobs() -> dict[str, Job]:

@@ -32,6 +32,11 @@ class ScoringConfig:
     # Whether to project the as-of value with learned shares at all; a
     # closed-year score uses the June total as it stands.
     project: bool = True
+    # Table of saved shares (indicator_id, scale) to score with instead of learning
+    # them; an indicator that isn't in it has no share.
+    saved_scales: str | None = None
+    # Stored observation table to score from instead of the raw export.
+    stored_observations: str | None = None
     # Date format of the export's value_date text.
     date_format: str = "MM/dd/yyyy"
 

@@ -6,6 +6,8 @@ Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ def parse_date_text(c: Column | str, fmt: str = "MM/dd/yyyy") -> Column:
     return F.to_date(F.try_to_timestamp(_col(c), F.lit(fmt)))
 
 
+def row_digest(columns: Sequence[str], numbers: Sequence[str] = ("value_ytd", "target")) -> Column:
+    """A checksum of whole rows, so that jobs can tell different rows apart
+    without carrying every column.  NaN in one of ``numbers`` counts as null."""
+    values = [null_if_nan(name) if name in numbers else F.col(name) for name in columns]
+    return F.xxhash64(*values, *[value.isNull() for value in values])
+
+
 def null_if_nan(c: Column | str) -> Column:
     """NaN to null, so that comparisons and means skip it like a missing value."""
     c = _col(c)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
-from yardstick.operators import audit, outcomes, seasonality
+from yardstick.operators import audit, outcomes, seasonality, segments
 from yardstick.operators.prepare import flag_override_list, scale_override_list
 from yardstick.plans import inputs
 from yardstick.plans.storage import job_dir
@@ -33,6 +33,12 @@ def detect_annual_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.detect_annual_only(obs)
 
 
+def logging_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts of each series that were logged as cumulative or as level values; one
+    flag and one October share can't fit both."""
+    return segments.logging_changes(inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS))
+
+
 def projection_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored indicators whose projection is far from their five-year average."""
     si = inputs.scoring_inputs(spark, data_dir)
@@ -147,6 +153,8 @@ def audit_to_fixpoint(spark: SparkSession, data_dir: str, out_dir: str | None =
     ends after at most one round per indicator.  Each round's list is
     written to the job folder, which cuts the lineage; the cleaned slices of
     the export and the shape tests are computed once and kept for all rounds.
+    Only an indicator whose overrides changed can be projected differently, so
+    each later round scores just the indicators of the round before.
     """
     out = job_dir(spark, "audit_to_fixpoint", data_dir, out_dir)
     si = inputs.scoring_inputs(spark, data_dir).persist()
@@ -158,12 +166,12 @@ def audit_to_fixpoint(spark: SparkSession, data_dir: str, out_dir: str | None =
         state = audit.override_rows(flags, scales).withColumn("round", F.lit(0))
         write_table(state, f"{out}/round_0")
         state = spark.read.parquet(f"{out}/round_0")
-        round_no = 0
+        round_no, changed = 0, si
         while True:
             round_no += 1
             cur_flags = state.filter(F.col("kind") == "flag").select("indicator_id", "additive")
             cur_scales = state.filter(F.col("kind") == "scale").select("indicator_id", "scale")
-            outliers = audit.projection_outliers(_verdicts(si, cur_flags, cur_scales))
+            outliers = audit.projection_outliers(_verdicts(changed, cur_flags, cur_scales))
             new = audit.propose_overrides(outliers, shapes, annual, cur_flags, cur_scales)
             nxt = state.unionByName(new.withColumn("round", F.lit(round_no)))
             write_table(nxt, f"{out}/round_{round_no}")
@@ -171,6 +179,7 @@ def audit_to_fixpoint(spark: SparkSession, data_dir: str, out_dir: str | None =
             if nxt.filter(F.col("round") == round_no).isEmpty():
                 return nxt
             state = nxt
+            changed = si.only(state.filter(F.col("round") == round_no))
     finally:
         si.unpersist()
         shapes.unpersist()

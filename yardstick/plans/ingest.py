@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
-from yardstick.functions.columns import null_if_nan, parse_date_text
+from yardstick.functions.columns import null_if_nan, parse_date_text, row_digest
 from yardstick.operators.prepare import (
     OBSERVATION_KEY,
     flag_override_list,
@@ -85,6 +85,8 @@ def ingest_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_COLUMNS = ("indicator_id", "value_date", "fiscal_year", "value_ytd", "target", "created_on")
+#: Kept rows also hold a digest of the whole export row, which tells different rows apart.
+KEPT_COLUMNS = (*MERGE_COLUMNS, "digest")
 
 
 def export_rows(raw: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
@@ -96,6 +98,7 @@ def export_rows(raw: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
         null_if_nan("value_ytd").alias("value_ytd"),
         null_if_nan("target").alias("target"),
         "created_on",
+        row_digest(raw.columns).alias("digest"),
     )
 
 
@@ -107,7 +110,7 @@ def merge_export(kept: DataFrame, export: DataFrame) -> DataFrame:
     same table.  Two different rows with the same latest created_on fail the
     merge.
     """
-    both = kept.select(*MERGE_COLUMNS).unionByName(export.select(*MERGE_COLUMNS)).distinct()
+    both = kept.select(*KEPT_COLUMNS).unionByName(export.select(*KEPT_COLUMNS)).distinct()
     latest = F.max("created_on").over(Window.partitionBy(*OBSERVATION_KEY))
     winners = both.withColumn("_latest", latest).filter(
         F.col("created_on").eqNullSafe(F.col("_latest"))
@@ -118,10 +121,10 @@ def merge_export(kept: DataFrame, export: DataFrame) -> DataFrame:
 def _changed_years(kept: DataFrame, export: DataFrame) -> list[int]:
     """Fiscal years in which ``export`` has a row that ``kept`` lacks and that isn't older than the kept one."""
     pairs = export.alias("new").join(
-        kept.select(*MERGE_COLUMNS).alias("old"), [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in OBSERVATION_KEY], "left"
+        kept.select(*KEPT_COLUMNS).alias("old"), [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in OBSERVATION_KEY], "left"
     )
     same, outdated = F.lit(True), F.coalesce(F.col("new.created_on") < F.col("old.created_on"), F.lit(False))
-    for column in MERGE_COLUMNS:
+    for column in KEPT_COLUMNS:
         same = same & F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}"))
     return sorted(row[0] for row in pairs.where(~same & ~outdated).select("new.year").distinct().collect())
 

@@ -58,10 +58,11 @@ def observations(
 def learning_rows(
     spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT, also: Sequence[str] = ()
 ) -> DataFrame:
-    """The clean rows that shares are learned from, those of the partial and the
-    closing month, with the columns named in ``also``."""
+    """The clean rows up to the as-of date that shares are learned from, those of the
+    partial and the closing month, with the columns named in ``also``."""
     months = month_is(cfg.partial_month) | month_is(cfg.close_month)
-    return observations(spark, data_dir, [*LEARNING_COLUMNS, *also], cfg, where=months)
+    rows = observations(spark, data_dir, [*LEARNING_COLUMNS, *also], cfg, where=months)
+    return rows.filter(F.col("value_date") <= F.lit(cfg.as_of))
 
 
 def require_consistent_export(spark: SparkSession, data_dir: str) -> None:
@@ -117,12 +118,31 @@ class ScoringInputs:
         level = StorageLevel.MEMORY_AND_DISK
         return ScoringInputs(self.snapshot.persist(level), self.learning.persist(level), self.history.persist(level))
 
+    def only(self, indicators: DataFrame) -> "ScoringInputs":
+        """The slices of the given indicators."""
+        ids = indicators.select("indicator_id").distinct()
+        return ScoringInputs(*(df.join(ids, "indicator_id", "left_semi") for df in (self.snapshot, self.learning, self.history)))
+
     def unpersist(self) -> None:
         for df in (self.snapshot, self.learning, self.history):
             df.unpersist()
 
 
+def stored_inputs(spark: SparkSession, cfg: ScoringConfig) -> ScoringInputs:
+    """The same slices of a stored table, which is clean and bucketed by indicator, so that nothing is shuffled."""
+    rows = spark.table(cfg.stored_observations).filter(F.col("value_date") <= F.lit(cfg.as_of))
+    month = F.month("value_date")
+    learning = rows.filter(month.isin(cfg.partial_month, cfg.close_month)).select(*LEARNING_COLUMNS)
+    return ScoringInputs(
+        snapshot=rows.filter(F.col("value_date") == F.lit(cfg.as_of)).select(*SCORING_COLUMNS),
+        learning=learning,
+        history=learning.filter(F.month("value_date") == cfg.close_month).select(*SERIES_COLUMNS),
+    )
+
+
 def scoring_inputs(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> ScoringInputs:
+    if cfg.stored_observations:
+        return stored_inputs(spark, cfg)
     raw = read_table(spark, data_dir, "observations")
     learning = learning_rows(spark, data_dir, cfg)
     return ScoringInputs(

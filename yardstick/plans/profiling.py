@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT
-from yardstick.operators import profile
+from yardstick.functions.columns import row_digest
+from yardstick.operators import likeness, profile
 from yardstick.operators.prepare import (
     ATTRIBUTES,
+    clean_observations,
     current_snapshot,
     month_is,
     type_observations,
@@ -77,8 +79,9 @@ def dedupe_observations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reporting agency, values entered more than 90 days after their month."""
-    cols = ["indicator_id", "value_date", "created_on", "reporting_agency"]
-    rows = inputs.observations(spark, data_dir, cols, check=False, by_indicator=False)
+    raw = read_table(spark, data_dir, "observations")
+    cols = ["indicator_id", "value_date", "created_on", "reporting_agency", "digest"]
+    rows = clean_observations(raw.withColumn("digest", row_digest(raw.columns)), cols, check=False, by_indicator=False)
     return profile.late_revisions(rows)
 
 
@@ -117,6 +120,12 @@ def unmapped_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.unmapped_services(current_snapshot(obs), raw_xwalk, clean_crosswalk(raw_xwalk))
 
 
+def suggest_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three likeliest budget units for each service, for those that the
+    crosswalk doesn't map and, as a test, for those that it does."""
+    return likeness.suggest_units(unmapped_services(spark, data_dir), inputs.crosswalk(spark, data_dir))
+
+
 def scope_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and critical indicators left after each scope test.
 

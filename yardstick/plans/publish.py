@@ -15,9 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardstick.config import DEFAULT, ScoringConfig
 from yardstick.operators import rollups
 from yardstick.plans import audit, inputs, scoring
-from yardstick.plans.storage import job_dir
+from yardstick.plans.storage import job_dir, run_dir
 from yardstick.sources.sinks import write_quoted_report, write_report, write_table
 
 
@@ -38,62 +39,62 @@ def _published_report(
     return written
 
 
-def publish_scale_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_scale_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Learn the October shares and write the share table (id, scale, source)."""
-    out = job_dir(spark, "learn_scale_factors", data_dir, out_dir)
-    return _published_table(spark, scoring.learn_scale_factors(spark, data_dir), f"{out}/scale_factors", ["indicator_id"])
+    out = run_dir(spark, "learn_scale_factors", data_dir, out_dir, cfg)
+    return _published_table(spark, scoring.learn_scale_factors(spark, data_dir, cfg), f"{out}/scale_factors", ["indicator_id"])
 
 
-def publish_indicator_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_indicator_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Score every in-scope indicator and write the indicator outcome table.
 
     Fails if any indicator and date of the export has conflicting rows."""
     inputs.require_consistent_export(spark, data_dir)
-    out = job_dir(spark, "score_indicators", data_dir, out_dir)
-    scored = scoring.score_indicators(spark, data_dir)
+    out = run_dir(spark, "score_indicators", data_dir, out_dir, cfg)
+    scored = scoring.score_indicators(spark, data_dir, cfg)
     write_table(scored, f"{out}/indicator_outcomes")
     return spark.read.parquet(f"{out}/indicator_outcomes")
 
 
-def publish_indicator_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_indicator_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Write the indicator-level results as a CSV report: missing values as bare
     ``NA``, every text in double quotes.
 
     Fails if any indicator and date of the export has conflicting rows."""
     inputs.require_consistent_export(spark, data_dir)
-    out = job_dir(spark, "indicator_report", data_dir, out_dir)
-    write_table(scoring.indicator_report(spark, data_dir), f"{out}/indicator_report_table")
+    out = run_dir(spark, "indicator_report", data_dir, out_dir, cfg)
+    write_table(scoring.indicator_report(spark, data_dir, cfg), f"{out}/indicator_report_table")
     report = spark.read.parquet(f"{out}/indicator_report_table")
     write_quoted_report(report, f"{out}/indicator_report")
     return report
 
 
-def publish_unit_scorecard_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_unit_scorecard_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Write the unit scorecard of all indicators as a CSV report."""
-    out = job_dir(spark, "unit_scorecard_all", data_dir, out_dir)
-    report = scoring.unit_scorecard_all(spark, data_dir)
+    out = run_dir(spark, "unit_scorecard_all", data_dir, out_dir, cfg)
+    report = scoring.unit_scorecard_all(spark, data_dir, cfg)
     return _published_report(spark, report, f"{out}/unit_scorecard_all", rollups.sort_unit_report)
 
 
-def publish_unit_scorecard_critical(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_unit_scorecard_critical(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Write the unit scorecard of critical indicators as a CSV report."""
-    out = job_dir(spark, "unit_scorecard_critical", data_dir, out_dir)
-    report = scoring.unit_scorecard_critical(spark, data_dir)
+    out = run_dir(spark, "unit_scorecard_critical", data_dir, out_dir, cfg)
+    report = scoring.unit_scorecard_critical(spark, data_dir, cfg)
     return _published_report(spark, report, f"{out}/unit_scorecard_critical", rollups.sort_unit_report)
 
 
-def publish_agency_scorecard_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_agency_scorecard_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Write the agency scorecard of all indicators as a CSV report."""
-    out = job_dir(spark, "agency_scorecard_all", data_dir, out_dir)
-    report = scoring.agency_scorecard_all(spark, data_dir)
+    out = run_dir(spark, "agency_scorecard_all", data_dir, out_dir, cfg)
+    report = scoring.agency_scorecard_all(spark, data_dir, cfg)
     return _published_report(spark, report, f"{out}/agency_scorecard_all", rollups.sort_agency_report)
 
 
-def publish_agency_scorecard_critical(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_agency_scorecard_critical(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Write the agency scorecard of critical indicators as a CSV report: the
     headline report of the monthly run."""
-    out = job_dir(spark, "agency_scorecard_critical", data_dir, out_dir)
-    report = scoring.agency_scorecard_critical(spark, data_dir)
+    out = run_dir(spark, "agency_scorecard_critical", data_dir, out_dir, cfg)
+    report = scoring.agency_scorecard_critical(spark, data_dir, cfg)
     return _published_report(spark, report, f"{out}/agency_scorecard_critical", rollups.sort_agency_report)
 
 

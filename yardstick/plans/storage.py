@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from yardstick.config import DEFAULT, ScoringConfig
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -49,6 +51,11 @@ def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = No
     return f"{shared_dir(spark)}/yardstick/{job}/{digest}"
 
 
+def run_dir(spark: SparkSession, job: str, source: str, out_dir: str | None, cfg: ScoringConfig) -> str:
+    """As ``job_dir``; runs for other dates than the default have a folder each."""
+    return job_dir(spark, job if cfg.as_of == DEFAULT.as_of else f"{job}/{cfg.as_of}", source, out_dir)
+
+
 def version_path(parent: str, prefix: str, number: int) -> str:
     return f"{parent.rstrip('/')}/{prefix}{number:010d}"
 
