@@ -116,7 +116,11 @@ def agency_scorecard(scored: DataFrame, agency_staffing: DataFrame, critical_onl
     """Per crosswalk agency_code verdict counts and rates, with the agency's
     name, plan, actuals and vacancy rate."""
     rows = scored.filter(F.col("critical")) if critical_only else scored
-    counts = rows.groupBy("agency_code").agg(*verdict_count_aggs())
+    return agency_report(rows.groupBy("agency_code").agg(*verdict_count_aggs()), agency_staffing)
+
+
+def agency_report(counts: DataFrame, agency_staffing: DataFrame) -> DataFrame:
+    """The agency scorecard from the nine verdict counts of each agency."""
     out = with_totals_and_rates(counts).join(agency_staffing_lookup(agency_staffing), "agency_code", "left")
     return out.select(*AGENCY_COLUMNS, *STAFFING_COLUMNS, *COUNT_COLUMNS, *RATE_COLUMNS)
 

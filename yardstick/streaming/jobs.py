@@ -22,13 +22,15 @@ final result as a batch DataFrame.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardstick.config import DEFAULT
-from yardstick.functions.columns import null_if_nan, parse_date_text
+from yardstick.functions.columns import null_if_nan, parse_date_text, row_digest
 from yardstick.operators import outcomes, rollups, seasonality
 from yardstick.operators.prepare import clean_observations
 from yardstick.plans import inputs
@@ -37,6 +39,7 @@ from yardstick.sources.tables import OBSERVATIONS, read_table, table_path
 
 #: Files of a micro-batch at most.
 FILES_PER_BATCH = 1000
+VERDICTS = ("goal_verdict", "trend_1y", "trend_5y")
 TYPED_KEEP = ("indicator_id", "value_date", "fiscal_year", "value_ytd", "target", "created_on")
 
 
@@ -56,7 +59,7 @@ def observation_stream(
     if file_glob:
         return reader.option("pathGlobFilter", file_glob).parquet(data_dir)
     path = table_path(data_dir, "observations")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").first()
+    listed = exported_files(spark, data_dir).first()
     if listed is None:
         raise FileNotFoundError(f"no files in {path}")
     if listed.path.endswith("/observations.parquet"):  # one file: a stream reads the folder it lies in
@@ -64,6 +67,40 @@ def observation_stream(
     return reader.parquet(path)
 
 
+def exported_files(spark: SparkSession, data_dir: str, file_glob: str | None = None) -> DataFrame:
+    """The files that ``observation_stream`` reads: ``path``, ``modificationTime`` and ``length``."""
+    reader = spark.read.format("binaryFile")
+    if file_glob:
+        found = reader.option("pathGlobFilter", file_glob).load(data_dir)
+    else:
+        found = reader.option("recursiveFileLookup", True).load(table_path(data_dir, "observations"))
+    return found.select("path", "modificationTime", "length")
+
+
+def progress_dir(spark: SparkSession, out: str, files: DataFrame) -> str:
+    """Folder of the progress made so far on ``files``.
+
+    A stream never reads a file of the same name twice, so an export replaced
+    in place would go unseen.  The files of each run are therefore logged
+    before it starts.  If one of them has since changed or gone, the job
+    starts over in a new folder and reads the export as it is now.
+    """
+    try:
+        log = spark.read.parquet(f"{out}/files")
+        number = log.agg(F.max("run")).first()[0]
+    except AnalysisException:
+        log, number = None, 0
+    if log is not None:
+        seen = log.where(F.col("run") == number)
+        if not seen.join(files, ["path", "modificationTime", "length"], "left_anti").isEmpty():
+            number += 1
+        else:
+            files = files.join(seen, "path", "left_anti")
+    if not files.isEmpty():
+        files.withColumn("run", F.lit(number)).write.mode("append").parquet(f"{out}/files")
+    return f"{out}/run{number}" if number else out
+
+
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -96,15 +133,16 @@ def dedupe_stream(raw: DataFrame) -> DataFrame:
         null_if_nan("value_ytd").alias("value_ytd"),
         null_if_nan("target").alias("target"),
         "created_on",
+        row_digest(raw.columns).alias("digest"),
     )
-    return typed.dropDuplicates(list(TYPED_KEEP))
+    return typed.dropDuplicates([*TYPED_KEEP, "digest"]).drop("digest")
 
 
 def stream_dedupe_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the export as a stream and append each distinct row once to a typed table."""
-    out = job_dir(spark, "stream_dedupe_observations", data_dir, out_dir)
+    out = progress_dir(spark, job_dir(spark, "stream_dedupe_observations", data_dir, out_dir), exported_files(spark, data_dir, file_glob))
     stream = dedupe_stream(observation_stream(spark, data_dir, file_glob, max_files))
     _run(stream.writeStream.format("parquet").option("path", f"{out}/observations").outputMode("append"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/observations").select(*TYPED_KEEP)
@@ -133,7 +171,7 @@ def stream_reporting_coverage(
 ) -> DataFrame:
     """Per calendar month, indicators and indicator dates with a value, kept up to
     date as export rows stream in."""
-    out = job_dir(spark, "stream_reporting_coverage", data_dir, out_dir)
+    out = progress_dir(spark, job_dir(spark, "stream_reporting_coverage", data_dir, out_dir), exported_files(spark, data_dir, file_glob))
     per_id = coverage_stream(observation_stream(spark, data_dir, file_glob, max_files))
     writer = per_id.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{out}/results", finish_coverage))
     _run(writer, f"{out}/checkpoint")
@@ -142,8 +180,9 @@ def stream_reporting_coverage(
 
 def late_rows_stream(raw: DataFrame, threshold_days: int = 90) -> DataFrame:
     d = parse_date_text("value_date", DEFAULT.date_format)
-    rows = raw.select("reporting_agency", "indicator_id", d.alias("value_date"), "created_on").dropDuplicates(
-        ["reporting_agency", "indicator_id", "value_date", "created_on"]
+    digest = row_digest(raw.columns).alias("digest")
+    rows = raw.select("reporting_agency", "indicator_id", d.alias("value_date"), "created_on", digest).dropDuplicates(
+        ["reporting_agency", "indicator_id", "value_date", "created_on", "digest"]
     )
     lag = F.datediff(F.to_date("created_on"), F.col("value_date"))
     return rows.withColumn("lag_days", lag).groupBy("reporting_agency").agg(
@@ -161,7 +200,7 @@ def stream_late_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str | None = None, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per agency, rows entered more than 90 days after their month, flagged as rows stream in."""
-    out = job_dir(spark, "stream_late_rows", data_dir, out_dir)
+    out = progress_dir(spark, job_dir(spark, "stream_late_rows", data_dir, out_dir), exported_files(spark, data_dir, file_glob))
     agg = late_rows_stream(observation_stream(spark, data_dir, file_glob, max_files))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{out}/results", finish_late_rows))
     _run(writer, f"{out}/checkpoint")
@@ -185,9 +224,9 @@ def stream_agency_scorecard(
     verdicts depend only on its own rows and on the fixed lookups (override
     lists, crosswalk, staffing of ``lookup_dir``, default ``data_dir``), so a
     batch rescores just the indicators it touches, from all kept rows of
-    those indicators, and replaces their rows in a kept table of scored rows;
-    the scorecard is then aggregated from that table, which holds one row per
-    indicator and unit.
+    those indicators.  Their earlier verdicts are taken from the agencies'
+    counts and the new ones added, so a batch reads and writes no other
+    indicator's scored rows.
 
     The kept rows form one table partitioned by batch number and by a hash
     bucket of ``indicator_id`` (``buckets`` of them).  A batch is written
@@ -195,19 +234,21 @@ def stream_agency_scorecard(
     replayed batch replaces only its own partitions; reading the touched
     indicators' history then lists only their buckets, not every kept file.
     The bucket numbers a batch touches are at most ``buckets`` small integers.
-    Scored rows and scorecards are written as numbered versions with a commit
-    log, so a replayed batch rewrites the same versions.  Repeats and arrival
+    Scored rows are divided the same way.  Counts and scorecards are written as
+    numbered versions with a commit log, so a replayed batch starts from the
+    counts before it and rewrites the same versions.  Repeats and arrival
     order do not matter, because scoring deduplicates the kept rows.
     """
-    out = job_dir(spark, "stream_agency_scorecard", data_dir, out_dir)
+    out = progress_dir(spark, job_dir(spark, "stream_agency_scorecard", data_dir, out_dir), exported_files(spark, data_dir, file_glob))
     lookups = lookup_dir or data_dir
     flags, scales = inputs.flag_overrides(spark, lookups), inputs.scale_overrides(spark, lookups)
     xwalk = inputs.crosswalk(spark, lookups)
     staffing = read_table(spark, lookups, "agency_staffing")
-    kept_path = f"{out}/kept"
-    kept_schema = T.StructType(
-        OBSERVATIONS.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
-    )
+    kept_path, scored_path = f"{out}/kept", f"{out}/scored"
+    divided = [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+    texts = [T.StructField(name, T.StringType()) for name in ("agency_code", *VERDICTS)]
+    scored_schema = T.StructType([OBSERVATIONS["indicator_id"], *texts, T.StructField("counts", T.BooleanType()), *divided])
+    kept_schema = T.StructType(OBSERVATIONS.fields + divided)
 
     def score(raw: DataFrame) -> DataFrame:
         obs = clean_observations(raw.select(*inputs.SCORING_COLUMNS), inputs.SCORING_COLUMNS)
@@ -219,13 +260,7 @@ def stream_agency_scorecard(
             .withColumn("batch", F.lit(batch_id).cast("long"))
             .withColumn("bucket", indicator_bucket("indicator_id", buckets))
         )
-        (
-            rows.hint("rebalance", "bucket")  # few files per bucket, and large buckets split among tasks
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", "bucket")
-            .parquet(kept_path)
-        )
+        _write_divided(rows, kept_path)
         kept = spark.read.schema(kept_schema).parquet(kept_path).filter(F.col("batch") <= batch_id)
         touched = kept.filter(F.col("batch") == batch_id).select("bucket", "indicator_id").distinct()
         hit = [r.bucket for r in touched.select("bucket").distinct().collect()]
@@ -235,12 +270,22 @@ def stream_agency_scorecard(
             .select(*OBSERVATIONS.fieldNames())
         )
         rescored = score(raw)
-        earlier = [p for n, p in completed_folders(spark, f"{out}/scored", "batch") if n < batch_id]
+        rescored = rescored.where("critical").select("indicator_id", "agency_code", *VERDICTS, F.lit(True).alias("counts"))
+        # An indicator without a critical result keeps a row too, which replaces any earlier one.
+        divided = touched.join(rescored, "indicator_id", "left").withColumn("batch", F.lit(batch_id).cast("long"))
+        _write_divided(divided, scored_path)
+        rows = spark.read.schema(scored_schema).parquet(scored_path).filter(F.col("batch") <= batch_id)
+        rows = rows.filter(F.col("bucket").isin(hit)).join(touched.select("indicator_id"), "indicator_id", "left_semi")
+        latest = F.max("batch").over(Window.partitionBy("indicator_id"))
+        before = rows.filter(F.col("batch") < batch_id).withColumn("_latest", latest).filter(F.col("batch") == F.col("_latest"))
+        parts = [_signed_counts(rows.filter(F.col("batch") == batch_id), 1), _signed_counts(before, -1)]
+        earlier = [p for n, p in completed_folders(spark, f"{out}/counts", "batch") if n < batch_id]
         if earlier:
-            kept_scores = spark.read.parquet(earlier[-1]).join(touched.select("indicator_id"), "indicator_id", "left_anti")
-            rescored = kept_scores.unionByName(rescored)
-        scored_path = write_version(rescored, f"{out}/scored", "batch", batch_id)
-        card = rollups.agency_scorecard(spark.read.parquet(scored_path), staffing, critical_only=True)
+            parts.append(spark.read.parquet(earlier[-1]))
+        names = parts[0].columns[1:]
+        counts = reduce(DataFrame.unionByName, parts).groupBy("agency_code").agg(*[F.sum(n).alias(n) for n in names])
+        counts_path = write_version(counts.filter("indicators > 0"), f"{out}/counts", "batch", batch_id)
+        card = rollups.agency_report(spark.read.parquet(counts_path), staffing)
         write_version(rollups.sort_agency_report(card), f"{out}/results", "batch", batch_id)
 
     stream = observation_stream(spark, data_dir, file_glob, max_files)
@@ -248,6 +293,23 @@ def stream_agency_scorecard(
     return rollups.sort_agency_report(_latest_result(spark, f"{out}/results"))
 
 
+def _write_divided(rows: DataFrame, path: str) -> None:
+    """Write a batch's rows by batch and bucket, replacing what an earlier attempt left."""
+    (
+        rows.hint("rebalance", "bucket")  # few files per bucket, and large buckets split among tasks
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch", "bucket")
+        .parquet(path)
+    )
+
+
+def _signed_counts(scored: DataFrame, sign: int) -> DataFrame:
+    """Verdict counts per agency of rows to add (``sign`` 1) or to take away (-1)."""
+    counts = scored.filter("counts").groupBy("agency_code").agg(*rollups.verdict_count_aggs(), F.count(F.lit(1)).alias("indicators"))
+    return counts.select("agency_code", *[(F.col(name) * sign).alias(name) for name in counts.columns[1:]])
+
+
 def indicator_bucket(column: str, buckets: int):
     """Hash bucket of an indicator id, in ``[0, buckets)``."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
