@@ -18,7 +18,8 @@ from yardstick.llm.shared import kept, labelled_texts
 PER_LABEL = 5_000
 #: Character n-gram lengths, and the hash buckets they are counted in.
 LENGTHS = (4, 5, 6)
-BUCKETS = 1 << 20
+BITS = 18
+BUCKETS = 1 << BITS
 #: Tasks that hold the training texts, and most steps of the fit.
 TASKS, STEPS = 8, 40
 PENALTY = 1e-4
@@ -39,7 +40,7 @@ def ngram_buckets(text: str | None) -> np.ndarray:
         code = code[:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[length - 1 :]
         if length in LENGTHS:
             mixed = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            parts.append((mixed >> np.uint64(44)).astype(np.int32))
+            parts.append((mixed >> np.uint64(64 - BITS)).astype(np.int32))
         if len(code) <= 1:
             break
     return np.concatenate(parts) if parts else np.empty(0, np.int32)
@@ -47,7 +48,7 @@ def ngram_buckets(text: str | None) -> np.ndarray:
 
 #: A frequent n-gram is a feature of its own from so many repeats on: its
 #: bucket is changed by the bits given here.
-REPEATS = ((2, 0x55555), (4, 0xAAAAA))
+REPEATS = ((2, 0x55555555 % BUCKETS), (4, 0xAAAAAAAA % BUCKETS))
 
 
 def features(buckets: np.ndarray) -> np.ndarray:
