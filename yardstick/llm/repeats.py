@@ -11,8 +11,8 @@ form a piece.
    with splitters that Spark samples, and each bucket is sorted by multikey
    quicksort.  A piece equal to an earlier one repeats as a whole; a piece
    that shares only the leading bytes with another may repeat in part.
-2. The strings of those few pieces are sorted the same way, one by one.  Strings
-   in the first and last group of a bucket are compared across buckets.
+2. The strings of those few pieces are sorted the same way, one by one.  Groups
+   with one lead that were dealt to several buckets are compared across them.
 
 Document and position take part in the order, so one passage that fills a
 third of all text spreads over many buckets.
@@ -23,24 +23,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.llm.shared import written
 
 LENGTH = 100
-#: Anchors and pieces that a task sorts at a time.
-BUCKET_ANCHORS, BUCKET_PIECES = 2_000_000, 50_000
+#: Anchors and pieces that a task sorts at a time, and pieces with one lead that stay together.
+BUCKET_ANCHORS, BUCKET_PIECES, GROUP_PIECES = 500_000, 20_000, 5_000
 #: Bytes of text that are searched for anchors together.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Smaller parts of a multikey quicksort are sorted at once.
 SMALL = 4096
 #: A place packs the document's version, the start of a piece and its strings less one.
 VERSION_BITS, START_BITS, COUNT_BITS = 26, 31, 6
 MOST = 1 << COUNT_BITS
+#: Share of a group of pieces that one bucket holds whole.
+WHOLE_GROUP = -1
 #: Stands for a missing id, and so comes before all others.
 NO_ID = -(1 << 63)
 
@@ -62,7 +66,7 @@ class Codes:
     """64-bit codes of all strings in a block of bytes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers(1 << max(21, len(data).bit_length()))
+        up, self.down = _powers(1 << max(20, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * up[: len(data)], out=self.sums[1:])
 
@@ -180,7 +184,11 @@ def _whole_bucket(frames: Iterator[pd.DataFrame], columns: list[str]) -> list[np
 
 
 def _judge_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pieces of a bucket that repeat an earlier one, and those that may repeat in part."""
+    """Pieces of a bucket that repeat an earlier one, and those that may repeat in part.
+
+    Of the latter, ``share`` tells which go to one bucket next: all with one
+    lead, unless they are too many or another bucket may hold more of them.
+    """
     keys = _whole_bucket(frames, ["lead", "piece", "doc", "place"])
     if not keys:
         return
@@ -192,22 +200,37 @@ def _judge_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     group = np.cumsum(_changes(lead)) - 1
     shared = np.bincount(group[new]) > 1
     shared[[0, -1]] = True  # other buckets may hold more of these
-    found = whole | new & shared[group]
-    yield pd.DataFrame({"lead": lead, "doc": doc, "place": place, "whole": whole})[found]
+    in_part = new & shared[group]
+    before = np.cumsum(in_part) - in_part
+    rank = before - before[np.flatnonzero(_changes(lead))][group]
+    split = np.bincount(group[in_part], minlength=len(shared)) > GROUP_PIECES
+    split[[0, -1]] = True
+    share = np.where(split[group], (TaskContext.get().partitionId() << 32) + rank // GROUP_PIECES, WHOLE_GROUP)
+    yield pd.DataFrame({"lead": lead, "share": share, "doc": doc, "place": place, "whole": whole})[whole | in_part]
 
 
 def _cut_pieces(length: int):
     """The text of every piece that may repeat in part."""
 
+    def joined(parts) -> pd.DataFrame:
+        *numbers, strings = zip(*parts)
+        columns = dict(zip(("doc", "lead", "share", "place"), map(np.concatenate, numbers)))
+        return pd.DataFrame({**columns, "text": list(chain.from_iterable(strings))})
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = [], 0
         for frame in frames:
-            for doc, text, pieces in zip(frame["doc"], frame["text"], frame["pieces"]):
-                for at in range(0, len(pieces), 10_000):
-                    part = pieces[at : at + 10_000]
-                    place = np.array([p["place"] for p in part])
-                    start, count = _start(place), place % MOST
-                    strings = [text[a : a + n + length] for a, n in zip(start.tolist(), count.tolist())]
-                    yield pd.DataFrame({"lead": [p["lead"] for p in part], "doc": doc, "place": place, "text": strings})
+            for doc, text, *pieces in zip(*(frame[c] for c in ("doc", "text", "lead", "share", "place"))):
+                lead, share, place = map(np.asarray, pieces)
+                start = _start(place)
+                strings = [text[a:b] for a, b in zip(start.tolist(), (start + place % MOST + length).tolist())]
+                parts.append((np.full(len(lead), doc), lead, share, place, strings))
+                size += len(lead)
+                if size > 10_000:
+                    yield joined(parts)
+                    parts, size = [], 0
+        if parts:
+            yield joined(parts)
 
     return run
 
@@ -218,13 +241,13 @@ def _start(place):
 
 def _judge_strings(length: int):
     """Repeated strings of a bucket of pieces, neighbours together; and the
-    first of each string in the outer groups, with its code, for other buckets."""
+    first of each string in groups that other buckets share, with its code."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = _whole_bucket(frames, ["lead", "doc", "place", "text"])
+        columns = _whole_bucket(frames, ["share", "doc", "place", "text"])
         if not columns:
             return
-        lead, doc, place, texts = columns
+        share, doc, place, texts = columns
         data = np.frombuffer(b"".join(texts), np.uint8)
         count = place % MOST + 1
         piece = np.repeat(np.arange(len(count)), count)
@@ -244,7 +267,7 @@ def _judge_strings(length: int):
         ends = np.flatnonzero(repeated & np.append(_changes(piece)[1:] | ~repeated[1:], True))
         yield pd.DataFrame({"doc": doc[begins], "place": string[begins] | ends - begins, "outer": False, "head": 0, "code": 0})
         outer = order[new]
-        outer = outer[np.isin(lead[piece[outer]], [lead.min(), lead.max()])]
+        outer = outer[share[piece[outer]] != WHOLE_GROUP]
         yield pd.DataFrame({"doc": doc[outer], "place": string[outer], "outer": True, "head": head[outer], "code": code[outer]})
 
     return run
@@ -274,17 +297,18 @@ def repeated_ranges(documents: DataFrame, key: str, text_column: str, length: in
     anchors = texts.where(F.length("text") >= length).mapInPandas(_anchors(length), "lead long, piece long, doc long, place long")
     judged = written(
         anchors.repartitionByRange(buckets, "lead", "piece", "doc", "place").mapInPandas(
-            _judge_anchors, "lead long, doc long, place long, whole boolean"
+            _judge_anchors, "lead long, share long, doc long, place long, whole boolean"
         )
     )
     version = F.shiftrightunsigned("place", START_BITS + COUNT_BITS).alias("version")
     in_part = judged.where(~F.col("whole"))
     buckets = math.ceil(in_part.count() / BUCKET_PIECES) or 1
-    pieces = in_part.groupBy("doc", version).agg(F.collect_list(F.struct("lead", "place")).alias("pieces"))
+    pieces = in_part.groupBy("doc", version).agg(F.collect_list(F.struct("lead", "share", "place")).alias("pieces"))
+    pieces = pieces.select("doc", "version", "pieces.lead", "pieces.share", "pieces.place")
     strings = written(
         texts.join(pieces, ["doc", "version"])
-        .mapInPandas(_cut_pieces(length), "lead long, doc long, place long, text binary")
-        .repartitionByRange(buckets, "lead", "doc", "place")
+        .mapInPandas(_cut_pieces(length), "lead long, share long, doc long, place long, text binary")
+        .repartitionByRange(buckets, "lead", "share")
         .mapInPandas(_judge_strings(length), "doc long, place long, outer boolean, head long, code long")
     )
     at = F.struct("doc", "place")
