@@ -81,3 +81,13 @@ def test_mixture_of_nothing_and_of_empty_texts(spark, sources):
     assert mixing.mix_sources(sources.limit(0)).count() == 0
     empty = sources.withColumn("text", F.lit(None).cast("string"))
     assert mixing.mix_sources(empty).count() == 850
+
+
+def test_targets_beyond_plain_shares(sources):
+    """An entropy below that of the plain shares needs an exponent above 1; one that no mixture keeps to is refused."""
+    shares = [r.n for r in mixing.mix_sources(sources).groupBy("source").agg(F.countDistinct("doc_id").alias("n")).collect()]
+    plain = -sum(n / sum(shares) * math.log(n / sum(shares)) for n in shares)
+    mixed = mixing.mix_sources(sources, entropy=0.8 * plain, max_repeats=1000.0)
+    assert mixed.count() > 0
+    with pytest.raises(ValueError, match="no mixture"):
+        mixing.mix_sources(sources, max_repeats=1.0, budget=1e12)

@@ -104,3 +104,10 @@ def test_vector_links_equal_all_pairs(spark, block_rows):
 
 def test_no_vectors(spark):
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_exactly_one_row_stays_whatever_the_ids(spark):
+    rows = [(1, "a b c d", 1), (1, "a b c d", 1), (None, "e f g h", 2), (None, "e f g h", 2), (None, "i j k l", 3), (4, "a b c d", 4), (5, "m n", 5)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, other int"))
+    assert sorted((r.text, r.doc_id) for r in kept.collect() if r.doc_id) == [("a b c d", 4), ("m n", 5)]
+    assert sorted(r.text for r in kept.collect()) == ["a b c d", "e f g h", "i j k l", "m n"]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from yardstick.llm import contamination, licenses, personal_data, tokens
 from yardstick.llm.labelled_pages import labelled_pages
-from yardstick.llm.pages import PageModel, extract_text
+from yardstick.llm.pages import PageModel, PageTree, extract_text
 
 
 def documents(spark, *texts):
@@ -219,3 +220,23 @@ def test_message_passing_gives_exact_marginals():
     total = sum(weights.values())
     exact = [sum(w for s, w in weights.items() if s[i]) / total for i in range(len(nodes))]
     assert model.marginals(nodes) == pytest.approx(exact)
+
+
+def test_an_unclosed_button_hides_only_itself():
+    page = "<article><h1>The old mill stood by the river</h1><div><button>Share</div><p>{}</p></article>"
+    tree = PageTree(page.format("The miller had worked there for thirty years."))
+    assert list(tree.texts.values()) == ["The old mill stood by the river", "The miller had worked there for thirty years."]
+
+
+def test_stray_end_tags_take_no_search():
+    start = time.process_time()
+    tree = PageTree("<div>" * 30_000 + "x</section>" * 30_000)
+    assert len(tree.texts) == 30_000 and time.process_time() - start < 10
+
+
+def test_many_spans_in_one_text(spark):
+    text = " ".join(f"a{i}@b.org" for i in range(3000))
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.find_personal_data(documents).first().personal_data
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer(r"\S+", text)]
+    assert personal_data.mask_personal_data(documents).first().text == " ".join(["<email>"] * 3000)
