@@ -17,6 +17,8 @@ chain runs without another shuffle of the observations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,16 +85,17 @@ def shares_known_then(obs: DataFrame, flags: DataFrame, cfg: ScoringConfig = DEF
     )
 
 
-def period_ratios(candidates: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+def period_ratios(candidates: DataFrame, cfg: ScoringConfig = DEFAULT, also: Sequence[str] = ()) -> DataFrame:
     """Per candidate id and fiscal year: October value, June value and their ratio.
 
     Pairs never cross fiscal years.  The ratio is null when either value is
-    missing or June is 0.
+    missing or June is 0.  ``also`` names columns to keep that are the same in
+    all rows of an id.
     """
     month = F.month("value_date")
     v = F.col("value_ytd")
     return (
-        candidates.groupBy("indicator_id", "fiscal_year")
+        candidates.groupBy("indicator_id", *also, "fiscal_year")
         .agg(
             F.max(F.when(month == cfg.partial_month, v)).alias("october"),
             F.max(F.when(month == cfg.close_month, v)).alias("june"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardstick.config import DEFAULT
-from yardstick.operators import prepare, seasonality
+from yardstick.config import DEFAULT, ScoringConfig
+from yardstick.functions.columns import project_full_year
+from yardstick.operators import prepare, seasonality, steadying
 from yardstick.plans import inputs
 from yardstick.plans.scoring import scales as corrected_scales
 
@@ -95,3 +96,60 @@ def approx_scale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[1].alias("q50"),
         F.col("_q")[2].alias("q75"),
     )
+
+
+def _grouped_ratios(spark: SparkSession, data_dir: str, cfg: ScoringConfig) -> DataFrame:
+    obs = inputs.learning_rows(spark, data_dir, cfg)
+    candidates = seasonality.cumulative_candidates(obs, inputs.flag_overrides(spark, data_dir), cfg)
+    return seasonality.period_ratios(steadying.with_group(candidates, cfg), cfg, also=["group"])
+
+
+def steadier_scale_factors(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """The share table with learned shares drawn towards those of similar
+    indicators, the more so the fewer years they rest on.
+
+    New cumulative indicators, which have no closed year yet, get their group's
+    mean.  The analyst's lists apply as to plain shares.  To score with these
+    shares, store the table and name it in ``ScoringConfig.saved_scales``.
+    """
+    ratios = _grouped_ratios(spark, data_dir, cfg)
+    series = ratios.groupBy("indicator_id", "group").agg(*steadying.share_statistics("ratio"))
+    learned = steadying.steady_shares(series).select("indicator_id", "scale", "years")
+    table = seasonality.apply_scale_overrides(learned, inputs.scale_overrides(spark, data_dir), cfg)
+    return table.select("indicator_id", "scale", "source", "years")
+
+
+def steadier_scale_errors(spark: SparkSession, data_dir: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """How far projections with plain and with steadier shares missed the closing
+    totals of the last five closed years, by the number of years learned from.
+
+    Each year is projected with shares learned from the years before it.  Errors
+    are means of |projected - total| / |total|; ``closer`` and ``farther`` count
+    the indicators that the steadier share brought nearer to or away from it.
+    """
+    years = cfg.history_years(5)
+    year, judged = F.col("fiscal_year"), F.col("judged_year")
+    own = {name: F.max(F.when(year == judged, F.col(name))).alias(name) for name in ("october", "june")}
+    series = (
+        _grouped_ratios(spark, data_dir, cfg)
+        .where(year <= years[-1])
+        .withColumn("judged_year", F.explode(F.sequence(F.greatest(year, F.lit(years[0])), F.lit(years[-1]))))
+        .groupBy("indicator_id", "group", "judged_year")
+        .agg(*steadying.share_statistics(F.when(year < judged, F.col("ratio"))), *own.values())
+    )
+
+    def error(scale: str):
+        return F.try_divide(F.abs(project_full_year("october", scale) - F.col("june")), F.abs("june"))
+
+    errors = (
+        steadying.steady_shares(series, ["judged_year", "group"])
+        .select("judged_year", "years", error("plain_scale").alias("plain"), error("scale").alias("steady"))
+        .where(F.col("plain").isNotNull() & F.col("steady").isNotNull())
+    )
+    return errors.groupBy(judged.alias("fiscal_year"), "years").agg(
+        F.count(F.lit(1)).alias("indicators"),
+        F.avg("plain").alias("plain_error"),
+        F.avg("steady").alias("steady_error"),
+        F.count_if(F.col("steady") < F.col("plain") - 1e-9).alias("closer"),
+        F.count_if(F.col("steady") > F.col("plain") + 1e-9).alias("farther"),
+    )
