@@ -102,6 +102,24 @@ def test_vector_links_equal_all_pairs(spark, block_rows):
     assert got == {data[i][0]: (near[i].sum(), data[component[i]][0]) for i in range(len(data))} | {i: (0, i) for i, _ in odd}
 
 
+def test_clustered_vectors_skip_most_cells(spark):
+    """Thirty clusters: few cells are in reach of a vector, and no link is lost by it."""
+    rng = np.random.default_rng(7)
+    units = np.repeat(rng.normal(size=(30, 32)), 100, axis=0) + rng.normal(size=(3000, 32)) * 0.25
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    pivots = units[rng.permutation(3000)[:60]]
+    apart = np.sqrt(np.maximum(0, 2 - 2 * units @ pivots.T))
+    cell, distance = apart.argmin(axis=1), apart.min(axis=1)
+    radius = np.array([distance[cell == c].max(initial=-np.inf) for c in range(60)])
+    reach = np.sqrt(0.2) + 1e-9
+    reached = vectors.Cells(pivots, radius, reach).reachable(units, distance)
+    near = units @ units.T >= 0.9
+    assert reached.mean() < 0.2
+    assert all(reached[i, cell[near[i]]].all() for i in range(3000))
+    found = vectors.linked_vectors(spark.createDataFrame(list(enumerate(units.tolist())), "vec_id long, embedding array<double>"), block_rows=500)
+    assert {r.id: r.links for r in found.collect()} == dict(enumerate(near.sum(axis=1) - 1))
+
+
 def test_no_vectors(spark):
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
