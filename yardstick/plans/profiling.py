@@ -120,10 +120,16 @@ def unmapped_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.unmapped_services(current_snapshot(obs), raw_xwalk, clean_crosswalk(raw_xwalk))
 
 
-def suggest_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three likeliest budget units for each service, for those that the
-    crosswalk doesn't map and, as a test, for those that it does."""
-    return likeness.suggest_units(unmapped_services(spark, data_dir), inputs.crosswalk(spark, data_dir))
+    crosswalk doesn't map and, as a test, for those that it does.
+
+    The unmapped services are written to the job folder first, so the export
+    is read for them once.
+    """
+    path = f"{job_dir(spark, 'suggest_units', data_dir, out_dir)}/unmapped_services"
+    write_table(unmapped_services(spark, data_dir), path)
+    return likeness.suggest_units(spark.read.parquet(path), inputs.crosswalk(spark, data_dir))
 
 
 def scope_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
