@@ -55,6 +55,7 @@ def test_medians_equal_those_of_sorted_values(spark):
         "two": [1.0, 2.0],
         "one": [5.0, None],
         "none": [None],
+        None: [8.0, 3.0, 4.0],
     }
     rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double").repartition(7)
     got = {r.k: r.median for r in exact_medians(rows, ["k"], "v").collect()}

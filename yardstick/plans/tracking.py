@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yardstick.config import DEFAULT, DID_NOT_MEET, IMPROVING, MET_GOAL, NOT_IMPROVING
 from yardstick.functions.columns import direction_verdict, project_full_year, rate
 from yardstick.operators import outcomes, seasonality
-from yardstick.operators.medians import exact_medians
+from yardstick.operators.medians import exact_medians, join_groups
 from yardstick.operators.prepare import can_be_scored
 from yardstick.plans import inputs
 
@@ -91,6 +91,6 @@ def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     error = F.try_divide(F.abs(F.col("projected") - F.col("total")), F.abs("total"))
     medians = exact_medians(judged.withColumn("error", error), keys, "error")
-    return counts.join(medians, keys, "left").select(
+    return join_groups(counts, medians, keys, "left").select(
         *keys, "indicators", F.col("median").alias("median_error"), "goal_judged", "goal_confirmed", "trend_judged", "trend_confirmed"
     )
