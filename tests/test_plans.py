@@ -9,7 +9,10 @@ import shutil
 import pytest
 
 from tests.helpers import TABLES
-from yardstick.plans import audit, profiling, reports, scoring, seasonality
+from yardstick.operators.prepare import clean_observations, distinct_observations
+from yardstick.plans import audit, learning, profiling, reports, scoring, seasonality, tracking
+from yardstick.plans.ingest import typed_observations
+from yardstick.sources.tables import read_table
 
 JOBS = [
     scoring.score_indicators,
@@ -95,3 +98,14 @@ def test_export_partitioned_by_value_date_prunes_scans_and_scores_the_same(spark
         return sorted(tuple(str(v) for v in r) for r in frame.collect())
 
     assert rows(df) == rows(scoring.agency_scorecard_critical(spark, src))
+
+
+def exchanges(df) -> list[str]:
+    return [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_cleaning_shuffles_the_export_once(spark, data_root):
+    raw = read_table(spark, f"{data_root}/sf0.001", "observations")
+    cleaned = [clean_observations(raw), clean_observations(raw, partitions=8), typed_observations(raw)[0], distinct_observations(raw)]
+    for df in cleaned:
+        assert len(exchanges(df)) == 1 and "hashpartitioning(indicator_id" in exchanges(df)[0]

@@ -12,6 +12,7 @@ from yardstick.functions.columns import null_if_nan, parse_date_text, row_digest
 from yardstick.operators.prepare import (
     OBSERVATION_KEY,
     flag_override_list,
+    one_row_per_key,
     require_unique,
     scale_override_list,
     type_observations,
@@ -57,8 +58,8 @@ def quarantine_reason(raw: DataFrame, cfg: ScoringConfig = DEFAULT):
 def typed_observations(raw: DataFrame, cfg: ScoringConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """(valid typed distinct rows, quarantined raw rows with a reason)."""
     checked = raw.withColumn("reason", quarantine_reason(raw, cfg))
-    valid = type_observations(checked.filter(F.col("reason").isNull()).drop("reason"), cfg).distinct()
-    valid = require_unique(valid.repartition("indicator_id"), OBSERVATION_KEY, "observation")
+    valid = type_observations(checked.filter(F.col("reason").isNull()).drop("reason"), cfg)
+    valid = one_row_per_key(valid.repartition("indicator_id"), OBSERVATION_KEY, "observation")
     quarantined = checked.filter(F.col("reason").isNotNull())
     return valid.select(*TYPED_COLUMNS), quarantined
 
