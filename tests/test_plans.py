@@ -109,3 +109,8 @@ def test_cleaning_shuffles_the_export_once(spark, data_root):
     cleaned = [clean_observations(raw), clean_observations(raw, partitions=8), typed_observations(raw)[0], distinct_observations(raw)]
     for df in cleaned:
         assert len(exchanges(df)) == 1 and "hashpartitioning(indicator_id" in exchanges(df)[0]
+
+
+def test_months_are_counted_per_service_before_units_are_attached(spark, data_root):
+    text = plan_text(tracking.goal_track_by_month(spark, f"{data_root}/sf0.001"))
+    assert text.index("Join [reporting_agency") < text.index("HashAggregate(keys=[reporting_agency")

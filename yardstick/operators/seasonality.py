@@ -68,20 +68,23 @@ def shares_known_then(obs: DataFrame, flags: DataFrame, cfg: ScoringConfig = DEF
     own, of the same calendar month's value as a part of that year's closing
     value; years without such a ratio are skipped.  ``learned`` tells whether
     the indicator had any row to learn from by then.  All windows are within an
-    indicator, by which clean observations are already partitioned.
+    indicator, by which clean observations are already partitioned: the first
+    follows the order they are in, the others share one sort by fiscal year.
     """
     rows = effective_flags(obs, flags).withColumn("_teaches", F.coalesce(can_be_learned(cfg), F.lit(False)))
     month = F.month("value_date")
     known = F.when(F.col("_teaches"), F.col("value_ytd"))
-    closing = F.max(F.when(month == cfg.close_month, known)).over(Window.partitionBy("indicator_id", "fiscal_year"))
-    earlier = (
-        Window.partitionBy("indicator_id", "_month").orderBy("fiscal_year").rangeBetween(Window.unboundedPreceding, -1)
-    )
     so_far = Window.partitionBy("indicator_id").orderBy("value_date")
+    by_year = Window.partitionBy("indicator_id").orderBy("fiscal_year")
+    closing = F.max(F.when(month == cfg.close_month, known)).over(by_year.rangeBetween(0, 0))
+    earlier = by_year.rangeBetween(Window.unboundedPreceding, -1)
+    means = [F.avg(F.when(month == number, F.col("_ratio"))).over(earlier) for number in range(1, 13)]
     return (
-        rows.withColumns({"_month": month, "_ratio": rate(known, closing)})
-        .withColumns({"share": F.avg("_ratio").over(earlier), "learned": F.max("_teaches").over(so_far)})
-        .drop("_teaches", "_month", "_ratio", "listed", "effective_additive")
+        rows.withColumn("learned", F.max("_teaches").over(so_far))
+        .withColumn("_ratio", rate(known, closing))
+        .withColumn("_means", F.array(*means))
+        .withColumn("share", F.get("_means", month - 1))
+        .drop("_teaches", "_ratio", "_means", "listed", "effective_additive")
     )
 
 
