@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import obs, write_tables
+from yardstick.plans.inputs import SCORING_COLUMNS
 from yardstick.plans import ingest, publish, reports, scoring
 from yardstick.sources.tables import SCHEMAS
 from yardstick.streaming import jobs as streaming
@@ -216,6 +217,12 @@ def test_stream_scorecard_rescores_touched_indicators_across_restarts(spark, dat
     assert all(0 <= int(p.rsplit("=", 1)[1]) < 8 for p in glob.glob(f"{out}/kept/batch=*/bucket=*"))
 
 
+def test_stream_scorecard_keeps_only_columns_that_scoring_reads(spark, data_root, scratch_dir):
+    streaming.stream_agency_scorecard(spark, f"{data_root}/sf0.001", f"{scratch_dir}/card", buckets=2)
+    kept = spark.read.parquet(f"{scratch_dir}/card/kept")
+    assert set(kept.columns) == {*SCORING_COLUMNS, "batch", "bucket"}
+
+
 def test_published_scorecards_keep_names_exactly(spark, data_root, scratch_dir):
     """Made-up agency names: one with spaces around it, one empty, one that reads like a missing value."""
     for table in ("observations", "flag_overrides", "scale_overrides", "crosswalk", "unit_staffing", "unit_members", "agency_staffing"):
