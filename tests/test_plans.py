@@ -114,3 +114,9 @@ def test_cleaning_shuffles_the_export_once(spark, data_root):
 def test_months_are_counted_per_service_before_units_are_attached(spark, data_root):
     text = plan_text(tracking.goal_track_by_month(spark, f"{data_root}/sf0.001"))
     assert text.index("Join [reporting_agency") < text.index("HashAggregate(keys=[reporting_agency")
+
+
+def test_conflicts_are_found_from_checksums(spark, data_root):
+    df = profiling.conflicting_observations(spark, f"{data_root}/sf0.001")
+    assert all("indicator_name" not in line for line in plan_text(df).split("Exchange hashpartitioning(indicator_id")[0].splitlines())
+    assert "xxhash64" in plan_text(df)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
-from yardstick.operators.prepare import ATTRIBUTES
+from yardstick.functions.columns import parse_date_text, row_digest
+from yardstick.operators.prepare import ATTRIBUTES, OBSERVATION_KEY, with_neighbour
 
 
 def indicator_catalog(obs: DataFrame) -> DataFrame:
@@ -94,11 +95,10 @@ def conflicting_observations(raw: DataFrame) -> DataFrame:
     Rows are compared whole, created_on aside; nulls equal nulls and NaN equals
     NaN.  Exact repeats are not conflicts.
     """
-    cols = [c for c in raw.columns if c != "created_on"]
-    versions = raw.select(*cols).distinct().groupBy("indicator_id", "value_date").agg(
-        F.count(F.lit(1)).alias("versions")
-    )
-    return versions.filter(F.col("versions") > 1)
+    compared = [c for c in raw.columns if c != "created_on"]
+    sums = raw.select(*OBSERVATION_KEY, row_digest(compared, numbers=()).alias("sum")).repartition("indicator_id")
+    changes = with_neighbour(sums, OBSERVATION_KEY, ["sum"]).filter(F.col("_before") != F.col("_digest"))
+    return changes.groupBy(*OBSERVATION_KEY).agg((F.count(F.lit(1)) + 1).alias("versions"))
 
 
 def late_revisions(rows: DataFrame, threshold_days: int = 90) -> DataFrame:
