@@ -120,3 +120,9 @@ def test_conflicts_are_found_from_checksums(spark, data_root):
     df = profiling.conflicting_observations(spark, f"{data_root}/sf0.001")
     assert all("indicator_name" not in line for line in plan_text(df).split("Exchange hashpartitioning(indicator_id")[0].splitlines())
     assert "xxhash64" in plan_text(df)
+
+
+@pytest.mark.parametrize("job", [profiling.indicator_profile, profiling.attribute_drift], ids=lambda j: j.__name__)
+def test_profiles_reduce_rows_before_they_sort_or_unpivot_them(spark, data_root, job):
+    below = plan_text(job(spark, f"{data_root}/sf0.001")).split("Exchange hashpartitioning(indicator_id")[-1]
+    assert "HashAggregate" in below and not any(node in below for node in ("SortAggregate", "ObjectHash", "Generate", "Expand"))

@@ -14,14 +14,21 @@ def indicator_catalog(obs: DataFrame) -> DataFrame:
     """One descriptive row per indicator from its earliest report.
 
     Among several distinct rows on the earliest date, the one whose attributes
-    are smallest in column order wins.
+    are smallest in column order wins.  Attributes hardly ever change, so rows
+    are first reduced to one per indicator and set of attributes.
     """
-    first = F.min(F.struct("value_date", *ATTRIBUTES))
-    return obs.groupBy("indicator_id").agg(
-        first.alias("_first"),
-        F.min("value_date").alias("first_date"),
-        F.max("value_date").alias("last_date"),
-        F.size(F.collect_set("value_date")).cast("long").alias("reports"),
+    date = F.col("value_date")
+    versions = obs.groupBy("indicator_id", *ATTRIBUTES).agg(
+        F.when(F.count(date) == F.count(F.lit(1)), F.min(date)).alias("_from"),
+        F.min(date).alias("first_date"),
+        F.max(date).alias("last_date"),
+        F.collect_set(date).alias("_dates"),
+    )
+    return versions.groupBy("indicator_id").agg(
+        F.min(F.struct("_from", *ATTRIBUTES)).alias("_first"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_dates")))).cast("long").alias("reports"),
     ).select("indicator_id", *[F.col(f"_first.{a}").alias(a) for a in ATTRIBUTES], "first_date", "last_date", "reports")
 
 
