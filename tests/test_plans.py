@@ -126,3 +126,8 @@ def test_conflicts_are_found_from_checksums(spark, data_root):
 def test_profiles_reduce_rows_before_they_sort_or_unpivot_them(spark, data_root, job):
     below = plan_text(job(spark, f"{data_root}/sf0.001")).split("Exchange hashpartitioning(indicator_id")[-1]
     assert "HashAggregate" in below and not any(node in below for node in ("SortAggregate", "ObjectHash", "Generate", "Expand"))
+
+
+def test_coverage_shuffles_one_row_per_indicator_and_year(spark, data_root):
+    text = plan_text(profiling.reporting_coverage(spark, f"{data_root}/sf0.001"))
+    assert "bit_or" in text.split("Exchange hashpartitioning(indicator_id")[-1]

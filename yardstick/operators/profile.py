@@ -69,12 +69,21 @@ def attribute_drift(raw: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
 
 
 def reporting_coverage(obs: DataFrame) -> DataFrame:
-    """Per calendar month with any row: indicators and (id, date) pairs with a value."""
-    per_date = obs.groupBy("indicator_id", "value_date").agg(
-        F.bool_or(F.col("value_ytd").isNotNull()).alias("has_value")
-    )
-    per_id_month = per_date.groupBy("indicator_id", F.month("value_date").alias("month")).agg(
-        F.count_if("has_value").alias("n")
+    """Per calendar month with any row: indicators and (id, date) pairs with a value.
+
+    Repeats may be left in.  Each indicator and year is one row that holds a
+    number per month: bit 0 tells that the month has any row, bits 1 to 31 the
+    days with a value.  Dates that did not parse share a month of their own.
+    """
+    date = F.col("value_date")
+    day = F.when(F.col("value_ytd").isNotNull(), F.coalesce(F.dayofmonth(date), F.lit(1))).otherwise(0)
+    bits = F.lit(1).cast("long").bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), day))
+    months = {f"m{number}": F.coalesce(F.month(date), F.lit(0)) == number for number in range(13)}
+    per_year = obs.groupBy("indicator_id", F.year(date).alias("year")).agg(
+        *[F.bit_or(F.when(there, bits)).alias(name) for name, there in months.items()]
+    )
+    per_id = per_year.groupBy("indicator_id").agg(
+        *[F.sum(F.bit_count(F.col(name)) - 1).alias(name) for name in months]
     )
     return per_id_month.groupBy("month").agg(
         F.count_if(F.col("n") > 0).alias("indicators"), F.sum("n").cast("bigint").alias("rows")

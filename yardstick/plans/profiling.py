@@ -43,8 +43,8 @@ def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month, indicators and indicator dates with a reported value."""
-    obs = inputs.observations(spark, data_dir, ["indicator_id", "value_date", "value_ytd"], check=False)
-    return profile.reporting_coverage(obs)
+    rows = read_table(spark, data_dir, "observations").select("indicator_id", "value_date", "value_ytd")
+    return profile.reporting_coverage(type_observations(rows))
 
 
 def series_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
