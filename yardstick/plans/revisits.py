@@ -66,8 +66,8 @@ def store_observations(
     date hold two different rows.
     """
     path = f"{job_dir(spark, 'store_observations', data_dir, out_dir)}/observations"
-    rows = clean_observations(read_table(spark, data_dir, "observations"), inputs.SCORING_COLUMNS)
-    writer = rows.repartition(buckets, "indicator_id").write.mode("overwrite").bucketBy(buckets, "indicator_id")
+    rows = clean_observations(read_table(spark, data_dir, "observations"), inputs.SCORING_COLUMNS, partitions=buckets)
+    writer = rows.write.mode("overwrite").bucketBy(buckets, "indicator_id")
     writer.sortBy("indicator_id", "value_date").option("path", path).saveAsTable(table)
     return spark.table(table)
 
