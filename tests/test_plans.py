@@ -131,3 +131,8 @@ def test_profiles_reduce_rows_before_they_sort_or_unpivot_them(spark, data_root,
 def test_coverage_shuffles_one_row_per_indicator_and_year(spark, data_root):
     text = plan_text(profiling.reporting_coverage(spark, f"{data_root}/sf0.001"))
     assert "bit_or" in text.split("Exchange hashpartitioning(indicator_id")[-1]
+
+
+def test_tagger_reads_shapes_that_were_written(spark, data_root, scratch_dir):
+    df = learning.learned_cumulative_tagger(spark, f"{data_root}/sf0.001", f"{scratch_dir}/tagger")
+    assert "observations.parquet" not in plan_text(df)

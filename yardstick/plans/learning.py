@@ -14,20 +14,23 @@ from yardstick.plans.storage import job_dir
 from yardstick.sources.sinks import write_table
 
 
-def learned_cumulative_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_cumulative_tagger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a classifier on the shapes of series judged by eye (``series_audit``),
     and score every indicator's chance of being cumulative.
 
     Rows: every indicator, with the tag in force, whether the model learned
     from it, the probability and the call at 0.5.  Series whose tag disagrees
-    with the call are the candidates for the flag list.
+    with the call are the candidates for the flag list.  The shapes are written
+    to the job folder first, since fitting reads them many times.
     """
     series = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS + ("additive",))
     tags = series.groupBy("indicator_id").agg(F.bool_or(F.coalesce("additive", F.lit(False))).alias("tagged"))
     listed = inputs.flag_overrides(spark, data_dir).select("indicator_id", F.col("additive").alias("override"))
-    rows = learning.tagger_rows(learning.shape_features(series.drop("additive")), inputs.table(spark, data_dir, "series_audit"))
+    path = f"{job_dir(spark, 'learned_cumulative_tagger', data_dir, out_dir)}/shapes"
+    write_table(learning.shape_features(series.drop("additive")).join(tags, "indicator_id", "left"), path)
+    rows = learning.tagger_rows(spark.read.parquet(path), inputs.table(spark, data_dir, "series_audit"))
     scored = learning.apply_tagger(learning.fit_tagger(rows), rows)
-    return scored.join(tags, "indicator_id", "left").join(listed, "indicator_id", "left").select(
+    return scored.join(listed, "indicator_id", "left").select(
         "indicator_id",
         F.coalesce("override", "tagged").alias("effective"),
         F.col("label").isNotNull().alias("audited"),
