@@ -12,6 +12,7 @@ from yardstick.operators.prepare import (
     ATTRIBUTES,
     clean_observations,
     current_snapshot,
+    distinct_observations,
     month_is,
     type_observations,
     usable_crosswalk as clean_crosswalk,
@@ -72,7 +73,7 @@ def dedupe_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = job_dir(spark, "dedupe_observations", data_dir, out_dir)
     raw = read_table(spark, data_dir, "observations")
-    write_table(raw.distinct(), f"{out}/observations", partition_by=["fiscal_year"])
+    write_table(distinct_observations(raw), f"{out}/observations", partition_by=["fiscal_year"])
     kept = spark.read.parquet(f"{out}/observations")
     return profile.dedupe_summary(raw, kept)
 
