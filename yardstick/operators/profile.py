@@ -40,19 +40,24 @@ def indicator_profile(catalog: DataFrame) -> DataFrame:
 def attribute_drift(raw: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Indicators whose descriptive attributes differ between reporting dates.
 
-    Attributes are compared as exact text.  The rows are unpivoted to
-    (id, attribute, value), collapsed per distinct value with its first and
-    last date, and only then compared per (id, attribute), so the second
-    aggregate sees a handful of rows per indicator.
+    Attributes are compared as exact text.  Rows are first reduced to one per
+    indicator and set of attributes, with its first and last date.  Only those
+    of indicators with several sets are unpivoted to (id, attribute, value) and
+    compared.
     """
+    date = parse_date_text("value_date", cfg.date_format)
+    versions = raw.groupBy("indicator_id", *ATTRIBUTES).agg(F.min(date).alias("first_d"), F.max(date).alias("last_d"))
+    sets = F.count(F.lit(1)).over(Window.partitionBy("indicator_id"))
+    drifting = versions.repartition("indicator_id").withColumn("_sets", sets).filter(F.col("_sets") > 1)
     pairs = ", ".join(f"'{a}', CAST({a} AS STRING)" for a in ATTRIBUTES)
-    stacked = raw.select(
+    stacked = drifting.select(
         "indicator_id",
-        F.to_date(F.try_to_timestamp("value_date", F.lit(cfg.date_format))).alias("d"),
+        "first_d",
+        "last_d",
         F.expr(f"stack({len(ATTRIBUTES)}, {pairs}) AS (attribute, value)"),
     ).filter(F.col("value").isNotNull())
     per_value = stacked.groupBy("indicator_id", "attribute", "value").agg(
-        F.min("d").alias("first_d"), F.max("d").alias("last_d")
+        F.min("first_d").alias("first_d"), F.max("last_d").alias("last_d")
     )
     per_attr = per_value.groupBy("indicator_id", "attribute").agg(
         F.count(F.lit(1)).alias("values"),
@@ -85,9 +90,11 @@ def reporting_coverage(obs: DataFrame) -> DataFrame:
     per_id = per_year.groupBy("indicator_id").agg(
         *[F.sum(F.bit_count(F.col(name)) - 1).alias(name) for name in months]
     )
-    return per_id_month.groupBy("month").agg(
-        F.count_if(F.col("n") > 0).alias("indicators"), F.sum("n").cast("bigint").alias("rows")
+    counts = per_id.agg(
+        *[F.struct(F.count(n).alias("seen"), F.count_if(F.col(n) > 0).alias("indicators"), F.sum(n).alias("rows")).alias(n) for n in months]
     )
+    by_month = F.explode(F.array(*[F.struct(F.lit(i or None).cast("int").alias("month"), F.col(n).alias("n")) for i, n in enumerate(months)]))
+    return counts.select(by_month.alias("c")).filter("c.n.seen > 0").select("c.month", "c.n.indicators", "c.n.rows")
 
 
 def dedupe_summary(raw: DataFrame, distinct_rows: DataFrame) -> DataFrame:
@@ -109,7 +116,8 @@ def conflicting_observations(raw: DataFrame) -> DataFrame:
     """Indicator dates reported with different values or attributes.
 
     Rows are compared whole, created_on aside; nulls equal nulls and NaN equals
-    NaN.  Exact repeats are not conflicts.
+    NaN.  Exact repeats are not conflicts.  Only checksums of the rows are
+    shuffled and sorted; each that differs from the one before it is a version more.
     """
     compared = [c for c in raw.columns if c != "created_on"]
     sums = raw.select(*OBSERVATION_KEY, row_digest(compared, numbers=()).alias("sum")).repartition("indicator_id")
