@@ -9,8 +9,9 @@ import shutil
 import pytest
 
 from tests.helpers import TABLES
+from yardstick.operators import seasonality as seasonality_steps
 from yardstick.operators.prepare import clean_observations, distinct_observations
-from yardstick.plans import audit, learning, profiling, reports, scoring, seasonality, tracking
+from yardstick.plans import audit, inputs, learning, profiling, reports, scoring, seasonality, tracking
 from yardstick.plans.ingest import typed_observations
 from yardstick.sources.tables import read_table
 
@@ -136,3 +137,10 @@ def test_coverage_shuffles_one_row_per_indicator_and_year(spark, data_root):
 def test_tagger_reads_shapes_that_were_written(spark, data_root, scratch_dir):
     df = learning.learned_cumulative_tagger(spark, f"{data_root}/sf0.001", f"{scratch_dir}/tagger")
     assert "observations.parquet" not in plan_text(df)
+
+
+def test_shares_known_then_take_one_more_sort(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    rows = seasonality_steps.shares_known_then(inputs.observations(spark, data, inputs.LEARNING_COLUMNS), inputs.flag_overrides(spark, data))
+    sorts = [line for line in plan_text(rows).splitlines() if "Sort [indicator_id" in line and ("value_date" in line or "fiscal_year" in line)]
+    assert len(sorts) == 2
