@@ -180,7 +180,7 @@ def import_text_exports(
         export = scan_observations_csv(spark, f"{source}.csv", multi_line=multi_line)
     except AnalysisException:
         export = scan_observations_json(spark, f"{source}.json", multi_line=False)
-    write_table(export, table_path(out, "observations"))
+    write_table(export, table_path(out, "observations"), compression="zstd")  # kept for good, so as small as can be
     for name in LOOKUPS:
         write_table(scan_lookup_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", name), table_path(out, name))
     return read_table(spark, out, "observations")

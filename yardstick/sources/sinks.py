@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table, replacing what was there."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
+    """Write a Parquet table, replacing what was there; ``compression`` defaults to the session's."""
     writer = df.write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
