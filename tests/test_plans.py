@@ -10,6 +10,7 @@ import pytest
 
 from tests.helpers import TABLES
 from yardstick.operators import seasonality as seasonality_steps
+from yardstick.operators.learning import shape_features
 from yardstick.operators.prepare import clean_observations, distinct_observations
 from yardstick.plans import audit, inputs, learning, profiling, reports, scoring, seasonality, tracking
 from yardstick.plans.ingest import typed_observations
@@ -144,3 +145,8 @@ def test_shares_known_then_take_one_more_sort(spark, data_root):
     rows = seasonality_steps.shares_known_then(inputs.observations(spark, data, inputs.LEARNING_COLUMNS), inputs.flag_overrides(spark, data))
     sorts = [line for line in plan_text(rows).splitlines() if "Sort [indicator_id" in line and ("value_date" in line or "fiscal_year" in line)]
     assert len(sorts) == 2
+
+
+def test_shapes_of_series_take_one_shuffle_and_no_join(spark, data_root):
+    df = shape_features(inputs.observations(spark, f"{data_root}/sf0.001", inputs.SERIES_COLUMNS + ("additive",)))
+    assert len(exchanges(df)) == 1 and "Join" not in plan_text(df)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
@@ -38,29 +38,41 @@ class ShapeRules:
 SHAPE_RULES = ShapeRules()
 
 
-def series_steps(obs: DataFrame) -> DataFrame:
-    """Per indicator, the step counts of its series of non-null values.
+def with_previous_value(obs: DataFrame) -> DataFrame:
+    """Add ``prev``, the fiscal year and value of the series' previous non-null value by date."""
+    order = Window.partitionBy("indicator_id").orderBy("value_date").rowsBetween(Window.unboundedPreceding, -1)
+    v = F.col("value_ytd")
+    point = F.when(v.isNotNull(), F.struct(F.col("fiscal_year").alias("fy"), v.alias("v")))
+    return obs.withColumn("prev", F.last(point, ignorenulls=True).over(order))
+
+
+def step_counts() -> dict[str, Column]:
+    """Aggregates that count the steps of rows with ``prev``, by name.
 
     A step joins each non-null value to the previous non-null value by date.
     A within-year step stays in one fiscal year, a cross-year step goes into
     the next one; steps over a gap of more than one year count as neither.
-    Every indicator gets a row, with zero counts when it has fewer than two
-    values.
     """
-    order = Window.partitionBy("indicator_id").orderBy("value_date").rowsBetween(Window.unboundedPreceding, -1)
     v = F.col("value_ytd")
-    point = F.when(v.isNotNull(), F.struct(F.col("fiscal_year").alias("fy"), v.alias("v")))
-    prev = F.last(point, ignorenulls=True).over(order)
-    steps = obs.select("indicator_id", "fiscal_year", "value_ytd", prev.alias("prev"))
     has_step = v.isNotNull() & F.col("prev").isNotNull()
     within = has_step & (F.col("fiscal_year") == F.col("prev.fy"))
     cross = has_step & (F.col("fiscal_year") == F.col("prev.fy") + 1)
-    return steps.groupBy("indicator_id").agg(
-        F.count_if(within).alias("within_steps"),
-        F.count_if(within & (v >= F.col("prev.v"))).alias("within_not_falling"),
-        F.count_if(cross).alias("cross_steps"),
-        F.count_if(cross & (v < F.col("prev.v"))).alias("cross_falling"),
-    )
+    return {
+        "within_steps": F.count_if(within),
+        "within_not_falling": F.count_if(within & (v >= F.col("prev.v"))),
+        "cross_steps": F.count_if(cross),
+        "cross_falling": F.count_if(cross & (v < F.col("prev.v"))),
+    }
+
+
+def series_steps(obs: DataFrame) -> DataFrame:
+    """Per indicator, the step counts of its series of non-null values.
+
+    Every indicator gets a row, with zero counts when it has fewer than two
+    values.
+    """
+    counts = [count.alias(name) for name, count in step_counts().items()]
+    return with_previous_value(obs).groupBy("indicator_id").agg(*counts)
 
 
 def detect_cumulative(obs: DataFrame, rules: ShapeRules = SHAPE_RULES) -> DataFrame:

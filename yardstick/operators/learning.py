@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from yardstick.config import DEFAULT, ScoringConfig
 from yardstick.functions.columns import rate
-from yardstick.operators.audit import series_steps
+from yardstick.operators.audit import step_counts, with_previous_value
 
 SHAPE_FEATURES = (
     "within_share",
@@ -31,28 +31,34 @@ SHAPE_FEATURES = (
 
 
 def shape_features(obs: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
-    """Per indicator, numbers that describe the shape of its series.
+    """Per indicator, numbers that describe the shape of its series, and ``tagged``,
+    whether any of its rows is tagged additive.
 
     Step shares (how often the series rises within a year and falls into the
     next), how many steps there are, the mean October / June ratio whatever
-    the tag says, and how many values a year it reports.
+    the tag says, and how many values a year it reports.  All come from one
+    pass over the series, reduced to fiscal years first.
     """
-    steps = series_steps(obs)
     month = F.month("value_date")
     v = F.col("value_ytd")
-    per_year = obs.groupBy("indicator_id", "fiscal_year").agg(
+    steps = step_counts()
+    per_year = with_previous_value(obs).groupBy("indicator_id", "fiscal_year").agg(
+        *[count.alias(name) for name, count in steps.items()],
         F.max(F.when(month == cfg.partial_month, v)).alias("october"),
         F.max(F.when(month == cfg.close_month, v)).alias("june"),
         F.count(v).alias("values"),
+        F.bool_or(F.coalesce("additive", F.lit(False))).alias("tagged"),
     )
     per_id = per_year.groupBy("indicator_id").agg(
+        *[F.sum(name).alias(name) for name in steps],
         F.avg(rate("october", "june")).alias("_october_share"),
         F.avg("values").alias("values_per_year"),
+        F.bool_or("tagged").alias("tagged"),
     )
     c = F.col
     # Near zero the share itself; extreme shares stay apart without outweighing every other feature.
     share = c("_october_share") / (1 + F.abs("_october_share"))
-    return steps.join(per_id, "indicator_id", "left").select(
+    return per_id.select(
         "indicator_id",
         F.coalesce(rate("within_not_falling", "within_steps"), F.lit(0.0)).alias("within_share"),
         F.coalesce(rate("cross_falling", "cross_steps"), F.lit(0.0)).alias("cross_share"),
@@ -60,7 +66,8 @@ def shape_features(obs: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
         F.log1p("cross_steps").alias("log_cross_steps"),
         F.coalesce(share, F.lit(0.0)).alias("october_share"),
         c("_october_share").isNotNull().cast("double").alias("has_october_share"),
-        F.coalesce(c("values_per_year"), F.lit(0.0)).alias("values_per_year"),
+        "values_per_year",
+        "tagged",
     )
 
 

@@ -24,10 +24,9 @@ def learned_cumulative_tagger(spark: SparkSession, data_dir: str, out_dir: str |
     to the job folder first, since fitting reads them many times.
     """
     series = inputs.observations(spark, data_dir, inputs.SERIES_COLUMNS + ("additive",))
-    tags = series.groupBy("indicator_id").agg(F.bool_or(F.coalesce("additive", F.lit(False))).alias("tagged"))
     listed = inputs.flag_overrides(spark, data_dir).select("indicator_id", F.col("additive").alias("override"))
     path = f"{job_dir(spark, 'learned_cumulative_tagger', data_dir, out_dir)}/shapes"
-    write_table(learning.shape_features(series.drop("additive")).join(tags, "indicator_id", "left"), path)
+    write_table(learning.shape_features(series), path)
     rows = learning.tagger_rows(spark.read.parquet(path), inputs.table(spark, data_dir, "series_audit"))
     scored = learning.apply_tagger(learning.fit_tagger(rows), rows)
     return scored.join(listed, "indicator_id", "left").select(
