@@ -9,6 +9,7 @@ import shutil
 import pytest
 
 from tests.helpers import TABLES
+from yardstick.operators import prepare
 from yardstick.operators import seasonality as seasonality_steps
 from yardstick.operators.learning import shape_features
 from yardstick.operators.prepare import clean_observations, distinct_observations
@@ -150,3 +151,11 @@ def test_shares_known_then_take_one_more_sort(spark, data_root):
 def test_shapes_of_series_take_one_shuffle_and_no_join(spark, data_root):
     df = shape_features(inputs.observations(spark, f"{data_root}/sf0.001", inputs.SERIES_COLUMNS + ("additive",)))
     assert len(exchanges(df)) == 1 and "Join" not in plan_text(df)
+
+
+def test_tasks_of_a_large_export_stay_small(spark, data_root, monkeypatch):
+    data = f"{data_root}/sf0.001"
+    rows = read_table(spark, data, "observations").count()
+    monkeypatch.setattr(prepare, "LARGE_EXPORT", rows)
+    monkeypatch.setattr(prepare, "TASK_ROWS", rows // 20)
+    assert inputs.observations(spark, data, inputs.SERIES_COLUMNS).rdd.getNumPartitions() >= 20

@@ -11,6 +11,8 @@ from yardstick.config import DEFAULT, ScoringConfig
 from yardstick.functions.columns import null_if_nan, parse_date_text, row_digest
 from yardstick.operators.prepare import (
     OBSERVATION_KEY,
+    by_indicator_id,
+    export_partitions,
     flag_override_list,
     one_row_per_key,
     require_unique,
@@ -59,7 +61,7 @@ def typed_observations(raw: DataFrame, cfg: ScoringConfig = DEFAULT) -> tuple[Da
     """(valid typed distinct rows, quarantined raw rows with a reason)."""
     checked = raw.withColumn("reason", quarantine_reason(raw, cfg))
     valid = type_observations(checked.filter(F.col("reason").isNull()).drop("reason"), cfg)
-    valid = one_row_per_key(valid.repartition("indicator_id"), OBSERVATION_KEY, "observation")
+    valid = one_row_per_key(by_indicator_id(valid, export_partitions(raw)), OBSERVATION_KEY, "observation")
     quarantined = checked.filter(F.col("reason").isNotNull())
     return valid.select(*TYPED_COLUMNS), quarantined
 
